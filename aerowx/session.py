@@ -8,7 +8,6 @@ duplicate keys are allowed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,7 +48,4 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The folder lives on the storage the cluster names in ``spark.checkpoint.dir``
     so that written tables and stream checkpoints survive executor loss.
     """
-    path = f"{_checkpoint_root(spark)}/aerowx/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{_checkpoint_root(spark)}/aerowx/{name}/{uuid.uuid4().hex}"
