@@ -56,3 +56,32 @@ def export_readings_json(spark, tables_dir):
     docs = documents.export_documents(readings(spark, tables_dir))
     docs.select("doc").write.text(work_dir(spark, "export_readings_json"))
     return docs
+
+
+def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of, pause=None, resume=None) -> list[dict]:
+    """The nightly run over catalog tables, in the order the operators need.
+
+    ``pause`` and ``resume`` stop and restart ingest (for example the
+    streaming queries writing into the tables); the rewrites must not race
+    with appends.  Returns one record per step with its row counts.
+    """
+    from aerowx.sources.catalog import refresh_statistics, rewrite_table
+
+    steps = []
+    if pause:
+        pause()
+    try:
+        steps.append(rewrite_table(spark, readings_table, M.dedup_documents))
+        # Retention and compaction share one rewrite of the message table.
+        steps.append(rewrite_table(
+            spark,
+            messages_table,
+            lambda m: M.apply_retention(m, as_of).hint("rebalance", "parsed_date"),
+            expected_rows=lambda m: M.apply_retention(m, as_of).count(),
+        ))
+        for table in (readings_table, messages_table):
+            refresh_statistics(spark, table)
+    finally:
+        if resume:
+            resume()
+    return steps
