@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import json_values as J
-from aerowx.functions.timefmt import event_time, time_is_bad
+from aerowx.functions.timefmt import event_time
 from aerowx.schemas import MEASURE_TYPE
 
 # Reasons a stored document is set aside, in the order they are tested.
@@ -25,14 +25,35 @@ def channel_of(tags: Column, fields: Column) -> Column:
     return F.coalesce(J.as_text(J.member(tags, "channel")), J.as_text(J.member(fields, "channel")))
 
 
-def reading_columns(doc: Column) -> list[Column]:
-    """Typed reading columns from a parsed document (VARIANT)."""
-    tags = J.member(doc, "tags")
-    fields = J.member(doc, "fields")
-    time = event_time(J.member(doc, "time"))
-    return [
-        J.as_text(J.member(doc, "measurement")).alias("measurement"),
-        time.alias("time"),
+def classify_weather_docs(docs: DataFrame) -> DataFrame:
+    """All input rows with the reading columns and ``reason`` (NULL when readable).
+
+    One parse serves both the stored readings and the set-aside rows, so a job
+    can write the two in a single pass.  The document's parts are extracted in
+    their own projection so that each is computed once per row.
+    """
+    parsed = docs.select(F.col("id"), F.col("data"), J.parse_json(F.col("data")).alias("_doc"))
+    doc = F.col("_doc")
+    parts = parsed.select(
+        "id", "data", "_doc",
+        J.member(doc, "tags").alias("_tags"),
+        J.member(doc, "fields").alias("_fields"),
+        J.member(doc, "time").alias("_time_v"),
+        J.member(doc, "measurement").alias("_measurement"),
+    ).select("*", event_time(F.col("_time_v")).alias("_time"))
+    tags, fields, time_v = F.col("_tags"), F.col("_fields"), F.col("_time_v")
+    bad_time = time_v.isNotNull() & (J.kind(time_v) != "VOID") & F.col("_time").isNull()
+    reason = (
+        F.when(doc.isNull(), F.lit("not_json"))
+        .when(~J.is_object(doc), F.lit("not_object"))
+        .when(F.col("_measurement").isNull(), F.lit("no_measurement"))
+        .when(bad_time, F.lit("bad_time"))
+    )
+    return parts.select(
+        "id",
+        "data",
+        J.as_text(F.col("_measurement")).alias("measurement"),
+        F.col("_time").alias("time"),
         J.as_text(J.member(tags, "id")).alias("device_id"),
         channel_of(tags, fields).alias("channel"),
         J.as_number(J.member(fields, "temperature_F")).alias("temperature_F"),
@@ -41,29 +62,8 @@ def reading_columns(doc: Column) -> list[Column]:
         J.as_number(J.member(fields, "rssi"), "float").alias("rssi"),
         F.to_json(tags).alias("tags"),
         F.to_json(fields).alias("fields"),
-        F.to_date(time).alias("event_date"),
-    ]
-
-
-def _doc_reason(doc: Column) -> Column:
-    return (
-        F.when(doc.isNull(), F.lit("not_json"))
-        .when(~J.is_object(doc), F.lit("not_object"))
-        .when(~J.has_member(doc, "measurement"), F.lit("no_measurement"))
-        .when(time_is_bad(J.member(doc, "time")), F.lit("bad_time"))
-    )
-
-
-def classify_weather_docs(docs: DataFrame) -> DataFrame:
-    """All input rows with the reading columns and ``reason`` (NULL when readable).
-
-    One parse serves both the stored readings and the set-aside rows, so a job
-    can write the two in a single pass.
-    """
-    doc = J.parse_json(F.col("data"))
-    parsed = docs.select(F.col("id"), F.col("data"), doc.alias("_doc"))
-    return parsed.select(
-        "id", "data", *reading_columns(F.col("_doc")), _doc_reason(F.col("_doc")).alias("reason"),
+        F.to_date("_time").alias("event_date"),
+        reason.alias("reason"),
     )
 
 

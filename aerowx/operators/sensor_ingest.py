@@ -55,35 +55,33 @@ def convert_field(key: Column, value: Column) -> Column:
     )
 
 
-def document_columns(record: Column, as_of, field_keys=FIELD_KEYS) -> dict[str, Column]:
-    """Reading columns of a decoded record (``MAP<STRING, VARIANT>``)."""
+def _staged(lines: DataFrame, as_of, field_keys) -> DataFrame:
+    """Decode each line in steps, so that every intermediate value is computed once.
+
+    Each step is its own projection: Catalyst keeps a projection that feeds
+    an expensive value to several columns instead of copying it into each.
+    """
     keys = list(field_keys)
-    rest = F.map_filter(record, lambda k, v: ~k.isin(*_ENVELOPE_KEYS))
-    raw_fields = F.map_filter(rest, lambda k, v: k.isin(*keys))
-    tags = F.map_filter(rest, lambda k, v: ~k.isin(*keys))
-    fields = F.map_filter(F.transform_values(raw_fields, convert_field), lambda k, v: v.isNotNull())
-    time_value = F.try_element_at(record, F.lit("time"))
-    has_time = F.map_contains_key(record, "time")
-    time = F.when(~has_time, ts_literal(to_instant(as_of))).otherwise(event_time(time_value))
-    bad_time = has_time & (J.kind(time_value) != "VOID") & event_time(time_value).isNull()
-    channel = F.coalesce(
-        J.as_text(F.try_element_at(tags, F.lit("channel"))),
-        J.as_text(F.try_element_at(fields, F.lit("channel"))),
+    doc = strict_json(F.col("line"))
+    step1 = lines.select("*", doc.alias("_doc")).select("*", F.col("_doc").try_cast("map<string,variant>").alias("_rec"))
+    rest = F.map_filter("_rec", lambda k, v: ~k.isin(*_ENVELOPE_KEYS))
+    step2 = step1.select(
+        "*",
+        F.map_filter(rest, lambda k, v: ~k.isin(*keys)).alias("_tags"),
+        F.map_filter(
+            F.transform_values(F.map_filter(rest, lambda k, v: k.isin(*keys)), convert_field),
+            lambda k, v: v.isNotNull(),
+        ).alias("_fields"),
+        F.try_element_at("_rec", F.lit("time")).alias("_time_v"),
+        F.map_contains_key("_rec", "time").alias("_has_time"),
+    )
+    step3 = step2.select(
+        "*",
+        F.when(~F.col("_has_time"), ts_literal(to_instant(as_of)))
+        .otherwise(event_time(F.col("_time_v")))
+        .alias("_time"),
     )
-    return {
-        "measurement": J.as_text(F.try_element_at(record, F.lit("model"))),
-        "time": time,
-        "device_id": J.as_text(F.try_element_at(tags, F.lit("id"))),
-        "channel": channel,
-        "temperature_F": J.as_number(F.try_element_at(fields, F.lit("temperature_F")), MEASURE_TYPE),
-        "humidity": J.as_number(F.try_element_at(fields, F.lit("humidity")), MEASURE_TYPE),
-        "wind_speed_mph": J.as_number(F.try_element_at(fields, F.lit("wind_speed_mph")), MEASURE_TYPE),
-        "rssi": J.as_number(F.try_element_at(fields, F.lit("rssi")), "float"),
-        "tags": F.to_json(F.to_variant_object(tags)),
-        "fields": F.to_json(F.to_variant_object(fields)),
-        "_bad_time": bad_time,
-        "_n_fields": F.size(fields),
-    }
+    return step3
 
 
 def classify_sensor_lines(lines: DataFrame, as_of, field_keys=FIELD_KEYS) -> DataFrame:
@@ -91,20 +89,35 @@ def classify_sensor_lines(lines: DataFrame, as_of, field_keys=FIELD_KEYS) -> Dat
 
     Input columns: file_name, line_no, line (others are carried along).
     """
-    doc = strict_json(F.col("line"))
-    record = doc.try_cast("map<string,variant>")
-    staged = lines.select("*", doc.alias("_doc"), record.alias("_rec"))
-    cols = document_columns(F.col("_rec"), as_of, field_keys)
+    staged = _staged(lines, as_of, field_keys)
+    tags, fields, time_v = F.col("_tags"), F.col("_fields"), F.col("_time_v")
+
+    def field(key: str) -> Column:
+        return F.try_element_at(fields, F.lit(key))
+
+    bad_time = F.col("_has_time") & (J.kind(time_v) != "VOID") & F.col("_time").isNull()
     reason = (
         F.when(F.col("_doc").isNull(), F.lit("not_json"))
         .when(F.col("_rec").isNull(), F.lit("not_object"))
         .when(~F.map_contains_key("_rec", "model"), F.lit("no_model"))
-        .when(cols["_bad_time"], F.lit("bad_time"))
-        .when(cols["_n_fields"] == 0, F.lit("no_fields"))
+        .when(bad_time, F.lit("bad_time"))
+        .when(F.size(fields) == 0, F.lit("no_fields"))
+    )
+    return staged.select(
+        *[F.col(c) for c in lines.columns],
+        J.as_text(F.try_element_at("_rec", F.lit("model"))).alias("measurement"),
+        F.col("_time").alias("time"),
+        J.as_text(F.try_element_at(tags, F.lit("id"))).alias("device_id"),
+        F.coalesce(J.as_text(F.try_element_at(tags, F.lit("channel"))), J.as_text(field("channel"))).alias("channel"),
+        J.as_number(field("temperature_F"), MEASURE_TYPE).alias("temperature_F"),
+        J.as_number(field("humidity"), MEASURE_TYPE).alias("humidity"),
+        J.as_number(field("wind_speed_mph"), MEASURE_TYPE).alias("wind_speed_mph"),
+        J.as_number(field("rssi"), "float").alias("rssi"),
+        F.to_json(F.to_variant_object(tags)).alias("tags"),
+        F.to_json(F.to_variant_object(fields)).alias("fields"),
+        F.to_date("_time").alias("event_date"),
+        reason.alias("reason"),
     )
-    out = [F.col(c) for c in lines.columns]
-    out += [c.alias(name) for name, c in cols.items() if not name.startswith("_")]
-    return staged.select(*out, F.to_date(cols["time"]).alias("event_date"), reason.alias("reason"))
 
 
 STORED_COLUMNS = ("file_name", "line_no", "measurement", "time", "device_id", "tags", "fields")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from aerowx.operators import documents, sbs_ingest, sensor_ingest
 from aerowx.plans import defaults as D
-from aerowx.schemas import MESSAGE_COLUMN_NAMES, READING_COLUMNS
-from aerowx.session import work_dir
+from aerowx.plans.readings import imported_documents, readings
+from aerowx.schemas import MESSAGE_COLUMN_NAMES
+from aerowx.sources.materialized import written_once
 from aerowx.sources.outcomes import (
     REJECTED, STORED, next_id_base, read_outcome, row_ids, with_outcome, write_outcomes,
 )
-from aerowx.sources.tables import read_table
+from aerowx.sources.tables import read_table, table_path
 
 
 def run_import_weather_docs(spark: SparkSession, docs: DataFrame, path: str) -> None:
@@ -39,34 +40,46 @@ def run_ingest_sbs_lines(spark: SparkSession, lines: DataFrame, path: str) -> No
 
 
 def import_weather_docs(spark, tables_dir):
-    path = work_dir(spark, "import_weather_docs")
-    run_import_weather_docs(spark, read_table(spark, tables_dir, "weather_docs"), path)
-    return read_outcome(spark, path, STORED).select(*READING_COLUMNS)
+    return readings(spark, tables_dir)
 
 
 def weather_doc_rejects(spark, tables_dir):
-    return documents.weather_doc_rejects(read_table(spark, tables_dir, "weather_docs"))
+    return read_outcome(spark, imported_documents(spark, tables_dir), REJECTED).select("id", "data", "reason")
+
+
+def ingested_sensor_lines(spark, tables_dir) -> str:
+    """Folder of the sensor-line ingest (readings and rejects) for this input."""
+    def write(path: str) -> None:
+        run_ingest_sensor_lines(spark, read_table(spark, tables_dir, "sensor_lines"), path, D.INGEST_AS_OF)
+
+    return written_once(spark, "sensor_ingest", table_path(tables_dir, "sensor_lines"), write)
+
+
+def ingested_sbs_lines(spark, tables_dir) -> str:
+    """Folder of the SBS-1 ingest (messages and rejects) for this input."""
+    def write(path: str) -> None:
+        run_ingest_sbs_lines(spark, read_table(spark, tables_dir, "sbs_lines"), path)
+
+    return written_once(spark, "sbs_ingest", table_path(tables_dir, "sbs_lines"), write)
 
 
 def ingest_sensor_lines(spark, tables_dir):
-    path = work_dir(spark, "ingest_sensor_lines")
-    run_ingest_sensor_lines(spark, read_table(spark, tables_dir, "sensor_lines"), path, D.INGEST_AS_OF)
+    path = ingested_sensor_lines(spark, tables_dir)
     return read_outcome(spark, path, STORED).select(*sensor_ingest.STORED_COLUMNS)
 
 
 def sensor_line_rejects(spark, tables_dir):
-    return sensor_ingest.sensor_line_rejects(read_table(spark, tables_dir, "sensor_lines"), D.INGEST_AS_OF)
+    path = ingested_sensor_lines(spark, tables_dir)
+    return read_outcome(spark, path, REJECTED).select(*sensor_ingest.REJECT_COLUMNS)
 
 
 def ingest_sbs_lines(spark, tables_dir):
-    path = work_dir(spark, "ingest_sbs_lines")
-    run_ingest_sbs_lines(spark, read_table(spark, tables_dir, "sbs_lines"), path)
+    path = ingested_sbs_lines(spark, tables_dir)
     return read_outcome(spark, path, STORED).select("capture_file", "line_no", *MESSAGE_COLUMN_NAMES)
 
 
 def sbs_line_rejects(spark, tables_dir):
-    return sbs_ingest.sbs_line_rejects(read_table(spark, tables_dir, "sbs_lines"))
+    path = ingested_sbs_lines(spark, tables_dir)
+    return read_outcome(spark, path, REJECTED).select("capture_file", "line_no", "line", "reason")
 
 
-def read_rejects(spark: SparkSession, path: str, key_cols, raw_col: str) -> DataFrame:
-    return read_outcome(spark, path, REJECTED).select(*key_cols, raw_col, "reason")

@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.operators import documents, filters, reports
 from aerowx.plans import defaults as D
-from aerowx.sources.tables import read_table
+from aerowx.schemas import READING_COLUMNS
+from aerowx.sources.materialized import written_once
+from aerowx.sources.outcomes import STORED, read_outcome, with_outcome, write_outcomes
+from aerowx.sources.tables import read_table, table_path
+
+
+def imported_documents(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the imported documents (readings and rejects) for this input."""
+    def write(path: str) -> None:
+        classified = documents.classify_weather_docs(read_table(spark, tables_dir, "weather_docs"))
+        write_outcomes(with_outcome(classified, "data"), path, "event_date")
+
+    return written_once(spark, "readings", table_path(tables_dir, "weather_docs"), write)
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings of every readable stored document."""
-    return documents.import_weather_docs(read_table(spark, tables_dir, "weather_docs"))
+    """Typed readings of every readable stored document, from the imported table."""
+    return read_outcome(spark, imported_documents(spark, tables_dir), STORED).select(*READING_COLUMNS)
 
 
 def select_fields(spark, tables_dir):
