@@ -64,3 +64,153 @@ def next_position(spark, tables_dir):
 
 def track_segments(spark, tables_dir):
     return T.track_segments(messages(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the ``adsb_messages`` table, used by the tests to
+# check the Spark jobs.  Arrival times are stored with a zone; the Spark jobs
+# return UTC instants, so the SQL renders them as UTC timestamps.
+
+MESSAGE_COUNTS_BY_TYPE_SQL = """
+SELECT message_type, transmission_type,
+       CASE message_type WHEN 'SEL' THEN 'SELECTION_CHANGE' WHEN 'ID' THEN 'NEW_ID'
+            WHEN 'AIR' THEN 'NEW_AIRCRAFT' WHEN 'STA' THEN 'STATUS_AIRCRAFT'
+            WHEN 'CLK' THEN 'CLICK' WHEN 'MSG' THEN 'TRANSMISSION' END AS message_name,
+       CASE transmission_type WHEN 1 THEN 'ES_IDENT_AND_CATEGORY' WHEN 2 THEN 'ES_SURFACE_POS'
+            WHEN 3 THEN 'ES_AIRBORNE_POS' WHEN 4 THEN 'ES_AIRBORNE_VEL' WHEN 5 THEN 'SURVEILLANCE_ALT'
+            WHEN 6 THEN 'SURVEILLANCE_ID' WHEN 7 THEN 'AIR_TO_AIR' WHEN 8 THEN 'ALL_CALL_REPLY' END AS transmission_name,
+       COUNT(*) AS messages
+FROM adsb_messages
+GROUP BY message_type, transmission_type
+"""
+
+POSITIONS_SQL = """
+SELECT hex_ident, timezone('UTC', parsed_time) AS parsed_time, lon, lat, altitude
+FROM adsb_messages WHERE lat IS NOT NULL
+"""
+
+_CALLSIGN_ROWS = """
+SELECT callsign, hex_ident, CAST(timezone('UTC', parsed_time) AS DATE) AS date_seen,
+       MIN(parsed_time) AS first_seen, MAX(parsed_time) AS last_seen
+FROM adsb_messages WHERE callsign <> ''
+GROUP BY callsign, hex_ident, CAST(timezone('UTC', parsed_time) AS DATE)
+"""
+
+CALLSIGN_SIGHTINGS_SQL = f"""
+SELECT callsign, hex_ident, date_seen, timezone('UTC', first_seen) AS first_seen,
+       timezone('UTC', last_seen) AS last_seen
+FROM ({_CALLSIGN_ROWS}) cs
+"""
+
+_FLIGHT_ROWS = f"""
+SELECT DISTINCT l.hex_ident, l.parsed_time, l.lon, l.lat, l.altitude, cs.callsign
+FROM (SELECT hex_ident, parsed_time, lon, lat, altitude FROM adsb_messages WHERE lat IS NOT NULL) l
+JOIN ({_CALLSIGN_ROWS}) cs
+  ON l.hex_ident = cs.hex_ident
+ AND l.parsed_time >= cs.first_seen - INTERVAL 10 MINUTE
+ AND l.parsed_time <= cs.last_seen + INTERVAL 10 MINUTE
+"""
+
+POSITIONS_WITH_CALLSIGNS_SQL = f"""
+SELECT hex_ident, timezone('UTC', parsed_time) AS parsed_time, lon, lat, altitude, callsign
+FROM ({_FLIGHT_ROWS}) f
+"""
+
+FLIGHT_SUMMARY_SQL = f"""
+SELECT callsign, hex_ident, COUNT(*) AS positions,
+       timezone('UTC', MIN(parsed_time)) AS first_time, timezone('UTC', MAX(parsed_time)) AS last_time,
+       MIN(altitude) AS min_altitude, MAX(altitude) AS max_altitude
+FROM ({_FLIGHT_ROWS}) f
+GROUP BY callsign, hex_ident
+"""
+
+QXA_SIGHTINGS_SQL = f"""
+SELECT * FROM ({CALLSIGN_SIGHTINGS_SQL}) s
+WHERE callsign LIKE 'QXA%'
+ORDER BY first_seen NULLS LAST, callsign NULLS LAST, hex_ident NULLS LAST,
+         date_seen NULLS LAST, last_seen NULLS LAST
+LIMIT 5
+"""
+
+SERVICE_VEHICLE_TRACK_SQL = f"""
+SELECT * FROM ({POSITIONS_SQL}) p
+WHERE hex_ident = 'F3A9C0'
+ORDER BY parsed_time NULLS LAST, lon NULLS LAST, lat NULLS LAST, altitude NULLS LAST
+LIMIT 10
+"""
+
+_POINT = "'POINT(' || CAST(CAST(lon AS DECIMAL(38,5)) AS VARCHAR) || ' ' || CAST(CAST(lat AS DECIMAL(38,5)) AS VARCHAR) || ')'"
+
+LAST_DAY_POINTS_SQL = f"""
+SELECT hex_ident, {_POINT} AS point, 4326 AS srid
+FROM adsb_messages
+WHERE lat IS NOT NULL
+  AND parsed_time BETWEEN TIMESTAMPTZ '2026-11-30 00:00:00+00' AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+NEWEST_MESSAGES_SQL = """
+SELECT message_type, transmission_type, session_id, aircraft_id, hex_ident, flight_id,
+       generated_date, generated_time, logged_date, logged_time, callsign, altitude,
+       ground_speed, track, lat, lon, vertical_rate, squawk, alert, emergency, spi,
+       is_on_ground, timezone('UTC', parsed_time) AS parsed_time
+FROM adsb_messages
+ORDER BY parsed_time DESC NULLS LAST, message_type NULLS LAST, transmission_type NULLS LAST,
+         session_id NULLS LAST, aircraft_id NULLS LAST, hex_ident NULLS LAST, flight_id NULLS LAST,
+         generated_date NULLS LAST, generated_time NULLS LAST, logged_date NULLS LAST,
+         logged_time NULLS LAST, callsign NULLS LAST, altitude NULLS LAST, ground_speed NULLS LAST,
+         track NULLS LAST, lat NULLS LAST, lon NULLS LAST, vertical_rate NULLS LAST, squawk NULLS LAST,
+         alert NULLS LAST, emergency NULLS LAST, spi NULLS LAST, is_on_ground NULLS LAST
+LIMIT 5
+"""
+
+_NUMBERED = f"""
+SELECT hex_ident,
+       row_number() OVER w AS num,
+       parsed_time, lon, lat, altitude,
+       lead(parsed_time) OVER w AS next_parsed_time,
+       lead(lon) OVER w AS next_lon,
+       lead(lat) OVER w AS next_lat,
+       lead(altitude) OVER w AS next_altitude
+FROM ({POSITIONS_SQL}) p
+WINDOW w AS (PARTITION BY hex_ident
+             ORDER BY parsed_time NULLS LAST, lon NULLS LAST, lat NULLS LAST, altitude NULLS LAST)
+"""
+
+NUMBERED_POSITIONS_SQL = f"""
+SELECT hex_ident, num, parsed_time, lon, lat, altitude FROM ({_NUMBERED}) n
+"""
+
+FOLLOWING_POSITIONS_SQL = f"""
+SELECT hex_ident, num, parsed_time, next_parsed_time, next_lon, next_lat, next_altitude FROM ({_NUMBERED}) n
+"""
+
+_NEXT_PAIR = "CAST(CAST(next_lon AS DECIMAL(38,5)) AS VARCHAR) || ' ' || CAST(CAST(next_lat AS DECIMAL(38,5)) AS VARCHAR)"
+_PAIR = "CAST(CAST(lon AS DECIMAL(38,5)) AS VARCHAR) || ' ' || CAST(CAST(lat AS DECIMAL(38,5)) AS VARCHAR)"
+
+TRACK_LINES_SQL = f"""
+SELECT hex_ident, num, 'LINESTRING(' || {_PAIR} || ', ' || {_NEXT_PAIR} || ')' AS segment, 4326 AS srid
+FROM ({_NUMBERED}) n
+WHERE next_lon IS NOT NULL AND next_lat IS NOT NULL
+"""
+
+NOVEMBER_DAILY_MESSAGES_SQL = """
+SELECT CAST(timezone('UTC', parsed_time) AS DATE) AS day, COUNT(transmission_type) AS messages
+FROM adsb_messages
+WHERE parsed_time BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY 1
+"""
+
+REFERENCE_SQL = {
+    "label_message_types": MESSAGE_COUNTS_BY_TYPE_SQL,
+    "locations": POSITIONS_SQL,
+    "callsigns": CALLSIGN_SIGHTINGS_SQL,
+    "flights": POSITIONS_WITH_CALLSIGNS_SQL,
+    "flight_tracks": FLIGHT_SUMMARY_SQL,
+    "find_callsigns": QXA_SIGHTINGS_SQL,
+    "aircraft_track": SERVICE_VEHICLE_TRACK_SQL,
+    "recent_points": LAST_DAY_POINTS_SQL,
+    "latest_messages": NEWEST_MESSAGES_SQL,
+    "number_positions": NUMBERED_POSITIONS_SQL,
+    "next_position": FOLLOWING_POSITIONS_SQL,
+    "track_segments": TRACK_LINES_SQL,
+    "daily_message_counts": NOVEMBER_DAILY_MESSAGES_SQL,
+}

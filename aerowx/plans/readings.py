@@ -80,3 +80,158 @@ def monthly_room_climate(spark, tables_dir):
 
 def monthly_garage_temperature(spark, tables_dir):
     return reports.monthly_device_temperature(readings(spark, tables_dir), D.MONTHLY_AS_OF, reports.GARAGE)
+
+
+# Reference SQL (DuckDB) over the ``weather_docs`` table, used by the tests to
+# check the Spark jobs.  READINGS_SQL states the import rules: a document must
+# be a JSON object with a measurement; time is text yyyy-MM-dd HH:mm:ss (space
+# or T, optional fraction and offset, UTC when none) or JSON null; numbers are
+# JSON numbers or quoted decimal text.
+
+_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+
+
+def _number_sql(path: str, sql_type: str = "DECIMAL(18,6)") -> str:
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN TRY_CAST(json_extract_string(j, '{path}') AS {sql_type}) "
+        f"WHEN json_type(j, '{path}') = 'VARCHAR' "
+        f"THEN TRY_CAST(NULLIF(regexp_extract(json_extract_string(j, '{path}'), '{_DECIMAL_PATTERN}', 1), '') AS {sql_type}) END"
+    )
+
+
+def avg4_sql(col: str) -> str:
+    """Exact mean of a DECIMAL(18,6) column rounded half up to 4 decimals."""
+    s = f"SUM(CAST(ROUND({col} * 1000000) AS HUGEINT))"
+    c = f"COUNT({col})"
+    q = (
+        f"CASE WHEN {s} >= 0 THEN ({s} * 2 + {c} * 100) // ({c} * 200) "
+        f"ELSE -((-{s} * 2 + {c} * 100) // ({c} * 200)) END"
+    )
+    return f"CAST(CAST({q} AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(7,4))"
+
+
+READINGS_SQL = f"""
+WITH docs AS (
+  SELECT id, CASE WHEN json_valid(data) THEN CAST(data AS JSON) END AS j FROM weather_docs
+), parts AS (
+  SELECT id, j, json_extract_string(j, '$.time') AS t, json_type(j, '$.time') AS t_type
+  FROM docs
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_extract(j, '$.measurement') IS NOT NULL
+), timed AS (
+  SELECT *, CASE WHEN t_type = 'VARCHAR' AND regexp_matches(t, '{_TIME_PATTERN}') THEN
+      timezone('UTC', TRY_CAST(regexp_extract(t, '{_TIME_PATTERN}', 1) || ' ' || regexp_extract(t, '{_TIME_PATTERN}', 2)
+        || COALESCE(NULLIF(replace(regexp_extract(t, '{_TIME_PATTERN}', 4), 'Z', '+00:00'), ''), '+00:00') AS TIMESTAMPTZ))
+    END AS ts
+  FROM parts
+)
+SELECT id,
+       json_extract_string(j, '$.measurement') AS measurement,
+       ts AS time,
+       json_extract_string(j, '$.tags.id') AS device_id,
+       COALESCE(json_extract_string(j, '$.tags.channel'), json_extract_string(j, '$.fields.channel')) AS channel,
+       {_number_sql('$.fields.temperature_F')} AS temperature_F,
+       {_number_sql('$.fields.humidity')} AS humidity,
+       {_number_sql('$.fields.wind_speed_mph')} AS wind_speed_mph,
+       {_number_sql('$.fields.rssi', 'FLOAT')} AS rssi,
+       CAST(ts AS DATE) AS event_date
+FROM timed
+WHERE t_type IS NULL OR t_type = 'NULL' OR ts IS NOT NULL
+"""
+
+
+def _over_readings(body: str) -> str:
+    return f"WITH readings AS ({READINGS_SQL}) {body}"
+
+
+_NOVEMBER = "time BETWEEN TIMESTAMP '2026-11-01 00:00:00' AND TIMESTAMP '2026-12-01 00:00:00'"
+_SEPTEMBER = "time BETWEEN TIMESTAMP '2026-09-01 00:00:00' AND TIMESTAMP '2026-10-01 00:00:00'"
+
+NOVEMBER_OUTDOOR_SUMMARY_SQL = _over_readings(f"""
+SELECT CAST(date_trunc('month', time) AS DATE) AS month, MIN(temperature_F) AS monthly_low,
+       MAX(temperature_F) AS monthly_high, {avg4_sql('temperature_F')} AS average,
+       MAX(wind_speed_mph) AS max_wind
+FROM readings WHERE measurement LIKE '%3n1%' AND {_NOVEMBER}
+GROUP BY 1 ORDER BY 1 LIMIT 1
+""")
+
+NOVEMBER_DAILY_OUTDOOR_SQL = _over_readings(f"""
+SELECT CAST(time AS DATE) AS day, MIN(temperature_F) AS daily_low, MAX(temperature_F) AS daily_high,
+       {avg4_sql('temperature_F')} AS average_temp, MAX(wind_speed_mph) AS max_wind,
+       {avg4_sql('wind_speed_mph')} AS avg_wind
+FROM readings WHERE measurement LIKE '%3n1%' AND {_NOVEMBER}
+GROUP BY 1
+""")
+
+SEPTEMBER_HOT_DAYS_SQL = _over_readings(f"""
+SELECT CAST(time AS DATE) AS day, MAX(temperature_F) AS high
+FROM readings WHERE measurement LIKE '%3n1%' AND {_SEPTEMBER}
+GROUP BY 1 HAVING MAX(temperature_F) > 89
+""")
+
+SEPTEMBER_HOT_DAY_COUNT_SQL = f"SELECT COUNT(*) AS hot_days FROM ({SEPTEMBER_HOT_DAYS_SQL}) h"
+
+NOVEMBER_FREEZING_DAYS_SQL = _over_readings(f"""
+SELECT CAST(time AS DATE) AS day, MIN(temperature_F) AS low
+FROM readings WHERE measurement LIKE '%3n1%' AND {_NOVEMBER}
+GROUP BY 1 HAVING MIN(temperature_F) < 33
+""")
+
+NOVEMBER_FREEZING_DAY_COUNT_SQL = f"SELECT COUNT(*) AS freezing_days FROM ({NOVEMBER_FREEZING_DAYS_SQL}) f"
+
+NOVEMBER_ROOM_CLIMATE_SQL = _over_readings(f"""
+SELECT CASE device_id WHEN '4127' THEN 'Living Room' WHEN '2290' THEN 'Server Room' WHEN '731' THEN 'Shed' END AS room,
+       CAST(date_trunc('month', time) AS DATE) AS month,
+       MIN(temperature_F) AS monthly_low, MAX(temperature_F) AS monthly_high, {avg4_sql('temperature_F')} AS average_temp,
+       MIN(humidity) AS min_humidity, MAX(humidity) AS max_humidity, {avg4_sql('humidity')} AS avg_humidity
+FROM readings WHERE device_id IN ('4127', '2290', '731') AND {_NOVEMBER}
+GROUP BY 1, 2
+""")
+
+NOVEMBER_GARAGE_SQL = _over_readings(f"""
+SELECT CAST(date_trunc('month', time) AS DATE) AS month, MIN(temperature_F) AS monthly_low,
+       MAX(temperature_F) AS monthly_high, {avg4_sql('temperature_F')} AS average_temp
+FROM readings WHERE device_id = '15008' AND {_NOVEMBER}
+GROUP BY 1
+""")
+
+DOCUMENT_FIELDS_SQL = _over_readings("""
+SELECT r.id, r.temperature_F, r.humidity, r.wind_speed_mph,
+       CASE WHEN json_type(d.j, '$.fields.pressure_PSI') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(json_extract_string(d.j, '$.fields.pressure_PSI') AS DECIMAL(18,6))
+            WHEN json_type(d.j, '$.fields.pressure_PSI') = 'VARCHAR'
+            THEN TRY_CAST(NULLIF(regexp_extract(json_extract_string(d.j, '$.fields.pressure_PSI'), '^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))\\s*$', 1), '') AS DECIMAL(18,6)) END AS pressure_PSI
+FROM readings r JOIN (SELECT id, CAST(data AS JSON) AS j FROM weather_docs WHERE json_valid(data)) d ON r.id = d.id
+""")
+
+OUTDOOR_MODELS_SQL = _over_readings("SELECT id, measurement FROM readings WHERE measurement LIKE '%3n1%'")
+
+CHANNEL_C_SQL = _over_readings("SELECT id, channel AS value FROM readings WHERE channel LIKE 'C'")
+
+OCTOBER_READINGS_SQL = _over_readings(
+    "SELECT id, time FROM readings WHERE time BETWEEN TIMESTAMP '2026-10-01 00:00:00' AND TIMESTAMP '2026-11-01 00:00:00'"
+)
+
+NOVEMBER_READINGS_SQL = _over_readings(f"SELECT id, time FROM readings WHERE {_NOVEMBER}")
+
+LAST_FIVE_DAYS_SQL = _over_readings(
+    "SELECT id, time FROM readings WHERE time BETWEEN TIMESTAMP '2026-11-26 00:00:00' AND TIMESTAMP '2026-12-01 00:00:00'"
+)
+
+REFERENCE_SQL = {
+    "select_fields": DOCUMENT_FIELDS_SQL,
+    "filter_measurement": OUTDOOR_MODELS_SQL,
+    "filter_tag": CHANNEL_C_SQL,
+    "readings_in_range": OCTOBER_READINGS_SQL,
+    "previous_month_readings": NOVEMBER_READINGS_SQL,
+    "trailing_window_readings": LAST_FIVE_DAYS_SQL,
+    "monthly_outdoor_summary": NOVEMBER_OUTDOOR_SUMMARY_SQL,
+    "daily_outdoor_stats": NOVEMBER_DAILY_OUTDOOR_SQL,
+    "hot_days": SEPTEMBER_HOT_DAYS_SQL,
+    "hot_day_count": SEPTEMBER_HOT_DAY_COUNT_SQL,
+    "freezing_days": NOVEMBER_FREEZING_DAYS_SQL,
+    "freezing_day_count": NOVEMBER_FREEZING_DAY_COUNT_SQL,
+    "monthly_room_climate": NOVEMBER_ROOM_CLIMATE_SQL,
+    "monthly_garage_temperature": NOVEMBER_GARAGE_SQL,
+}
