@@ -50,3 +50,68 @@ def total_reading_count(spark, tables_dir):
 
 def range_reading_count(spark, tables_dir):
     return S.range_reading_count(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
+
+
+# Reference SQL (DuckDB) for the panel jobs over the default window, used by the tests.
+from aerowx.plans.readings import READINGS_SQL as _READINGS  # noqa: E402
+
+_WINDOW = "time BETWEEN TIMESTAMP '2026-11-30 16:00:00' AND TIMESTAMP '2026-12-01 00:00:00'"
+_YARD = "measurement = 'Acurite 3n1 sensor'"
+_TOWER_A = "measurement = 'Acurite tower sensor' AND channel = 'A'"
+_TOWER_C = "measurement = 'Acurite tower sensor' AND channel = 'C'"
+_LACROSSE = "measurement = 'LaCrosse TX141-Bv2 sensor'"
+
+
+def _labelled(label: str, cond: str, value: str) -> str:
+    return f"SELECT '{label}' AS series, id, time, {value} AS value FROM readings WHERE {_WINDOW} AND {cond}"
+
+
+def _with_readings(body: str) -> str:
+    return f"WITH readings AS ({_READINGS}) {body}"
+
+
+_TEMPERATURES = " UNION ALL ".join([
+    _labelled("Yard Sensor", _YARD, "temperature_F"),
+    _labelled("Tower Sensor", _TOWER_A, "temperature_F"),
+    _labelled("Garage Sensor", _TOWER_C, "temperature_F"),
+])
+
+YARD_TEMPERATURE_SQL = _with_readings(_labelled("Yard Sensor", _YARD, "temperature_F"))
+OUTDOOR_HUMIDITY_SQL = _with_readings(_labelled("Humidity", _YARD, "humidity"))
+WIND_SPEED_SQL = _with_readings(_labelled("Wind Speed", "wind_speed_mph IS NOT NULL", "wind_speed_mph"))
+LACROSSE_SIGNAL_SQL = _with_readings(_labelled("LaCrosse", _LACROSSE, "rssi"))
+THREE_TEMPERATURES_SQL = _with_readings(_TEMPERATURES)
+FOUR_SIGNALS_SQL = _with_readings(" UNION ALL ".join([
+    _labelled("LaCrosse", _LACROSSE, "rssi"),
+    _labelled("Wind Sensor", _YARD, "rssi"),
+    _labelled("Tower Sensor", _TOWER_A, "rssi"),
+    _labelled("Garage Sensor", _TOWER_C, "rssi"),
+]))
+TEMPERATURE_BANDS_SQL = _with_readings(
+    f"SELECT series, id, time, value, CAST(value >= 32 AS INTEGER) + CAST(value >= 70 AS INTEGER) AS band FROM ({_TEMPERATURES}) t"
+)
+TEMPERATURE_LEGEND_SQL = _with_readings(f"""
+SELECT series, MIN(value) AS min_value, MAX(value) AS max_value, CAST(AVG(value) AS DOUBLE) AS avg_value,
+       first(value ORDER BY time DESC, value DESC) FILTER (WHERE value IS NOT NULL) AS current_value
+FROM ({_TEMPERATURES}) t GROUP BY series
+""")
+NEWEST_TEMPERATURES_SQL = _with_readings(f"""
+SELECT series, first(time ORDER BY time DESC, value DESC) AS time, first(value ORDER BY time DESC, value DESC) AS value
+FROM ({_TEMPERATURES}) t WHERE value IS NOT NULL GROUP BY series
+""")
+STORED_DOCUMENT_COUNT_SQL = "SELECT COUNT(*) AS readings FROM weather_docs"
+WINDOW_READING_COUNT_SQL = _with_readings(f"SELECT COUNT(*) AS readings FROM readings WHERE {_WINDOW}")
+
+REFERENCE_SQL = {
+    "temperature_series": YARD_TEMPERATURE_SQL,
+    "humidity_series": OUTDOOR_HUMIDITY_SQL,
+    "wind_series": WIND_SPEED_SQL,
+    "signal_series": LACROSSE_SIGNAL_SQL,
+    "combined_temperature_series": THREE_TEMPERATURES_SQL,
+    "combined_signal_series": FOUR_SIGNALS_SQL,
+    "threshold_bands": TEMPERATURE_BANDS_SQL,
+    "series_summary": TEMPERATURE_LEGEND_SQL,
+    "latest_value": NEWEST_TEMPERATURES_SQL,
+    "total_reading_count": STORED_DOCUMENT_COUNT_SQL,
+    "range_reading_count": WINDOW_READING_COUNT_SQL,
+}

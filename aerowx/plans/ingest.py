@@ -83,3 +83,52 @@ def sbs_line_rejects(spark, tables_dir):
     return read_outcome(spark, path, REJECTED).select("capture_file", "line_no", "line", "reason")
 
 
+
+
+# Reference SQL (DuckDB) for the SBS-1 ingest, used by the tests: the same
+# split, naming and type rules stated with DuckDB's string functions.
+def _sbs_value(i: int) -> str:
+    return f"NULLIF(parts[{i + 1}], '')"
+
+
+def _sbs_typed(i: int, kind: str) -> str:
+    v = _sbs_value(i)
+    if kind == "int":
+        return f"CASE WHEN regexp_matches({v}, '^[+-]?[0-9]+$') THEN TRY_CAST({v} AS INTEGER) END"
+    if kind == "float":
+        return f"CASE WHEN regexp_matches({v}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN TRY_CAST({v} AS FLOAT) END"
+    if kind == "date":
+        return f"CASE WHEN regexp_matches({v}, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$') THEN CAST(try_strptime({v}, '%Y/%m/%d') AS DATE) END"
+    return v
+
+
+def _sbs_sql() -> tuple[str, str]:
+    from aerowx.schemas import MESSAGE_COLUMNS, SBS_VALUE_COUNT
+
+    typed = [(name, kind, _sbs_typed(i, kind), _sbs_value(i)) for i, (name, kind) in enumerate(MESSAGE_COLUMNS[:SBS_VALUE_COUNT])]
+    bad = " OR ".join(f"({raw} IS NOT NULL AND {expr} IS NULL)" for _, kind, expr, raw in typed if kind != "string")
+    split = f"""
+      SELECT capture_file, line_no, received_at, line,
+             string_split(regexp_replace(line, '^\\r+|\\r+$', '', 'g'), ',') AS parts
+      FROM sbs_lines"""
+    cols = ", ".join(f"{expr} AS {name}" for name, _, expr, _ in typed)
+    stored = f"""
+SELECT capture_file, line_no, {cols}, timezone('UTC', received_at) AS parsed_time
+FROM ({split}) s
+WHERE len(parts) = {SBS_VALUE_COUNT} AND NOT ({bad})
+"""
+    rejected = f"""
+SELECT capture_file, line_no, line,
+       CASE WHEN len(parts) <> {SBS_VALUE_COUNT} THEN 'wrong_count' ELSE 'bad_value' END AS reason
+FROM ({split}) s
+WHERE len(parts) <> {SBS_VALUE_COUNT} OR ({bad})
+"""
+    return stored, rejected
+
+
+STORED_SBS_MESSAGES_SQL, REFUSED_SBS_LINES_SQL = _sbs_sql()
+
+REFERENCE_SQL = {
+    "ingest_sbs_lines": STORED_SBS_MESSAGES_SQL,
+    "sbs_line_rejects": REFUSED_SBS_LINES_SQL,
+}

@@ -85,3 +85,22 @@ def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of,
         if resume:
             resume()
     return steps
+
+
+# Reference SQL (DuckDB) for the row-preserving maintenance jobs, used by the tests.
+_ALL_MESSAGE_COLUMNS = """message_type, transmission_type, session_id, aircraft_id, hex_ident, flight_id,
+       generated_date, generated_time, logged_date, logged_time, callsign, altitude,
+       ground_speed, track, lat, lon, vertical_rate, squawk, alert, emergency, spi,
+       is_on_ground, timezone('UTC', parsed_time) AS parsed_time"""
+
+RETAINED_MESSAGES_SQL = f"""
+SELECT {_ALL_MESSAGE_COLUMNS} FROM adsb_messages
+WHERE NOT COALESCE(transmission_type IN (7, 8) AND parsed_time < TIMESTAMPTZ '2026-11-15 00:00:00+00', false)
+"""
+
+ALL_MESSAGES_SQL = f"SELECT {_ALL_MESSAGE_COLUMNS} FROM adsb_messages"
+
+REFERENCE_SQL = {
+    "apply_retention": RETAINED_MESSAGES_SQL,
+    "compact_table": ALL_MESSAGES_SQL,
+}
