@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from aerowx.schemas import MEASURE_TYPE
 
 # A decimal number written as text, optionally signed and padded with spaces.
-_DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+_DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
 # Base-16 text: optional sign, optional 0x prefix, hex digits (surrounding spaces allowed).
-_HEX_TEXT = r"^\s*([+-]?)(?:0[xX])?0*([0-9a-fA-F]+)\s*$"
+_HEX_TEXT = r"^\s*([+-]?)(?:0[xX])?0*([0-9a-fA-F]+)\s*\z"
 # Largest magnitude that fits a BIGINT, as 16 hex digits.
 _MAX_HEX_DIGITS = 16
 # Text values of a tag that mean "true" for a battery flag (compared lower-cased, trimmed).

@@ -13,7 +13,7 @@ from aerowx.functions.json_values import as_text, kind
 # UTC offset (Z, +hh, +hhmm or +hh:mm).  Text without an offset is UTC.
 _TIME_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 
 

@@ -75,9 +75,13 @@ def column_stats(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     expressions per column, unpivoted afterwards.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("float", "double"):
+            # Floats are counted by value: -0.0 and 0.0 are the same number.
+            c = F.when(c == 0, F.lit(0).cast(field.dataType)).otherwise(c)
+        aggs.append(F.count_if(F.col(field.name).isNull()).alias(f"_n{i}"))
+        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(

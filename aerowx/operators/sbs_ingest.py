@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from aerowx.schemas import MESSAGE_COLUMNS, MESSAGE_COLUMN_NAMES, SBS_VALUE_COUNT
 
 SBS_REJECT_REASONS = ("wrong_count", "bad_value")
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def split_line(line: Column) -> Column:

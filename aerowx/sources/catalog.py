@@ -53,6 +53,13 @@ def rewrite_table(
         raise RuntimeError(f"{previous} still exists; drop it after checking the last rewrite")
     spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    for table in (previous, name):
+        if partitions:
+            # A rename moves a managed table's folder; re-read its partition list.
+            spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
+    if spark.table(name).count() != after:
+        raise RuntimeError(f"{name} does not read back {after} rows after the swap")
     return {"table": name, "before": before, "after": after, "previous": previous}
 
 
