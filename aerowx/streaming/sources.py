@@ -36,10 +36,10 @@ def spool_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     Each file is read whole so that its lines keep their numbers; spool
     files hold one station-day each, so a file stays small.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(landing_dir).select(
+    files = reader.text(landing_dir, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("_landed"),
         "value",
