@@ -76,15 +76,16 @@ def minus_months(value, months: int) -> dt.datetime:
 
 
 def in_range(col: Column, start, end, closed: str = "both") -> Column:
-    """``start <= col <= end`` (``closed='left'`` excludes the end); NULL never matches."""
+    """``start <= col <= end`` (``closed='left'`` excludes the end).
+
+    Meant for ``where``: a NULL time gives NULL, which never matches, and the
+    plain comparisons reach the Parquet scan as pushed filters.
+    """
     lower = col >= ts_literal(start)
     upper = col <= ts_literal(end) if closed == "both" else col < ts_literal(end)
-    return F.coalesce(lower & upper, F.lit(False))
+    return lower & upper
 
 
 def date_span(date_col: Column, start, end) -> Column:
     """Partition predicate on a UTC date column matching the instants in [start, end]."""
-    return F.coalesce(
-        (date_col >= F.lit(to_instant(start).date())) & (date_col <= F.lit(to_instant(end).date())),
-        F.lit(False),
-    )
+    return (date_col >= F.lit(to_instant(start).date())) & (date_col <= F.lit(to_instant(end).date()))

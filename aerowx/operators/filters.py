@@ -15,8 +15,8 @@ OUTDOOR = "%3n1%"
 
 
 def measurement_like(pattern: str) -> Column:
-    """LIKE on the device model: % any run, _ one character, case-sensitive."""
-    return F.coalesce(F.col("measurement").like(pattern), F.lit(False))
+    """LIKE on the device model: % any run, _ one character, case-sensitive (NULL never matches)."""
+    return F.col("measurement").like(pattern)
 
 
 def tag_text(key: str) -> Column:
@@ -61,7 +61,7 @@ def filter_tag(readings: DataFrame, key: str = "channel", pattern: str = "C") ->
     value = tag_text(key)
     return (
         readings.select("id", value.alias("value"))
-        .where(F.coalesce(F.col("value").like(pattern), F.lit(False)))
+        .where(F.col("value").like(pattern))
     )
 
 

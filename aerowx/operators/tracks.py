@@ -2,84 +2,91 @@
 
 Numbering every position of an aircraft in arrival order is a window over
 the aircraft, but one aircraft (an airport vehicle, say) may send a large
-share of all messages.  The numbering is therefore done in two steps:
-positions are counted per (aircraft, hour), a running sum over those small
-counts gives each hour's offset, and rows are numbered within their hour.
+share of all messages.  The work is therefore split by hour:
+
+1. one aggregate per (aircraft, hour) gives the hour's position count and
+   its first position;
+2. a window over those small rows gives each hour's offset (positions in
+   earlier hours) and the first position of the aircraft's next hour;
+3. positions are numbered within their hour, where ``lead`` gives the next
+   position and the hour's last row takes the next hour's first.
+
 An aircraft cannot send more than a few messages per second, so an hour
-bounds the work of one window partition whatever the table size.
+bounds the rows one window partition holds, whatever the table size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions.geometry import SRID, coordinate_pair, line_wkt
 from aerowx.operators.aircraft import locations, position_order
 
 BUCKET = "hour"
+_FIELDS = ("parsed_time", "lon", "lat", "altitude")
 
 
-def number_positions(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
-    """hex_ident, num (1, 2, ... in arrival order per aircraft), parsed_time, lon, lat, altitude."""
-    loc = locations(messages).withColumn("_bucket", F.date_trunc(bucket, "parsed_time"))
-    counts = loc.groupBy("hex_ident", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = (
-        Window.partitionBy("hex_ident")
-        .orderBy(F.asc_nulls_last("_bucket"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+def _order_key() -> Column:
+    """Struct whose ordering is arrival order with NULLs last in each field."""
+    parts = []
+    for c in _FIELDS:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
+def _hours(loc: DataFrame) -> DataFrame:
+    """Per (aircraft, hour): offset of its first number and the next hour's first position."""
+    per_hour = loc.groupBy("hex_ident", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_order_key()).alias("_first")
     )
-    offsets = counts.select(
+    by_hour = Window.partitionBy("hex_ident").orderBy(F.asc_nulls_last("_bucket"))
+    return per_hour.select(
         F.col("hex_ident").alias("_hex"),
         F.col("_bucket").alias("_b"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        "_n",
+        F.coalesce(F.sum("_n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_hour).alias("_next_first"),
     )
+
+
+def _numbered(messages: DataFrame, bucket: str) -> DataFrame:
+    loc = locations(messages).withColumn("_bucket", F.date_trunc(bucket, "parsed_time"))
     joined = loc.join(
-        offsets,
+        _hours(loc),
         F.col("hex_ident").eqNullSafe(F.col("_hex")) & F.col("_bucket").eqNullSafe(F.col("_b")),
         "inner",
     )
     within = Window.partitionBy("hex_ident", "_bucket").orderBy(*position_order())
+    rank = F.row_number().over(within)
+    last_in_hour = rank == F.col("_n")
+    nexts = [
+        F.when(last_in_hour, F.col("_next_first")[c]).otherwise(F.lead(c).over(within)).alias(f"next_{c}")
+        for c in _FIELDS
+    ]
     return joined.select(
-        "hex_ident",
-        (F.col("_offset") + F.row_number().over(within)).alias("num"),
-        "parsed_time",
-        "lon",
-        "lat",
-        "altitude",
+        "hex_ident", (F.col("_offset") + rank).alias("num"), *_FIELDS, *nexts,
     )
 
 
-def next_position(messages: DataFrame) -> DataFrame:
-    """Each position with the same aircraft's following one (NULLs for the last).
+def number_positions(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """hex_ident, num (1, 2, ... in arrival order per aircraft), parsed_time, lon, lat, altitude."""
+    return _numbered(messages, bucket).select("hex_ident", "num", *_FIELDS)
 
-    The follower is found by an equi-join on (aircraft, num + 1), which
-    spreads even the busiest aircraft evenly over the cluster.
-    """
-    numbered = number_positions(messages)
-    following = numbered.select(
-        F.col("hex_ident").alias("_hex"),
-        (F.col("num") - 1).alias("_num"),
-        F.col("parsed_time").alias("next_parsed_time"),
-        F.col("lon").alias("next_lon"),
-        F.col("lat").alias("next_lat"),
-        F.col("altitude").alias("next_altitude"),
-    )
-    return numbered.join(
-        following,
-        F.col("hex_ident").eqNullSafe(F.col("_hex")) & (F.col("num") == F.col("_num")),
-        "left",
-    ).select(
+
+def next_position(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """Each position with the same aircraft's following one (NULLs for the last)."""
+    return _numbered(messages, bucket).select(
         "hex_ident", "num", "parsed_time", "next_parsed_time", "next_lon", "next_lat", "next_altitude",
         "lon", "lat",
     )
 
 
-def track_segments(messages: DataFrame) -> DataFrame:
+def track_segments(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
     """LINESTRING from each position to the next, for positions whose next point exists."""
-    nxt = next_position(messages)
     return (
-        nxt.where(coordinate_pair(F.col("next_lon"), F.col("next_lat")).isNotNull())
+        next_position(messages, bucket)
+        .where(coordinate_pair(F.col("next_lon"), F.col("next_lat")).isNotNull())
         .select(
             "hex_ident",
             "num",
