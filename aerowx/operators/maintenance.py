@@ -15,8 +15,10 @@ from aerowx.operators.sensor_ingest import strict_json
 # Message types removed by the retention job: air-to-air and all-call replies.
 RETENTION_TYPES = (7, 8)
 RETENTION_MONTHS = 1
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.02
+# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++):
+# 0.03 gives 2048 registers, about 2.3 % standard error, so a 10 % error bound
+# is more than four standard errors away.
+DISTINCT_RSD = 0.03
 
 
 def document_key(data: Column) -> Column:
