@@ -2,17 +2,18 @@
 
 Numbering every position of an aircraft in arrival order is a window over
 the aircraft, but one aircraft (an airport vehicle, say) may send a large
-share of all messages.  The work is therefore split by hour:
-
-1. one aggregate per (aircraft, hour) gives the hour's position count and
-   its first position;
-2. a window over those small rows gives each hour's offset (positions in
-   earlier hours) and the first position of the aircraft's next hour;
-3. positions are numbered within their hour, where ``lead`` gives the next
-   position and the hour's last row takes the next hour's first.
-
-An aircraft cannot send more than a few messages per second, so an hour
-bounds the rows one window partition holds, whatever the table size.
+share of all messages.  The work is therefore split by minute:
+
+1. one aggregate per (aircraft, minute) gives the minute's position count
+   and its first position;
+2. a window over those small rows gives each minute's offset (positions in
+   earlier minutes) and the first position of the aircraft's next minute;
+3. positions are numbered within their minute, where ``lead`` gives the next
+   position and the minute's last row takes the next minute's first.
+
+A transponder sends a few position messages per second, so a minute bounds
+the rows one window partition holds, whatever the table size or the share
+of one aircraft.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from aerowx.functions.geometry import SRID, coordinate_pair, line_wkt
 from aerowx.operators.aircraft import locations, position_order
 
-BUCKET = "hour"
+BUCKET = "minute"
 _FIELDS = ("parsed_time", "lon", "lat", "altitude")
 
 
@@ -36,7 +37,7 @@ def _order_key() -> Column:
 
 
 def _hours(loc: DataFrame) -> DataFrame:
-    """Per (aircraft, hour): offset of its first number and the next hour's first position."""
+    """Per (aircraft, bucket): offset of its first number and the next bucket's first position."""
     per_hour = loc.groupBy("hex_ident", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.min(_order_key()).alias("_first")
     )

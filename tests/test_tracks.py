@@ -42,3 +42,10 @@ def test_numbering_spans_hours_and_null_times(spark):
     rows.append(position("A", None))
     nums = {r["num"]: r["parsed_time"] for r in tracks.number_positions(_messages(spark, rows)).collect()}
     assert sorted(nums) == [1, 2, 3, 4, 5, 6] and nums[6] is None and nums[1].hour == 0
+
+
+def test_numbering_same_for_any_bucket(spark, sf001):
+    m = spark.read.parquet(os.path.join(sf001, "adsb_messages.parquet"))
+    by_minute = tracks.next_position(m, "minute")
+    by_day = tracks.next_position(m, "day")
+    assert by_minute.exceptAll(by_day).count() == 0 and by_day.exceptAll(by_minute).count() == 0
