@@ -58,6 +58,38 @@ def export_readings_json(spark, tables_dir):
     return docs
 
 
+def dedup_table(spark, documents_table: str) -> dict:
+    """Replace a stored-document table (id, data) by its deduplicated rows; returns the audit counts."""
+    from aerowx.sources.catalog import refresh_statistics, rewrite_table
+
+    result = rewrite_table(spark, documents_table, M.dedup_documents)
+    refresh_statistics(spark, documents_table)
+    return {"pre_migrate": result["before"], "post_migrate": result["after"], "removed": result["before"] - result["after"]}
+
+
+def expire_messages(spark, messages_table: str, as_of) -> dict:
+    """Delete expired air-to-air and all-call messages in one rewrite of the table."""
+    from aerowx.sources.catalog import refresh_statistics, rewrite_table
+
+    result = rewrite_table(
+        spark, messages_table, lambda m: M.apply_retention(m, as_of),
+        expected_rows=lambda m: M.apply_retention(m, as_of).count(),
+    )
+    refresh_statistics(spark, messages_table)
+    return result
+
+
+def compact_messages(spark, messages_table: str) -> dict:
+    """Rewrite the message table's date partitions into few large files, rows unchanged."""
+    from aerowx.sources.catalog import refresh_statistics, rewrite_table
+
+    result = rewrite_table(
+        spark, messages_table, lambda m: m.hint("rebalance", "parsed_date"), expected_rows=lambda m: m.count()
+    )
+    refresh_statistics(spark, messages_table)
+    return result
+
+
 def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of, pause=None, resume=None) -> list[dict]:
     """The nightly run over catalog tables, in the order the operators need.
 

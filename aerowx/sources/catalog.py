@@ -23,6 +23,25 @@ def ensure_messages_table(spark: SparkSession, name: str) -> None:
     )
 
 
+def ensure_catalog(spark: SparkSession, namespace: str = "adsb", table: str = "adsb_messages") -> str:
+    """Create the namespace and message table if missing and (re)define the three views.
+
+    ``callsigns``, ``locations`` and ``flights`` are session views over the
+    table, defined by the DataFrame operators, so they always follow the
+    current table contents.  Safe to call repeatedly.  Returns the table name.
+    """
+    from aerowx.operators import aircraft
+
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    name = f"{namespace}.{table}"
+    ensure_messages_table(spark, name)
+    messages = spark.table(name)
+    aircraft.callsigns(messages).createOrReplaceTempView("callsigns")
+    aircraft.locations(messages).createOrReplaceTempView("locations")
+    aircraft.flights(messages).createOrReplaceTempView("flights")
+    return name
+
+
 def rewrite_table(
     spark: SparkSession,
     name: str,

@@ -81,3 +81,25 @@ def test_rewrite_and_swap_catalog_table(spark):
     catalog.refresh_statistics(spark, name)
     with pytest.raises(RuntimeError):
         catalog.rewrite_table(spark, name, lambda m: m)
+
+
+def test_catalog_views_and_table_jobs(spark):
+    from aerowx.plans import maintenance as jobs
+
+    name = catalog.ensure_catalog(spark, "adsb_test", "messages")
+    assert catalog.ensure_catalog(spark, "adsb_test", "messages") == name
+    rows = [
+        dict(position("A", t(12, 0)), transmission_type=3),
+        {"message_type": "MSG", "transmission_type": 1, "hex_ident": "A", "callsign": "QXA1    ", "parsed_time": t(12, 1)},
+        dict(position("B", t(12, 0, day=1)), transmission_type=8),
+    ]
+    _messages(spark, rows).withColumn("parsed_date", F.to_date("parsed_time")).write.insertInto(name)
+    assert spark.table("flights").count() == 1 and spark.table("callsigns").count() == 1
+    result = jobs.expire_messages(spark, name, dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc))
+    assert (result["before"], result["after"]) == (3, 2)
+    spark.sql(f"DROP TABLE {result['previous']}")
+    compacted = jobs.compact_messages(spark, name)
+    assert compacted["after"] == 2
+
+    spark.createDataFrame([(1, '{"a": 1}'), (2, '{"a": 1.0}'), (3, '{"a": 2}')], "id bigint, data string").write.saveAsTable("docs_dedup_test")
+    assert jobs.dedup_table(spark, "docs_dedup_test") == {"pre_migrate": 3, "post_migrate": 2, "removed": 1}
