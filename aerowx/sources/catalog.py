@@ -8,6 +8,7 @@ operator once the new table has been checked.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,11 @@ def ensure_catalog(spark: SparkSession, namespace: str = "adsb", table: str = "a
     return name
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def rewrite_table(
     spark: SparkSession,
     name: str,
@@ -50,16 +56,18 @@ def rewrite_table(
 ) -> dict:
     """Replace table ``name`` by ``transform(table)`` in one rewrite.
 
-    The new table is written in full under a staging name; its row count is
-    checked (against ``expected_rows(old)`` when given, else it must not
-    exceed the old count) before the names are swapped.  Returns the counts.
+    The new table is written in full under a staging name, in a folder beside
+    the table's own; its row count is checked (against ``expected_rows(old)``
+    when given, else it must not exceed the old count) before the names are
+    swapped.  Returns the counts.
     """
     staging = f"{name}_rewrite"
     previous = f"{name}_previous"
     old = spark.table(name)
     partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    writer = transform(old).write.format("parquet").mode("errorifexists")
+    folder = f"{table_location(spark, name).rstrip('/')}-rewrite-{uuid.uuid4().hex[:12]}"
+    writer = transform(old).write.format("parquet").mode("errorifexists").option("path", folder)
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.saveAsTable(staging)
