@@ -48,9 +48,6 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def has_member(v: Column, key: str) -> Column:
-    return member(v, key).isNotNull()
-
 
 def as_text(v: Column) -> Column:
     """Text of a value: strings as they are, numbers and booleans by their JSON text."""

@@ -31,10 +31,6 @@ def event_time(v: Column) -> Column:
     return F.when(kind(v) == "STRING", parse_time_text(as_text(v)))
 
 
-def time_is_bad(v: Column) -> Column:
-    """True when a present, non-null time cannot be read."""
-    return v.isNotNull() & (kind(v) != "VOID") & event_time(v).isNull()
-
 
 def to_instant(value) -> dt.datetime:
     """A Python datetime or ISO text, read as UTC when it carries no zone."""

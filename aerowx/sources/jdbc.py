@@ -7,7 +7,6 @@ split on a numeric column so that executors fetch ranges in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append", batch_size: int = 10000) -> None:
@@ -48,8 +47,3 @@ def jdbc_read(
                 .option("numPartitions", str(num_partitions))
             )
     return reader.load()
-
-
-def documents_for_export(docs: DataFrame) -> DataFrame:
-    """Stored documents with the JSON kept as text (the database column is text or jsonb)."""
-    return docs.select("id", F.col("info"), F.col("data").cast("string"))

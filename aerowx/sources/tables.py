@@ -20,32 +20,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "append") -> None:
-    """Write ``df`` partitioned by ``partition_cols``.
-
-    Rows are clustered by the partition columns first so that each task
-    writes few files per partition instead of one file per task and partition.
-    """
-    cols = list(partition_cols)
-    (
-        df.repartition(*cols)
-        .write.mode(mode)
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    """Replace exactly the partitions present in ``df``; others stay.
-
-    Writing the same rows again leaves the table unchanged, which makes a
-    replayed micro-batch harmless when the batch id is one of the columns.
-    """
-    cols = list(partition_cols)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
