@@ -97,3 +97,26 @@ def anomaly_report(sample: DataFrame, z_limit: float = Z_LIMIT, n: int = REPORT_
             ((z < -z_limit) | (z > z_limit)).alias("zscore_anomaly"),
         )
     )
+
+
+def device_daily_health(readings: DataFrame) -> DataFrame:
+    """Per device, model and UTC day: readings, low-battery readings and signal strength.
+
+    A failing sensor shows as fewer readings, low-battery flags or a falling
+    signal.  The median signal is a mergeable sketch (exact for up to ten
+    thousand readings a day), so the aggregate stays partial before the shuffle.
+    """
+    low = J.is_true_flag(J.member(J.parse_json(F.col("tags")), "battery_low"))
+    return (
+        readings.where(F.col("time").isNotNull())
+        .groupBy("device_id", "measurement", F.to_date("time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(low).alias("low_battery_readings"),
+            F.min("rssi").alias("min_rssi"),
+            F.percentile_approx("rssi", 0.5, 10000).alias("median_rssi"),
+            F.max("rssi").alias("max_rssi"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+    )

@@ -18,6 +18,8 @@ of one aircraft.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from aerowx.functions.geometry import SRID, coordinate_pair, line_wkt
 from aerowx.operators.aircraft import locations, position_order
 
 BUCKET = "minute"
+# Silence after which an aircraft's next position starts a new flight.
+FLIGHT_GAP = dt.timedelta(minutes=30)
 _FIELDS = ("parsed_time", "lon", "lat", "altitude")
 
 
@@ -66,7 +70,7 @@ def _numbered(messages: DataFrame, bucket: str) -> DataFrame:
         for c in _FIELDS
     ]
     return joined.select(
-        "hex_ident", (F.col("_offset") + rank).alias("num"), *_FIELDS, *nexts,
+        "hex_ident", (F.col("_offset") + rank).alias("num"), *_FIELDS, *nexts, "_bucket",
     )
 
 
@@ -95,3 +99,46 @@ def track_segments(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
             F.lit(SRID).alias("srid"),
         )
     )
+
+
+def flight_sessions(messages: DataFrame, gap: dt.timedelta = FLIGHT_GAP, bucket: str = BUCKET) -> DataFrame:
+    """Each aircraft's track broken into flights wherever it is silent for more than ``gap``.
+
+    A position whose next position arrives more than ``gap`` later ends a
+    flight.  The flight number of a position is one plus the flight ends
+    before it, a running count over the aircraft's positions computed like the
+    numbering: counts per (aircraft, minute), offsets over those small counts,
+    and a running sum within the minute.  Positions without an arrival time
+    belong to no flight.
+
+    Columns: hex_ident, flight, first_time, last_time, positions, min_altitude, max_altitude.
+    """
+    timed = _numbered(messages, bucket).where(F.col("parsed_time").isNotNull())
+    gap_us = int(gap.total_seconds() * 1_000_000)
+    ends = timed.withColumn(
+        "_ends",
+        F.coalesce((F.unix_micros("next_parsed_time") - F.unix_micros("parsed_time") > F.lit(gap_us)).cast("int"), F.lit(0)),
+    )
+    per_bucket = ends.groupBy("hex_ident", "_bucket").agg(F.sum("_ends").alias("_n_ends"))
+    by_bucket = Window.partitionBy("hex_ident").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        F.col("hex_ident").alias("_hex"),
+        F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_n_ends").over(by_bucket), F.lit(0)).alias("_ends_before"),
+    )
+    before_in_bucket = Window.partitionBy("hex_ident", "_bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+    flights = ends.join(
+        offsets, F.col("hex_ident").eqNullSafe(F.col("_hex")) & (F.col("_bucket") == F.col("_b")), "inner"
+    ).select(
+        "hex_ident",
+        (F.lit(1) + F.col("_ends_before") + F.coalesce(F.sum("_ends").over(before_in_bucket), F.lit(0))).alias("flight"),
+        "parsed_time",
+        "altitude",
+    )
+    return flights.groupBy("hex_ident", "flight").agg(
+        F.min("parsed_time").alias("first_time"),
+        F.max("parsed_time").alias("last_time"),
+        F.count(F.lit(1)).alias("positions"),
+        F.min("altitude").alias("min_altitude"),
+        F.max("altitude").alias("max_altitude"),
+    )

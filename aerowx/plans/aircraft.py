@@ -66,6 +66,10 @@ def track_segments(spark, tables_dir):
     return T.track_segments(messages(spark, tables_dir))
 
 
+def flight_sessions(spark, tables_dir):
+    return T.flight_sessions(messages(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the ``adsb_messages`` table, used by the tests to
 # check the Spark jobs.  Arrival times are stored with a zone; the Spark jobs
 # return UTC instants, so the SQL renders them as UTC timestamps.

@@ -27,6 +27,10 @@ def anomaly_report(spark, tables_dir):
     return N.anomaly_report(recent_sample(spark, tables_dir))
 
 
+def device_daily_health(spark, tables_dir):
+    return N.device_daily_health(readings(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the weekly jobs at the default report time, used by the tests.
 from aerowx.plans.readings import READINGS_SQL as _READINGS  # noqa: E402
 

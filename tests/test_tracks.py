@@ -49,3 +49,29 @@ def test_numbering_same_for_any_bucket(spark, sf001):
     by_minute = tracks.next_position(m, "minute")
     by_day = tracks.next_position(m, "day")
     assert by_minute.exceptAll(by_day).count() == 0 and by_day.exceptAll(by_minute).count() == 0
+
+
+def test_flight_sessions_match_plain_window(spark, odd):
+    m = spark.read.parquet(os.path.join(odd, "adsb_messages.parquet"))
+    w = Window.partitionBy("hex_ident").orderBy(*aircraft.position_order())
+    loc = aircraft.locations(m).where(F.col("parsed_time").isNotNull())
+    gap = F.coalesce((F.unix_micros("parsed_time") - F.unix_micros(F.lag("parsed_time").over(w)) > 30 * 60 * 1_000_000).cast("int"), F.lit(0))
+    plain = (
+        loc.withColumn("_start", gap)
+        .withColumn("flight", 1 + F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("hex_ident", "flight")
+        .agg(F.min("parsed_time").alias("first_time"), F.max("parsed_time").alias("last_time"),
+             F.count(F.lit(1)).alias("positions"), F.min("altitude").alias("min_altitude"), F.max("altitude").alias("max_altitude"))
+    )
+    got = tracks.flight_sessions(m)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    assert got.count() > got.select("hex_ident").distinct().count()
+
+
+def test_flight_sessions_break_at_gaps(spark):
+    m = _messages(spark, [
+        position("A", t(12, 0)), position("A", t(12, 20)), position("A", t(13, 0)),
+        position("A", t(13, 30)), position("A", None),
+    ])
+    got = sorted((r["flight"], r["positions"]) for r in tracks.flight_sessions(m).collect())
+    assert got == [(1, 2), (2, 2)]

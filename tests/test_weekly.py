@@ -56,3 +56,17 @@ def test_recent_sample_window_and_order(spark):
     r = documents.import_weather_docs(spark.createDataFrame(docs, "id bigint, info string, data string"))
     ids = [row["id"] for row in anomalies.recent_sample(r, AS_OF).collect()]
     assert ids == [1, 4, 5, 0]
+
+
+def test_device_daily_health(spark):
+    docs = []
+    for i, (dev, when, low, rssi) in enumerate([
+        (1, "2024-01-29 01:00:00", 1, -3.0), (1, "2024-01-29 02:00:00", 0, -5.0),
+        (1, "2024-01-29 03:00:00", "yes", -4.0), (1, "2024-01-30 01:00:00", 0, -9.0), (2, None, 1, -1.0),
+    ]):
+        docs.append((i, "", json.dumps({"measurement": "m", "time": when, "tags": {"id": dev, "battery_low": low}, "fields": {"rssi": rssi}})))
+    r = documents.import_weather_docs(spark.createDataFrame(docs, "id bigint, info string, data string"))
+    rows = {(row["device_id"], row["day"].day): row for row in anomalies.device_daily_health(r).collect()}
+    assert set(rows) == {("1", 29), ("1", 30)}
+    day = rows[("1", 29)]
+    assert (day["readings"], day["low_battery_readings"], day["median_rssi"], day["min_rssi"]) == (3, 2, -4.0, -5.0)
