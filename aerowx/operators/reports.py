@@ -53,7 +53,12 @@ def monthly_outdoor_summary(readings: DataFrame, as_of, pattern: str = OUTDOOR)
     )
 
 
-def daily_outdoor_stats(readings: DataFrame, as_of, pattern: str = OUTDOOR) -> DataFrame:
+def outdoor_days(readings: DataFrame, as_of, pattern: str = OUTDOOR) -> DataFrame:
+    """One row per day of the report month: the daily statistics every day-level section uses.
+
+    Hot days, freezing days and their counts are all read from this one
+    aggregate, so a report that shows them together scans the month once.
+    """
     return (
         outdoor_month(readings, as_of, pattern)
         .groupBy(_day().alias("day"))
@@ -64,36 +69,44 @@ def daily_outdoor_stats(readings: DataFrame, as_of, pattern: str = OUTDOOR) -> D
             F.max("wind_speed_mph").alias("max_wind"),
             rounded_avg("wind_speed_mph").alias("avg_wind"),
         )
-        .orderBy("day")
     )
 
 
+def daily_stats_from(days: DataFrame) -> DataFrame:
+    return days.orderBy("day")
+
+
+def hot_days_from(days: DataFrame, above=HOT_ABOVE) -> DataFrame:
+    return days.where(F.col("daily_high") > F.lit(above)).select("day", F.col("daily_high").alias("high")).orderBy("day")
+
+
+def freezing_days_from(days: DataFrame, below=FREEZING_BELOW) -> DataFrame:
+    return days.where(F.col("daily_low") < F.lit(below)).select("day", F.col("daily_low").alias("low")).orderBy("day")
+
+
+def count_rows(df: DataFrame, name: str) -> DataFrame:
+    """One row holding the number of rows (0 when there are none)."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def daily_outdoor_stats(readings: DataFrame, as_of, pattern: str = OUTDOOR) -> DataFrame:
+    return daily_stats_from(outdoor_days(readings, as_of, pattern))
+
+
 def hot_days(readings: DataFrame, as_of, above=HOT_ABOVE, pattern: str = OUTDOOR) -> DataFrame:
-    return (
-        outdoor_month(readings, as_of, pattern)
-        .groupBy(_day().alias("day"))
-        .agg(F.max("temperature_F").alias("high"))
-        .where(F.col("high") > F.lit(above))
-        .orderBy("day")
-    )
+    return hot_days_from(outdoor_days(readings, as_of, pattern), above)
 
 
 def hot_day_count(readings: DataFrame, as_of, above=HOT_ABOVE, pattern: str = OUTDOOR) -> DataFrame:
-    return hot_days(readings, as_of, above, pattern).agg(F.count(F.lit(1)).alias("hot_days"))
+    return count_rows(hot_days(readings, as_of, above, pattern), "hot_days")
 
 
 def freezing_days(readings: DataFrame, as_of, below=FREEZING_BELOW, pattern: str = OUTDOOR) -> DataFrame:
-    return (
-        outdoor_month(readings, as_of, pattern)
-        .groupBy(_day().alias("day"))
-        .agg(F.min("temperature_F").alias("low"))
-        .where(F.col("low") < F.lit(below))
-        .orderBy("day")
-    )
+    return freezing_days_from(outdoor_days(readings, as_of, pattern), below)
 
 
 def freezing_day_count(readings: DataFrame, as_of, below=FREEZING_BELOW, pattern: str = OUTDOOR) -> DataFrame:
-    return freezing_days(readings, as_of, below, pattern).agg(F.count(F.lit(1)).alias("freezing_days"))
+    return count_rows(freezing_days(readings, as_of, below, pattern), "freezing_days")
 
 
 def monthly_room_climate(readings: DataFrame, as_of, rooms: dict[str, str] = ROOMS) -> DataFrame:

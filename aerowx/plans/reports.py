@@ -17,6 +17,7 @@ from aerowx.operators import reports as R
 from aerowx.plans import defaults as D
 from aerowx.plans.aircraft import messages
 from aerowx.plans.readings import readings
+from aerowx.session import ensure_checkpoint_dir
 from aerowx.sources.tables import read_table
 from aerowx.streaming.panels import dashboard_panels as panels
 
@@ -37,13 +38,18 @@ def report_sections(sections: dict[str, DataFrame]) -> DataFrame:
 def monthly_report(spark, tables_dir, as_of=D.MONTHLY_AS_OF):
     """The cron report for the month before ``as_of``: climate, extremes, rooms, aircraft volume."""
     r = readings(spark, tables_dir)
+    # The day rows feed five sections; the aggregate is at most a month of
+    # rows, so it is computed once and checkpointed rather than rescanned.
+    ensure_checkpoint_dir(spark)
+    days = R.outdoor_days(r, as_of).checkpoint()
+    hot, freezing = R.hot_days_from(days), R.freezing_days_from(days)
     return report_sections({
         "outdoor_summary": R.monthly_outdoor_summary(r, as_of),
-        "daily_outdoor_stats": R.daily_outdoor_stats(r, as_of),
-        "hot_day_count": R.hot_day_count(r, as_of),
-        "hot_days": R.hot_days(r, as_of),
-        "freezing_day_count": R.freezing_day_count(r, as_of),
-        "freezing_days": R.freezing_days(r, as_of),
+        "daily_outdoor_stats": R.daily_stats_from(days),
+        "hot_day_count": R.count_rows(hot, "hot_days"),
+        "hot_days": hot,
+        "freezing_day_count": R.count_rows(freezing, "freezing_days"),
+        "freezing_days": freezing,
         "room_climate": R.monthly_room_climate(r, as_of),
         "garage_temperature": R.monthly_device_temperature(r, as_of, R.GARAGE),
         "daily_message_counts": A.daily_message_counts(messages(spark, tables_dir), as_of),

@@ -42,6 +42,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, so that ``DataFrame.checkpoint()`` can be used."""
+    return _checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output, under the session's checkpoint folder.
 
