@@ -1,8 +1,8 @@
 """Weekly report: low-battery devices and the recent-temperature anomaly check.
 
 The anomaly check takes a bounded sample (the newest readings from 24 to 12
-hours ago, at most a thousand), so its statistics are one tiny aggregate that
-is broadcast back to the sample rows: one row per reading, never a pair.
+hours ago, at most a thousand); its statistics are one aggregate read back
+into the sample rows as scalar subqueries: one row per reading, never a pair.
 """
 
 from __future__ import annotations
@@ -62,8 +62,15 @@ def sigma_bounds(sample: DataFrame) -> DataFrame:
 
 
 def _with_stats(sample: DataFrame) -> DataFrame:
-    # The statistics are a single row (a global aggregate), so broadcasting it is bounded.
-    return sample.where(F.col("value").isNotNull()).crossJoin(F.broadcast(sample_stats(sample)))
+    """Sample rows with a value, next to the sample's mean and deviation.
+
+    The statistics are scalar subqueries over the sample: evaluated once and
+    used as constants, with no join.
+    """
+    stats = sample_stats(sample)
+    return sample.where(F.col("value").isNotNull()).select(
+        "*", stats.select("mean").scalar().alias("mean"), stats.select("sd").scalar().alias("sd")
+    )
 
 
 def _zscore():

@@ -48,9 +48,8 @@ def dedup_documents(docs: DataFrame) -> DataFrame:
 def dedup_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: pre_migrate, post_migrate, removed."""
     pre = before.agg(F.count(F.lit(1)).alias("pre_migrate"))
-    post = after.agg(F.count(F.lit(1)).alias("post_migrate"))
-    # Both sides are single-row global aggregates.
-    return pre.crossJoin(post).select(
+    post = after.agg(F.count(F.lit(1)).alias("post_migrate")).scalar()
+    return pre.select("pre_migrate", post.alias("post_migrate")).select(
         "pre_migrate", "post_migrate", (F.col("pre_migrate") - F.col("post_migrate")).alias("removed")
     )
 

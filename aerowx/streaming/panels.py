@@ -80,6 +80,5 @@ def start_panel_refresh(
 def latest_panels(spark: SparkSession, out_path: str) -> DataFrame:
     """The panel table of the newest refresh."""
     log = spark.read.parquet(out_path)
-    newest = log.agg(F.max("refresh_id").alias("_r"))
-    # ``newest`` is a single-row aggregate.
-    return log.join(F.broadcast(newest), F.col("refresh_id") == F.col("_r")).drop("_r", "refresh_id")
+    newest = log.agg(F.max("refresh_id")).scalar()
+    return log.where(F.col("refresh_id") == newest).drop("refresh_id")
