@@ -5,11 +5,17 @@ changed, and they are written under that batch's id.  The current result is
 the newest row of every key, so the result table grows with the number of
 changed keys, not with the full result per batch, and a replayed batch
 rewrites its own partition only.
+
+The stored-or-rejected decision of a line is folded into the aggregate
+functions rather than applied as a filter: a filter would be pushed below
+the parsing projections and repeat the parse inside it.  Every aggregate
+therefore also counts its stored rows (``_stored``), and the reader keeps
+only keys that at least one stored row reached.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,51 +24,69 @@ from aerowx.operators import sbs_ingest, sensor_ingest
 from aerowx.streaming.ingest import apply_trigger
 
 
-def stored_readings(lines: DataFrame, as_of) -> DataFrame:
-    return sensor_ingest.classify_sensor_lines(lines, as_of).where(F.col("reason").isNull())
+
+def _is_stored() -> Column:
+    return F.col("reason").isNull()
+
+
+def classified_readings(lines: DataFrame, as_of) -> DataFrame:
+    """Sensor lines with the reading columns and their reject reason (NULL when stored)."""
+    return sensor_ingest.classify_sensor_lines(lines, as_of)
 
 
-def stored_messages(lines: DataFrame) -> DataFrame:
-    return sbs_ingest.classify_sbs_lines(lines).where(F.col("reason").isNull())
+def classified_messages(lines: DataFrame) -> DataFrame:
+    """SBS-1 lines with the message columns and their reject reason (NULL when stored)."""
+    return sbs_ingest.classify_sbs_lines(lines)
+
+
+def _stored_count(cond: Column | None = None) -> Column:
+    stored = _is_stored() if cond is None else _is_stored() & cond
+    return F.count_if(stored).alias("_stored")
 
 
 def reading_count(readings: DataFrame) -> DataFrame:
-    return readings.groupBy().agg(F.count(F.lit(1)).alias("readings"))
+    """One row: the number of stored readings."""
+    return readings.groupBy().agg(F.count_if(_is_stored()).alias("readings"), _stored_count())
 
 
 def latest_temperatures(readings: DataFrame) -> DataFrame:
     """Newest (time, temperature) per (measurement, device_id); larger value wins a tie."""
+    usable = _is_stored() & F.col("time").isNotNull() & F.col("temperature_F").isNotNull()
     return (
-        readings.where(F.col("time").isNotNull() & F.col("temperature_F").isNotNull())
-        .groupBy("measurement", "device_id")
-        .agg(F.max(F.struct("time", F.col("temperature_F").alias("value"))).alias("_l"))
-        .select("measurement", "device_id", "_l.time", "_l.value")
+        readings.groupBy("measurement", "device_id")
+        .agg(F.max(F.when(usable, F.struct("time", F.col("temperature_F").alias("value")))).alias("_l"), _stored_count(usable))
+        .select("measurement", "device_id", "_l.time", "_l.value", "_stored")
     )
 
 
 def low_battery_devices(readings: DataFrame) -> DataFrame:
     """Devices that ever flagged a low battery, with the earliest such reading's time."""
-    low = J.is_true_flag(J.member(J.parse_json(F.col("tags")), "battery_low"))
+    low = _is_stored() & J.is_true_flag(J.member(J.parse_json(F.col("tags")), "battery_low"))
     return (
-        readings.where(low)
-        .groupBy("device_id", "measurement")
-        .agg(F.min("time").alias("first_low_time"))
+        readings.groupBy("device_id", "measurement")
+        .agg(F.min(F.when(low, F.col("time"))).alias("first_low_time"), _stored_count(low))
     )
 
 
 def daily_message_counts(messages: DataFrame) -> DataFrame:
+    """Stored messages per UTC arrival day, counting those with a transmission type."""
     return (
         messages.where(F.col("parsed_time").isNotNull())
         .groupBy(F.to_date("parsed_time").alias("day"))
-        .agg(F.count("transmission_type").alias("messages"))
+        .agg(F.count(F.when(_is_stored(), F.col("transmission_type"))).alias("messages"), _stored_count())
     )
 
 
 def callsign_sightings(messages: DataFrame) -> DataFrame:
+    """First and last arrival per (callsign, aircraft, UTC day) of stored messages."""
+    heard = _is_stored() & (F.col("callsign") != "")
     return (
-        messages.where(F.col("callsign") != "")
-        .groupBy("callsign", "hex_ident", F.to_date("parsed_time").alias("date_seen"))
-        .agg(F.min("parsed_time").alias("first_seen"), F.max("parsed_time").alias("last_seen"))
+        messages.groupBy("callsign", "hex_ident", F.to_date("parsed_time").alias("date_seen"))
+        .agg(
+            F.min(F.when(heard, F.col("parsed_time"))).alias("first_seen"),
+            F.max(F.when(heard, F.col("parsed_time"))).alias("last_seen"),
+            _stored_count(heard),
+        )
     )
 
 
@@ -86,9 +110,14 @@ def start_state(aggregate: DataFrame, out_path: str, checkpoint: str, trigger=No
 
 
 def current_state(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
-    """The newest row of every key in a state log written by ``start_state``."""
+    """The newest row of every key in a state log written by ``start_state``.
+
+    Keys that no stored row reached are left out; a key-less aggregate
+    always gives its one row.
+    """
     log = spark.read.parquet(out_path)
-    newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    newest = F.max_by(F.struct(*values, "_stored"), "batch_id").alias("_v")
     if keys:
-        return log.groupBy(*keys).agg(newest).select(*keys, "_v.*")
-    return log.agg(newest).select("_v.*")
+        rows = log.groupBy(*keys).agg(newest).select(*keys, "_v.*")
+        return rows.where(F.col("_stored") > 0).drop("_stored")
+    return log.agg(newest).select("_v.*").drop("_stored")

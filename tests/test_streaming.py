@@ -59,10 +59,10 @@ def test_sbs_stream_state_equals_batch(spark, sf001):
 
     def run():
         stream = landing_stream(spark, landing, SBS_LINES_SCHEMA, 1)
-        messages = state.stored_messages(stream)
+        messages = state.classified_messages(stream)
         state.start_state(state.daily_message_counts(messages), counts_out, counts_ckpt, "availableNow").awaitTermination()
         stream = landing_stream(spark, landing, SBS_LINES_SCHEMA, 1)
-        state.start_state(state.callsign_sightings(state.stored_messages(stream)), calls_out, calls_ckpt, "availableNow").awaitTermination()
+        state.start_state(state.callsign_sightings(state.classified_messages(stream)), calls_out, calls_ckpt, "availableNow").awaitTermination()
 
     third = len(files) // 3
     for chunk in (files[:third], files[third:2 * third], files[2 * third:]):
@@ -75,7 +75,11 @@ def test_sbs_stream_state_equals_batch(spark, sf001):
     )
     got_counts = state.current_state(spark, counts_out, ["day"], ["messages"])
     assert _same(got_counts, want_counts)
-    want_calls = state.callsign_sightings(batch)
+    want_calls = (
+        batch.where(F.col("callsign") != "")
+        .groupBy("callsign", "hex_ident", F.to_date("parsed_time").alias("date_seen"))
+        .agg(F.min("parsed_time").alias("first_seen"), F.max("parsed_time").alias("last_seen"))
+    )
     got_calls = state.current_state(spark, calls_out, ["callsign", "hex_ident", "date_seen"], ["first_seen", "last_seen"])
     assert _same(got_calls, want_calls)
 
@@ -106,3 +110,32 @@ def test_spool_text_files_number_their_lines(spark):
         ("2026-11-04.jsonl", 1, '{"model": "c", "rssi": 3}'),
     ]
     assert all(r["landed_at"] is not None for r in out)
+
+
+def test_sensor_state_equals_batch(spark, sf001):
+    from aerowx.functions import json_values as J
+
+    lines = spark.read.parquet(os.path.join(sf001, "sensor_lines.parquet"))
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    base = tempfile.mkdtemp(prefix="run-")
+    landing = f"{base}/landing"
+    outs = {name: (f"{base}/{name}", f"{base}/{name}_ckpt") for name in ("count", "latest", "low")}
+    builds = {"count": state.reading_count, "latest": state.latest_temperatures, "low": state.low_battery_devices}
+    half = len(files) // 2
+    for chunk in (files[:half], files[half:]):
+        _land(lines, landing, "file_name", chunk)
+        for name, build in builds.items():
+            stream = state.classified_readings(landing_stream(spark, landing, SENSOR_LINES_SCHEMA, 1), AS_OF)
+            state.start_state(build(stream), *outs[name], "availableNow").awaitTermination()
+    stored = sensor_ingest.classify_sensor_lines(lines, AS_OF).where("reason IS NULL")
+    assert state.current_state(spark, outs["count"][0], [], ["readings"]).first()["readings"] == stored.count()
+    want_latest = (
+        stored.where("time IS NOT NULL AND temperature_F IS NOT NULL")
+        .groupBy("measurement", "device_id")
+        .agg(F.max(F.struct("time", F.col("temperature_F").alias("value"))).alias("l"))
+        .select("measurement", "device_id", "l.time", "l.value")
+    )
+    assert _same(state.current_state(spark, outs["latest"][0], ["measurement", "device_id"], ["time", "value"]), want_latest)
+    low = J.is_true_flag(J.member(J.parse_json(F.col("tags")), "battery_low"))
+    want_low = stored.where(low).groupBy("device_id", "measurement").agg(F.min("time").alias("first_low_time"))
+    assert _same(state.current_state(spark, outs["low"][0], ["device_id", "measurement"], ["first_low_time"]), want_low)
