@@ -40,7 +40,11 @@ def write_outcomes(df: DataFrame, path: str, date_col: str, mode: str = "append"
 
 
 def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(f"{path}/outcome={outcome}")
+    """Stored or rejected rows of an ingest output (empty when there are none).
+
+    The ``outcome`` predicate prunes the other half of the output at the scan.
+    """
+    return spark.read.parquet(path).where(F.col("outcome") == F.lit(outcome))
 
 
 def next_id_base(spark: SparkSession, path: str) -> int:
