@@ -11,7 +11,8 @@ def _plan(df) -> str:
 
 def test_report_scan_prunes_partitions_and_pushes_filters(spark, sf001):
     plan = _plan(readings.daily_outdoor_stats(spark, sf001))
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    partition_filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert "(outcome" in partition_filters and "(event_date" in partition_filters
     assert "PushedFilters: [IsNotNull(time), IsNotNull(measurement), GreaterThanOrEqual(time" in plan
     assert "ReadSchema: struct<measurement:string,time:timestamp,temperature_F:decimal(18,6),wind_speed_mph:decimal(18,6)>" in plan
 
