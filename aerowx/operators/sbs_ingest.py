@@ -37,8 +37,13 @@ def typed_value(raw: Column, kind: str) -> Column:
     return raw
 
 
-def classify_sbs_lines(lines: DataFrame, received_at: str = "received_at") -> DataFrame:
-    """Every input line with the 23 message columns and ``reason`` (NULL when stored)."""
+def classify_sbs_lines(lines: DataFrame, received_at: str | Column = "received_at") -> DataFrame:
+    """Every input line with the 23 message columns and ``reason`` (NULL when stored).
+
+    ``received_at`` is the arrival clock: a column of the input (the capture's
+    receive time, so replays keep their times) or an expression such as
+    ``current_timestamp()`` for a live feed, constant within a micro-batch.
+    """
     parts = split_line(F.col("line"))
     staged = lines.select("*", parts.alias("_parts"))
     raws = [
@@ -59,7 +64,7 @@ def classify_sbs_lines(lines: DataFrame, received_at: str = "received_at") -> Da
     out = [F.col(c) for c in lines.columns] + typed
     return staged.select(
         *out,
-        F.col(received_at).alias("parsed_time"),
+        (F.col(received_at) if isinstance(received_at, str) else received_at).alias("parsed_time"),
         reason.alias("reason"),
     )
 

@@ -45,3 +45,19 @@ def spool_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
         "value",
     )
     return number_lines(files, "file_name").withColumnRenamed("_landed", "landed_at")
+
+
+def read_spool_text(spark: SparkSession, paths, name_col: str = "file_name", landed_col: str = "landed_at") -> DataFrame:
+    """Raw text files read in batch as (file name, line_no, landed time, line).
+
+    Serves both feeds: decoder ``.jsonl`` spool files (``file_name``,
+    ``landed_at``) and SBS-1 capture files (``capture_file``, ``received_at``),
+    where the file's modification time stands for the receiver clock.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias(name_col),
+        F.col("_metadata.file_modification_time").alias("_landed"),
+        "value",
+    )
+    return number_lines(files, name_col).withColumnRenamed("_landed", landed_col)

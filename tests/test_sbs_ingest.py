@@ -64,3 +64,20 @@ def test_text_is_kept_as_is(spark):
     assert stored[2]["hex_ident"] == "a00001"
     assert stored[2]["generated_date"] == dt.date(2026, 11, 3)
     assert stored[2]["parsed_time"] == AT
+
+
+def test_capture_files_read_in_batch(spark):
+    import os
+    import tempfile
+
+    from aerowx.streaming.sources import read_spool_text
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "2026110312.sbs"), "w", newline="") as f:
+        f.write(GOOD + "\r\n" + POSITION + "\r\n" + "CLK,,496,-1,,-1,2026/11/03,12:00:01.000,2026/11/03,12:00:01.000\r\n")
+    lines = read_spool_text(spark, folder, "capture_file", "received_at")
+    assert sorted(r["line_no"] for r in lines.collect()) == [1, 2, 3]
+    stored = sbs_ingest.ingest_sbs_lines(lines).collect()
+    assert len(stored) == 2 and all(r["parsed_time"] is not None for r in stored)
+    live = sbs_ingest.classify_sbs_lines(lines, received_at=__import__("pyspark.sql.functions", fromlist=["x"]).current_timestamp())
+    assert live.where("reason IS NULL").count() == 2
