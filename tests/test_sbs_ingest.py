@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from aerowx.operators import sbs_ingest
 
 SCHEMA = "capture_file string, line_no bigint, received_at timestamp, line string"
@@ -79,5 +81,5 @@ def test_capture_files_read_in_batch(spark):
     assert sorted(r["line_no"] for r in lines.collect()) == [1, 2, 3]
     stored = sbs_ingest.ingest_sbs_lines(lines).collect()
     assert len(stored) == 2 and all(r["parsed_time"] is not None for r in stored)
-    live = sbs_ingest.classify_sbs_lines(lines, received_at=__import__("pyspark.sql.functions", fromlist=["x"]).current_timestamp())
+    live = sbs_ingest.classify_sbs_lines(lines, received_at=F.current_timestamp())
     assert live.where("reason IS NULL").count() == 2
