@@ -28,6 +28,18 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def strict_json(text: Column) -> Column:
+    """Parse JSON text, refusing text after a closing brace or bracket.
+
+    ``try_parse_json`` stops at the end of the first value; a record such as
+    ``{"a": 1} junk`` is not valid JSON and must not pass.  The check reads the
+    text's first and last non-space characters, so the text is parsed once.
+    """
+    body = F.regexp_replace(text, r"^\s+|\s+\z", "")
+    bad_tail = (body.startswith("{") & ~body.endswith("}")) | (body.startswith("[") & ~body.endswith("]"))
+    return F.when(~F.coalesce(bad_tail, F.lit(False)), parse_json(text))
+
+
 def kind(v: Column) -> Column:
     """Type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT, DECIMAL(p,s), ..."""
     return F.schema_of_variant(v)

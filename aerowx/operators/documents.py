@@ -32,7 +32,7 @@ def classify_weather_docs(docs: DataFrame) -> DataFrame:
     can write the two in a single pass.  The document's parts are extracted in
     their own projection so that each is computed once per row.
     """
-    parsed = docs.select(F.col("id"), F.col("data"), J.parse_json(F.col("data")).alias("_doc"))
+    parsed = docs.select(F.col("id"), F.col("data"), J.strict_json(F.col("data")).alias("_doc"))
     doc = F.col("_doc")
     parts = parsed.select(
         "id", "data", "_doc",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.timefmt import minus_months, ts_literal
-from aerowx.operators.sensor_ingest import strict_json
+from aerowx.functions.json_values import strict_json
 
 # Message types removed by the retention job: air-to-air and all-call replies.
 RETENTION_TYPES = (7, 8)

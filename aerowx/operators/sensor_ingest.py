@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import json_values as J
+from aerowx.functions.json_values import strict_json
 from aerowx.functions.timefmt import event_time, to_instant, ts_literal
 from aerowx.schemas import FIELD_KEYS, HEX_FIELDS, MEASURE_TYPE, TEXT_FIELDS
 
@@ -30,20 +31,6 @@ SENSOR_REJECT_REASONS = ("not_json", "not_object", "no_model", "bad_time", "no_f
 _ENVELOPE_KEYS = ("model", "time")
 
 
-def strict_json(text: Column) -> Column:
-    """Parse JSON text, refusing text after a closing brace or bracket.
-
-    ``try_parse_json`` stops at the end of the first value; a record such as
-    ``{"a": 1} junk`` is not valid JSON and must not pass.
-    """
-    v = J.parse_json(text)
-    tail = F.regexp_replace(text, r"\s+$", "")
-    bad_tail = (J.kind(v).startswith("OBJECT<") & ~tail.endswith("}")) | (
-        J.kind(v).startswith("ARRAY<") & ~tail.endswith("]")
-    )
-    return F.when(~F.coalesce(bad_tail, F.lit(False)), v)
-
-
 def convert_field(key: Column, value: Column) -> Column:
     """Apply the field converters; NULL marks a value that could not be converted."""
     hex_value = J.hex_to_long(value).cast("variant")
