@@ -1,7 +1,8 @@
 """Batch ingest jobs: the raw feeds and the stored documents into tables.
 
-Each job writes its output under a fresh folder below the session's
-checkpoint folder and returns the stored rows read back from it.
+Each ingest writes its stored and rejected rows once per input, in one pass,
+under the session's checkpoint folder; the jobs below read the stored or
+the rejected half back from that output.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from aerowx.sources.outcomes import (
 from aerowx.sources.tables import read_table, table_path
 
 
-
 def run_ingest_sensor_lines(spark: SparkSession, lines: DataFrame, path: str, as_of) -> None:
     """Raw sensor lines -> readings with unique ids, plus rejects (raw line and reason)."""
     base = next_id_base(spark, path)
