@@ -63,6 +63,7 @@ def rewrite_table(
     """
     staging = f"{name}_rewrite"
     previous = f"{name}_previous"
+    finish_interrupted_swap(spark, name)
     old = spark.table(name)
     partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
@@ -90,6 +91,21 @@ def rewrite_table(
     return {"table": name, "before": before, "after": after, "previous": previous}
 
 
+def finish_interrupted_swap(spark: SparkSession, name: str) -> None:
+    """Complete a swap that stopped between its two renames.
+
+    If ``name`` is missing while its checked staging table and the replaced
+    table both exist, the staging table had passed its count check: it is
+    renamed into place.
+    """
+    staging, previous = f"{name}_rewrite", f"{name}_previous"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(staging) and spark.catalog.tableExists(previous):
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        if [c.name for c in spark.catalog.listColumns(name) if c.isPartition]:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+
+
 def refresh_statistics(spark: SparkSession, name: str) -> None:
     """Table and per-column statistics for the optimizer (scalar columns only)."""
     scalar = [

@@ -103,3 +103,11 @@ def test_catalog_views_and_table_jobs(spark):
 
     spark.createDataFrame([(1, '{"a": 1}'), (2, '{"a": 1.0}'), (3, '{"a": 2}')], "id bigint, data string").write.saveAsTable("docs_dedup_test")
     assert jobs.dedup_table(spark, "docs_dedup_test") == {"pre_migrate": 3, "post_migrate": 2, "removed": 1}
+
+
+def test_interrupted_swap_is_completed(spark):
+    spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, data string").write.saveAsTable("swap_docs")
+    spark.createDataFrame([(1, "a")], "id bigint, data string").write.saveAsTable("swap_docs_rewrite")
+    spark.sql("ALTER TABLE swap_docs RENAME TO swap_docs_previous")
+    catalog.finish_interrupted_swap(spark, "swap_docs")
+    assert spark.table("swap_docs").count() == 1 and spark.table("swap_docs_previous").count() == 2
