@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aerowx.operators import series as S
 from aerowx.plans import defaults as D
+from aerowx.plans.readings import READINGS_SQL as _READINGS
 from aerowx.plans.readings import readings
 from aerowx.sources.tables import read_table
 
@@ -53,7 +54,6 @@ def range_reading_count(spark, tables_dir):
 
 
 # Reference SQL (DuckDB) for the panel jobs over the default window, used by the tests.
-from aerowx.plans.readings import READINGS_SQL as _READINGS  # noqa: E402
 
 _WINDOW = "time BETWEEN TIMESTAMP '2026-11-30 16:00:00' AND TIMESTAMP '2026-12-01 00:00:00'"
 _YARD = "measurement = 'Acurite 3n1 sensor'"

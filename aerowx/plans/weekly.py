@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aerowx.operators import anomalies as N
 from aerowx.plans import defaults as D
+from aerowx.plans.readings import READINGS_SQL as _READINGS
 from aerowx.plans.readings import readings
 
 
@@ -32,7 +33,6 @@ def device_daily_health(spark, tables_dir):
 
 
 # Reference SQL (DuckDB) for the weekly jobs at the default report time, used by the tests.
-from aerowx.plans.readings import READINGS_SQL as _READINGS  # noqa: E402
 
 LOW_BATTERY_LAST_FIVE_DAYS_SQL = f"""
 WITH readings AS ({_READINGS}),
