@@ -94,3 +94,15 @@ def test_nightly_maintenance_on_catalog_tables(spark, sf001):
     assert spark.table("nightly_docs").count() == steps[0]["after"]
     kept = spark.table("nightly_msgs").drop("parsed_date")
     assert kept.exceptAll(apply_retention(msgs, as_of)).count() == 0
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf001):
+    import tempfile
+
+    from aerowx.__main__ import jobs, main
+
+    names = jobs()
+    assert {"monthly_report", "flights", "ingest_sbs_lines", "daily_outdoor_stats"} <= set(names)
+    out = tempfile.mkdtemp(prefix="run-") + "/out"
+    assert main(["daily_outdoor_stats", sf001, out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == readings.daily_outdoor_stats(spark, sf001).count()
