@@ -5,6 +5,7 @@ import decimal
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerowx.operators import documents, maintenance
@@ -32,8 +33,9 @@ def _canonical(data):
     return ("json", json.dumps(norm(doc), sort_keys=True, default=str))
 
 
-def test_dedup_matches_brute_force(spark, sf001):
-    docs = spark.read.parquet(os.path.join(sf001, "weather_docs.parquet"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dedup_matches_brute_force(spark, request, folder):
+    docs = spark.read.parquet(os.path.join(request.getfixturevalue(folder), "weather_docs.parquet"))
     lowest = {}
     for r in docs.collect():
         key = _canonical(r["data"])

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from aerowx.operators import sensor_ingest
 from aerowx.schemas import FIELD_KEYS
 
@@ -109,8 +111,9 @@ def _python_reading(line):
     return doc["model"], None if ident is None else str(ident), tags, fields
 
 
-def test_matches_python_parser_on_table(spark, sf001):
-    lines = spark.read.parquet(os.path.join(sf001, "sensor_lines.parquet"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_python_parser_on_table(spark, request, folder):
+    lines = spark.read.parquet(os.path.join(request.getfixturevalue(folder), "sensor_lines.parquet"))
     stored = {(r["file_name"], r["line_no"]): r for r in sensor_ingest.ingest_sensor_lines(lines, AS_OF).collect()}
     rejected = {(r["file_name"], r["line_no"]) for r in sensor_ingest.sensor_line_rejects(lines, AS_OF).collect()}
     total = lines.count()
