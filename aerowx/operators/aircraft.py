@@ -1,6 +1,6 @@
 """Aircraft message views and lookups: positions, callsigns, flights, previews.
 
-``locations`` and ``callsigns`` are the two views the loader defines;
+``locations`` and ``callsigns`` are the two base views of the message table;
 ``flights`` attaches callsigns to positions by an interval join.
 """
 

@@ -98,7 +98,7 @@ def select_fields(readings: DataFrame, names=("temperature_F", "humidity", "wind
 
 
 def export_documents(readings: DataFrame) -> DataFrame:
-    """Readings back to the loader's document shape: id and ``doc`` JSON text.
+    """Readings back to the stored document shape: id and ``doc`` JSON text.
 
     ``time`` is written as yyyy-MM-dd HH:mm:ss (with .ffffff only when there is
     a fraction) in the session time zone, or null.

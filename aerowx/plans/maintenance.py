@@ -52,7 +52,7 @@ def table_column_stats(spark, tables_dir):
 
 
 def export_readings_json(spark, tables_dir):
-    """Readings as the loader's JSON documents, also written as JSON-lines files."""
+    """Readings as stored JSON documents (measurement, time, tags, fields), also written as JSON-lines files."""
     docs = documents.export_documents(readings(spark, tables_dir))
     docs.select("doc").write.text(work_dir(spark, "export_readings_json"))
     return docs

@@ -30,7 +30,7 @@ HEX_FIELDS = ("flags", "event")
 TEXT_FIELDS = ("tristate",)
 
 # The stored aircraft message table: the 22 values of an SBS-1 line, in line
-# order, plus the arrival time added by the loader.
+# order, plus the arrival time added on ingest.
 MESSAGE_COLUMNS = (
     ("message_type", "string"),
     ("transmission_type", "int"),
