@@ -21,6 +21,21 @@ PANEL_WINDOW = dt.timedelta(hours=8)
 REFRESH_EVERY = "5 minutes"
 
 
+def _panel(df: DataFrame, panel: str, series=None, id=None, time=None, value="value", band=None) -> DataFrame:
+    """One panel's rows in the common long layout."""
+    def col(c, dtype):
+        return (F.col(c) if isinstance(c, str) else F.lit(c)).cast(dtype)
+
+    return df.select(
+        F.lit(panel).alias("panel"),
+        col(series, "string").alias("series"),
+        col(id, "bigint").alias("id"),
+        col(time, "timestamp").alias("time"),
+        col(value, "double").alias("value"),
+        col(band, "int").alias("band"),
+    )
+
+
 def dashboard_panels(readings: DataFrame, docs: DataFrame, start, end) -> DataFrame:
     """All dashboard panel queries for one window, as one long table.
 
@@ -29,15 +44,14 @@ def dashboard_panels(readings: DataFrame, docs: DataFrame, start, end) -> DataFr
     counters one row each.
     """
     temps = S.combined_temperature_series(readings, start, end)
-    banded = S.threshold_bands(temps)
     parts = [
-        banded.select(F.lit("temperature").alias("panel"), "series", "id", "time", F.col("value").cast("double").alias("value"), "band"),
-        S.humidity_series(readings, start, end).select(F.lit("humidity").alias("panel"), "series", "id", "time", F.col("value").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
-        S.wind_series(readings, start, end).select(F.lit("wind").alias("panel"), "series", "id", "time", F.col("value").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
-        S.combined_signal_series(readings, start, end).select(F.lit("signal").alias("panel"), "series", "id", "time", F.col("value").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
-        S.latest_value(temps).select(F.lit("latest").alias("panel"), "series", F.lit(None).cast("bigint").alias("id"), "time", F.col("value").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
-        S.reading_count(docs).select(F.lit("all_time_count").alias("panel"), F.lit(None).cast("string").alias("series"), F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("timestamp").alias("time"), F.col("readings").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
-        S.range_reading_count(readings, start, end).select(F.lit("window_count").alias("panel"), F.lit(None).cast("string").alias("series"), F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("timestamp").alias("time"), F.col("readings").cast("double").alias("value"), F.lit(None).cast("int").alias("band")),
+        _panel(S.threshold_bands(temps), "temperature", "series", "id", "time", band="band"),
+        _panel(S.humidity_series(readings, start, end), "humidity", "series", "id", "time"),
+        _panel(S.wind_series(readings, start, end), "wind", "series", "id", "time"),
+        _panel(S.combined_signal_series(readings, start, end), "signal", "series", "id", "time"),
+        _panel(S.latest_value(temps), "latest", "series", time="time"),
+        _panel(S.reading_count(docs), "all_time_count", value="readings"),
+        _panel(S.range_reading_count(readings, start, end), "window_count", value="readings"),
     ]
     out = parts[0]
     for p in parts[1:]:
