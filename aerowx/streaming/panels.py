@@ -21,7 +21,7 @@ PANEL_WINDOW = dt.timedelta(hours=8)
 REFRESH_EVERY = "5 minutes"
 
 
-def _panel(df: DataFrame, panel: str, series=None, id=None, time=None, value="value", band=None) -> DataFrame:
+def _panel(df: DataFrame, panel: str, series=None, row_id=None, time=None, value="value", band=None) -> DataFrame:
     """One panel's rows in the common long layout."""
     def col(c, dtype):
         return (F.col(c) if isinstance(c, str) else F.lit(c)).cast(dtype)
@@ -29,7 +29,7 @@ def _panel(df: DataFrame, panel: str, series=None, id=None, time=None, value="va
     return df.select(
         F.lit(panel).alias("panel"),
         col(series, "string").alias("series"),
-        col(id, "bigint").alias("id"),
+        col(row_id, "bigint").alias("id"),
         col(time, "timestamp").alias("time"),
         col(value, "double").alias("value"),
         col(band, "int").alias("band"),
