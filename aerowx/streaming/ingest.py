@@ -40,17 +40,21 @@ def apply_trigger(writer, trigger):
     return writer
 
 
-def start_sensor_ingest(lines: DataFrame, out_path: str, checkpoint: str, as_of, trigger=None) -> StreamingQuery:
+def start_sensor_ingest(lines: DataFrame, out_path: str, checkpoint: str, as_of, trigger=None, after_batch=None) -> StreamingQuery:
     """Stream of (file_name, line_no, line, ...) -> readings and rejects under ``out_path``.
 
     Lines without a time take ``as_of``, never the processing clock, so the
-    stream stores exactly what the batch job stores.
+    stream stores exactly what the batch job stores.  ``after_batch(batch_id)``
+    runs once a micro-batch is written, for work that follows new readings
+    (refreshing derived tables, for example); it must be idempotent too.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.rdd.getNumPartitions() > _MAX_BATCH_PARTITIONS:
             batch = batch.coalesce(_MAX_BATCH_PARTITIONS)
         classified = sensor_ingest.classify_sensor_lines(batch.withColumn("id", batch_row_ids(batch_id)), as_of)
         write_batch(with_outcome(classified, "line"), out_path, batch_id, "event_date")
+        if after_batch is not None:
+            after_batch(batch_id)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()

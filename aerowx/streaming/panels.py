@@ -77,14 +77,7 @@ def start_panel_refresh(
     """
     def each_batch(_ticks: DataFrame, batch_id: int) -> None:
         end = clock or dt.datetime.now(dt.timezone.utc)
-        panels = dashboard_panels(load_readings(), load_docs(), end - window, end)
-        (
-            panels.withColumn("refresh_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("refresh_id")
-            .parquet(out_path)
-        )
+        write_panels(load_readings(), load_docs(), out_path, batch_id, end - window, end)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     writer = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -96,3 +89,31 @@ def latest_panels(spark: SparkSession, out_path: str) -> DataFrame:
     log = spark.read.parquet(out_path)
     newest = log.agg(F.max("refresh_id")).scalar()
     return log.where(F.col("refresh_id") == newest).drop("refresh_id")
+
+
+def write_panels(readings: DataFrame, docs: DataFrame, out_path: str, refresh_id: int, start, end) -> None:
+    """Recompute all panels for [start, end] and store them as refresh ``refresh_id`` (replay-safe)."""
+    (
+        dashboard_panels(readings, docs, start, end)
+        .withColumn("refresh_id", F.lit(refresh_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("refresh_id")
+        .parquet(out_path)
+    )
+
+
+def panels_on_arrival(spark: SparkSession, readings_path: str, out_path: str, window: dt.timedelta = PANEL_WINDOW, clock=None):
+    """An ``after_batch`` hook for sensor ingest: refresh the panels from the readings just written.
+
+    The readings table is the ingest output at ``readings_path``; the stored
+    readings stand for the documents counted by the all-time panel.
+    """
+    from aerowx.sources.outcomes import STORED, read_outcome
+
+    def refresh(batch_id: int) -> None:
+        readings = read_outcome(spark, readings_path, STORED)
+        end = clock or dt.datetime.now(dt.timezone.utc)
+        write_panels(readings, readings, out_path, batch_id, end - window, end)
+
+    return refresh
