@@ -13,7 +13,9 @@ share of all messages.  The work is therefore split by minute:
 
 A transponder sends a few position messages per second, so a minute bounds
 the rows one window partition holds, whatever the table size or the share
-of one aircraft.
+of one aircraft.  Positions without an arrival time come last and are
+ordered by longitude, so their bucket is split by whole degrees of
+longitude, which keeps that order.
 """
 
 from __future__ import annotations
@@ -40,29 +42,36 @@ def _order_key() -> Column:
     return F.struct(*parts)
 
 
-def _hours(loc: DataFrame) -> DataFrame:
+def _buckets(loc: DataFrame) -> DataFrame:
     """Per (aircraft, bucket): offset of its first number and the next bucket's first position."""
-    per_hour = loc.groupBy("hex_ident", "_bucket").agg(
+    per_bucket = loc.groupBy("hex_ident", "_bucket", "_sub").agg(
         F.count(F.lit(1)).alias("_n"), F.min(_order_key()).alias("_first")
     )
-    by_hour = Window.partitionBy("hex_ident").orderBy(F.asc_nulls_last("_bucket"))
-    return per_hour.select(
+    in_order = Window.partitionBy("hex_ident").orderBy(F.asc_nulls_last("_bucket"), F.asc_nulls_last("_sub"))
+    return per_bucket.select(
         F.col("hex_ident").alias("_hex"),
         F.col("_bucket").alias("_b"),
+        F.col("_sub").alias("_s"),
         "_n",
-        F.coalesce(F.sum("_n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lead("_first").over(by_hour).alias("_next_first"),
+        F.coalesce(F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(in_order).alias("_next_first"),
     )
 
 
 def _numbered(messages: DataFrame, bucket: str) -> DataFrame:
-    loc = locations(messages).withColumn("_bucket", F.date_trunc(bucket, "parsed_time"))
+    loc = locations(messages).select(
+        "*",
+        F.date_trunc(bucket, "parsed_time").alias("_bucket"),
+        F.when(F.col("parsed_time").isNull(), F.floor("lon")).alias("_sub"),
+    )
     joined = loc.join(
-        _hours(loc),
-        F.col("hex_ident").eqNullSafe(F.col("_hex")) & F.col("_bucket").eqNullSafe(F.col("_b")),
+        _buckets(loc),
+        F.col("hex_ident").eqNullSafe(F.col("_hex"))
+        & F.col("_bucket").eqNullSafe(F.col("_b"))
+        & F.col("_sub").eqNullSafe(F.col("_s")),
         "inner",
     )
-    within = Window.partitionBy("hex_ident", "_bucket").orderBy(*position_order())
+    within = Window.partitionBy("hex_ident", "_bucket", "_sub").orderBy(*position_order())
     rank = F.row_number().over(within)
     last_in_hour = rank == F.col("_n")
     nexts = [
@@ -70,7 +79,7 @@ def _numbered(messages: DataFrame, bucket: str) -> DataFrame:
         for c in _FIELDS
     ]
     return joined.select(
-        "hex_ident", (F.col("_offset") + rank).alias("num"), *_FIELDS, *nexts, "_bucket",
+        "hex_ident", (F.col("_offset") + rank).alias("num"), *_FIELDS, *nexts, "_bucket", "_sub",
     )
 
 
@@ -119,6 +128,7 @@ def flight_sessions(messages: DataFrame, gap: dt.timedelta = FLIGHT_GAP, bucket:
         "_ends",
         F.coalesce((F.unix_micros("next_parsed_time") - F.unix_micros("parsed_time") > F.lit(gap_us)).cast("int"), F.lit(0)),
     )
+    # Timed positions only: ``_sub`` is NULL throughout, so the bucket is the minute.
     per_bucket = ends.groupBy("hex_ident", "_bucket").agg(F.sum("_ends").alias("_n_ends"))
     by_bucket = Window.partitionBy("hex_ident").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

@@ -75,3 +75,14 @@ def test_flight_sessions_break_at_gaps(spark):
     ])
     got = sorted((r["flight"], r["positions"]) for r in tracks.flight_sessions(m).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_untimed_positions_split_by_longitude_keep_order(spark):
+    rows = [position("A", t(12, 0), lon=5.5)]
+    rows += [position("A", None, lon=lon) for lon in (3.2, -1.5, 3.1, 10.0)]
+    rows += [position("A", None, lon=None)]
+    got = [(r["num"], None if r["lon"] is None else round(r["lon"], 3)) for r in tracks.number_positions(_messages(spark, rows)).orderBy("num").collect()]
+    assert [lon for _, lon in got] == [5.5, -1.5, 3.1, 3.2, 10.0, None]
+    assert [n for n, _ in got] == [1, 2, 3, 4, 5, 6]
+    nxt = {r["num"]: None if r["next_lon"] is None else round(r["next_lon"], 3) for r in tracks.next_position(_messages(spark, rows)).collect()}
+    assert [nxt[n] for n in range(1, 7)] == [-1.5, 3.1, 3.2, 10.0, None, None]
