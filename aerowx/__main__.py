@@ -40,6 +40,7 @@ def main(argv=None) -> int:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -50,7 +51,11 @@ def main(argv=None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"aerowx {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"aerowx {args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
