@@ -123,7 +123,33 @@ WHERE len(parts) <> {SBS_VALUE_COUNT} OR ({bad})
 
 STORED_SBS_MESSAGES_SQL, REFUSED_SBS_LINES_SQL = _sbs_sql()
 
+
+def _refused_documents_sql() -> str:
+    from aerowx.plans.readings import _TIME_PATTERN
+
+    return f"""
+WITH docs AS (
+  SELECT id, data, CASE WHEN json_valid(data) THEN CAST(data AS JSON) END AS j FROM weather_docs
+), checked AS (
+  SELECT id, data, j, json_type(j, '$.time') AS t_type, json_extract_string(j, '$.time') AS t FROM docs
+)
+SELECT id, data,
+       CASE WHEN j IS NULL THEN 'not_json'
+            WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+            WHEN json_extract(j, '$.measurement') IS NULL THEN 'no_measurement'
+            ELSE 'bad_time' END AS reason
+FROM checked
+WHERE j IS NULL OR json_type(j) <> 'OBJECT' OR json_extract(j, '$.measurement') IS NULL
+   OR (t_type IS NOT NULL AND t_type <> 'NULL' AND NOT (t_type = 'VARCHAR' AND regexp_matches(t, '{_TIME_PATTERN}')
+       AND TRY_CAST(regexp_extract(t, '{_TIME_PATTERN}', 1) || ' ' || regexp_extract(t, '{_TIME_PATTERN}', 2)
+           || COALESCE(NULLIF(replace(regexp_extract(t, '{_TIME_PATTERN}', 4), 'Z', '+00:00'), ''), '+00:00') AS TIMESTAMPTZ) IS NOT NULL))
+"""
+
+
+REFUSED_DOCUMENTS_SQL = _refused_documents_sql()
+
 REFERENCE_SQL = {
     "ingest_sbs_lines": STORED_SBS_MESSAGES_SQL,
     "sbs_line_rejects": REFUSED_SBS_LINES_SQL,
+    "weather_doc_rejects": REFUSED_DOCUMENTS_SQL,
 }
