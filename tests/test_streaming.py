@@ -139,3 +139,31 @@ def test_sensor_state_equals_batch(spark, sf001):
     low = J.is_true_flag(J.member(J.parse_json(F.col("tags")), "battery_low"))
     want_low = stored.where(low).groupBy("device_id", "measurement").agg(F.min("time").alias("first_low_time"))
     assert _same(state.current_state(spark, outs["low"][0], ["device_id", "measurement"], ["first_low_time"]), want_low)
+
+
+def test_state_snapshot_gives_the_same_result(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "sbs_lines.parquet"))
+    files = sorted(r[0] for r in lines.select("capture_file").distinct().collect())
+    base = tempfile.mkdtemp(prefix="run-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/calls", f"{base}/ckpt"
+    keys, values = ["callsign", "hex_ident", "date_seen"], ["first_seen", "last_seen"]
+
+    def run():
+        stream = state.classified_messages(landing_stream(spark, landing, SBS_LINES_SCHEMA, 1))
+        state.start_state(state.callsign_sightings(stream), out, ckpt, "availableNow").awaitTermination()
+
+    half = len(files) // 2
+    _land(lines, landing, "capture_file", files[:half])
+    run()
+    before = state.current_state(spark, out, keys, values)
+    upto = state.snapshot_state(spark, out, keys, values)
+    assert upto is not None and _same(state.current_state(spark, out, keys, values), before)
+    _land(lines, landing, "capture_file", files[half:])
+    run()
+    batch = sbs_ingest.ingest_sbs_lines(lines)
+    want = (
+        batch.where(F.col("callsign") != "")
+        .groupBy("callsign", "hex_ident", F.to_date("parsed_time").alias("date_seen"))
+        .agg(F.min("parsed_time").alias("first_seen"), F.max("parsed_time").alias("last_seen"))
+    )
+    assert _same(state.current_state(spark, out, keys, values), want)
