@@ -43,28 +43,29 @@ def classify_sbs_lines(lines: DataFrame, received_at: str | Column = "received_a
     ``received_at`` is the arrival clock: a column of the input (the capture's
     receive time, so replays keep their times) or an expression such as
     ``current_timestamp()`` for a live feed, constant within a micro-batch.
+    The split values and their typed forms are separate projections, so each
+    value is split, checked and cast once per line.
     """
-    parts = split_line(F.col("line"))
-    staged = lines.select("*", parts.alias("_parts"))
-    raws = [
-        F.nullif(F.try_element_at(F.col("_parts"), F.lit(i + 1)), F.lit(""))
-        for i in range(SBS_VALUE_COUNT)
-    ]
-    typed, bad = [], []
-    for (name, kind), raw in zip(MESSAGE_COLUMNS[:SBS_VALUE_COUNT], raws):
-        value = typed_value(raw, kind)
-        typed.append(value.alias(name))
-        if kind != "string":
-            bad.append(raw.isNotNull() & value.isNull())
-    any_bad = F.greatest(*bad) if len(bad) > 1 else bad[0]
+    clock = F.col(received_at) if isinstance(received_at, str) else received_at
+    columns = MESSAGE_COLUMNS[:SBS_VALUE_COUNT]
+    split = lines.select("*", split_line(F.col("line")).alias("_parts"), clock.alias("_clock"))
+    raw = split.select(
+        "*",
+        *[F.nullif(F.try_element_at(F.col("_parts"), F.lit(i + 1)), F.lit("")).alias(f"_raw_{name}")
+          for i, (name, _) in enumerate(columns)],
+    )
+    typed = raw.select(
+        "*", *[typed_value(F.col(f"_raw_{name}"), kind).alias(name) for name, kind in columns]
+    )
+    bad = [F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull() for name, kind in columns if kind != "string"]
     reason = (
         F.when(F.size("_parts") != SBS_VALUE_COUNT, F.lit("wrong_count"))
-        .when(any_bad, F.lit("bad_value"))
+        .when(F.greatest(*bad), F.lit("bad_value"))
     )
-    out = [F.col(c) for c in lines.columns] + typed
-    return staged.select(
-        *out,
-        (F.col(received_at) if isinstance(received_at, str) else received_at).alias("parsed_time"),
+    return typed.select(
+        *[F.col(c) for c in lines.columns],
+        *[F.col(name) for name, _ in columns],
+        F.col("_clock").alias("parsed_time"),
         reason.alias("reason"),
     )
 
