@@ -66,13 +66,15 @@ def as_text(v: Column) -> Column:
     return v.cast("string")
 
 
-def as_number(v: Column, dtype: str = MEASURE_TYPE) -> Column:
-    """A JSON number, or a string whose trimmed text is a decimal number; else NULL."""
+def as_number(v: Column, dtype: str = MEASURE_TYPE, v_kind: Column | None = None) -> Column:
+    """A JSON number, or a string whose trimmed text is a decimal number; else NULL.
+
+    ``v_kind`` may pass ``kind(v)`` computed once beforehand.
+    """
+    k = kind(v) if v_kind is None else v_kind
+    numeric = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
     text = F.regexp_extract(as_text(v), _DECIMAL_TEXT, 1)
-    return (
-        F.when(is_json_number(v), F.try_variant_get(v, "$", dtype))
-        .when(kind(v) == "STRING", text.try_cast(dtype))
-    )
+    return F.when(numeric, F.try_variant_get(v, "$", dtype)).when(k == "STRING", text.try_cast(dtype))
 
 
 def is_true_flag(v: Column) -> Column:

@@ -16,6 +16,9 @@ from aerowx.functions import json_values as J
 from aerowx.functions.timefmt import event_time
 from aerowx.schemas import MEASURE_TYPE
 
+# Fields kept as typed columns next to the JSON text.
+_NUMBERS = ("temperature_F", "humidity", "wind_speed_mph", "rssi")
+
 # Reasons a stored document is set aside, in the order they are tested.
 DOC_REJECT_REASONS = ("not_json", "not_object", "no_measurement", "bad_time")
 
@@ -40,8 +43,16 @@ def classify_weather_docs(docs: DataFrame) -> DataFrame:
         J.member(doc, "fields").alias("_fields"),
         J.member(doc, "time").alias("_time_v"),
         J.member(doc, "measurement").alias("_measurement"),
-    ).select("*", event_time(F.col("_time_v")).alias("_time"))
+    ).select(
+        "*",
+        event_time(F.col("_time_v")).alias("_time"),
+        *[J.member(F.col("_fields"), k).alias(f"_f_{k}") for k in _NUMBERS],
+    ).select("*", *[J.kind(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in _NUMBERS])
     tags, fields, time_v = F.col("_tags"), F.col("_fields"), F.col("_time_v")
+
+    def number(key: str, dtype: str = MEASURE_TYPE) -> Column:
+        return J.as_number(F.col(f"_f_{key}"), dtype, F.col(f"_k_{key}")).alias(key)
+
     bad_time = time_v.isNotNull() & (J.kind(time_v) != "VOID") & F.col("_time").isNull()
     reason = (
         F.when(doc.isNull(), F.lit("not_json"))
@@ -56,10 +67,10 @@ def classify_weather_docs(docs: DataFrame) -> DataFrame:
         F.col("_time").alias("time"),
         J.as_text(J.member(tags, "id")).alias("device_id"),
         channel_of(tags, fields).alias("channel"),
-        J.as_number(J.member(fields, "temperature_F")).alias("temperature_F"),
-        J.as_number(J.member(fields, "humidity")).alias("humidity"),
-        J.as_number(J.member(fields, "wind_speed_mph")).alias("wind_speed_mph"),
-        J.as_number(J.member(fields, "rssi"), "float").alias("rssi"),
+        number("temperature_F"),
+        number("humidity"),
+        number("wind_speed_mph"),
+        number("rssi", "float"),
         F.to_json(tags).alias("tags"),
         F.to_json(fields).alias("fields"),
         F.to_date("_time").alias("event_date"),

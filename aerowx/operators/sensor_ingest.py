@@ -29,6 +29,8 @@ from aerowx.schemas import FIELD_KEYS, HEX_FIELDS, MEASURE_TYPE, TEXT_FIELDS
 
 SENSOR_REJECT_REASONS = ("not_json", "not_object", "no_model", "bad_time", "no_fields")
 _ENVELOPE_KEYS = ("model", "time")
+# Fields kept as typed columns next to the JSON text.
+_NUMBERS = ("temperature_F", "humidity", "wind_speed_mph", "rssi")
 
 
 def convert_field(key: Column, value: Column) -> Column:
@@ -67,8 +69,9 @@ def _staged(lines: DataFrame, as_of, field_keys) -> DataFrame:
         F.when(~F.col("_has_time"), ts_literal(to_instant(as_of)))
         .otherwise(event_time(F.col("_time_v")))
         .alias("_time"),
+        *[F.try_element_at("_fields", F.lit(k)).alias(f"_f_{k}") for k in _NUMBERS],
     )
-    return step3
+    return step3.select("*", *[J.kind(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in _NUMBERS])
 
 
 def classify_sensor_lines(lines: DataFrame, as_of, field_keys=FIELD_KEYS) -> DataFrame:
@@ -82,6 +85,9 @@ def classify_sensor_lines(lines: DataFrame, as_of, field_keys=FIELD_KEYS) -> Dat
     def field(key: str) -> Column:
         return F.try_element_at(fields, F.lit(key))
 
+    def number(key: str, dtype: str = MEASURE_TYPE) -> Column:
+        return J.as_number(F.col(f"_f_{key}"), dtype, F.col(f"_k_{key}")).alias(key)
+
     bad_time = F.col("_has_time") & (J.kind(time_v) != "VOID") & F.col("_time").isNull()
     reason = (
         F.when(F.col("_doc").isNull(), F.lit("not_json"))
@@ -96,10 +102,10 @@ def classify_sensor_lines(lines: DataFrame, as_of, field_keys=FIELD_KEYS) -> Dat
         F.col("_time").alias("time"),
         J.as_text(F.try_element_at(tags, F.lit("id"))).alias("device_id"),
         F.coalesce(J.as_text(F.try_element_at(tags, F.lit("channel"))), J.as_text(field("channel"))).alias("channel"),
-        J.as_number(field("temperature_F"), MEASURE_TYPE).alias("temperature_F"),
-        J.as_number(field("humidity"), MEASURE_TYPE).alias("humidity"),
-        J.as_number(field("wind_speed_mph"), MEASURE_TYPE).alias("wind_speed_mph"),
-        J.as_number(field("rssi"), "float").alias("rssi"),
+        number("temperature_F"),
+        number("humidity"),
+        number("wind_speed_mph"),
+        number("rssi", "float"),
         F.to_json(F.to_variant_object(tags)).alias("tags"),
         F.to_json(F.to_variant_object(fields)).alias("fields"),
         F.to_date("_time").alias("event_date"),
