@@ -18,7 +18,7 @@ from aerowx.sources.materialized import written_once
 from aerowx.sources.outcomes import (
     REJECTED, STORED, next_id_base, read_outcome, row_ids, with_outcome, write_outcomes,
 )
-from aerowx.sources.tables import read_table, table_path
+from aerowx.sources.tables import read_table, spread, table_path
 
 
 def run_ingest_sensor_lines(spark: SparkSession, lines: DataFrame, path: str, as_of) -> None:
@@ -45,7 +45,7 @@ def weather_doc_rejects(spark, tables_dir):
 def ingested_sensor_lines(spark, tables_dir) -> str:
     """Folder of the sensor-line ingest (readings and rejects) for this input."""
     def write(path: str) -> None:
-        run_ingest_sensor_lines(spark, read_table(spark, tables_dir, "sensor_lines"), path, D.INGEST_AS_OF)
+        run_ingest_sensor_lines(spark, spread(read_table(spark, tables_dir, "sensor_lines")), path, D.INGEST_AS_OF)
 
     return written_once(spark, "sensor_ingest", table_path(tables_dir, "sensor_lines"), write)
 
@@ -53,7 +53,7 @@ def ingested_sensor_lines(spark, tables_dir) -> str:
 def ingested_sbs_lines(spark, tables_dir) -> str:
     """Folder of the SBS-1 ingest (messages and rejects) for this input."""
     def write(path: str) -> None:
-        run_ingest_sbs_lines(spark, read_table(spark, tables_dir, "sbs_lines"), path)
+        run_ingest_sbs_lines(spark, spread(read_table(spark, tables_dir, "sbs_lines")), path)
 
     return written_once(spark, "sbs_ingest", table_path(tables_dir, "sbs_lines"), write)
 

@@ -9,13 +9,13 @@ from aerowx.plans import defaults as D
 from aerowx.schemas import READING_COLUMNS
 from aerowx.sources.materialized import written_once
 from aerowx.sources.outcomes import STORED, read_outcome, with_outcome, write_outcomes
-from aerowx.sources.tables import read_table, table_path
+from aerowx.sources.tables import read_table, spread, table_path
 
 
 def imported_documents(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the imported documents (readings and rejects) for this input."""
     def write(path: str) -> None:
-        classified = documents.classify_weather_docs(read_table(spark, tables_dir, "weather_docs"))
+        classified = documents.classify_weather_docs(spread(read_table(spark, tables_dir, "weather_docs")))
         write_outcomes(with_outcome(classified, "data"), path, "event_date")
 
     return written_once(spark, "readings", table_path(tables_dir, "weather_docs"), write)
