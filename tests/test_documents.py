@@ -23,6 +23,7 @@ def _import(spark, rows):
 
 
 def test_time_formats_and_offsets(spark):
+    # Made-up documents, including unreadable times.
     readings, rejects = _import(spark, [
         (1, "", _doc("2026-11-03 10:00:00")),
         (2, "", _doc("2026-11-03T10:00:00.250000")),

@@ -9,6 +9,7 @@ from aerowx.operators import sbs_ingest
 SCHEMA = "capture_file string, line_no bigint, received_at timestamp, line string"
 AT = dt.datetime(2026, 11, 3, 12, 0, 0, 500000)
 
+# Made-up SBS-1 lines for the tests (invented aircraft and times).
 GOOD = "MSG,1,1,1,A00001,1,2026/11/03,12:00:00.000,2026/11/03,12:00:00.000,QXA102  ,,,,,,,0042,,,,0"
 POSITION = "MSG,3,1,1,a00001,1,2026/11/03,12:01:00.000,2026/11/03,12:01:00.000,,12000,,,40.25,-76.5,,,0,0,0,-1"
 
@@ -38,6 +39,7 @@ def test_counts_and_carriage_returns(spark):
 
 
 def test_types_reject_bad_values(spark):
+    # Deliberately corrupted values, made up for the test.
     parts = GOOD.split(",")
 
     def with_value(i, v):

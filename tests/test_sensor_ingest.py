@@ -59,6 +59,7 @@ def test_time_defaults(spark):
 
 
 def test_hex_and_text_conversions(spark):
+    # Made-up flag values, including unreadable hex.
     values = ['10', '"1f"', '"0x1F"', '"-a"', '"zz"', '"1G"', '10.0', 'null']
     stored, rejected = _run(spark, [f'{{"model": "a", "flags": {v}}}' for v in values] + ['{"model": "a", "event": "ff", "tristate": 12, "rssi": 1}'])
     flags = {n: json.loads(r["fields"]).get("flags") for n, r in stored.items()}
