@@ -67,9 +67,9 @@ def _with_stats(sample: DataFrame) -> DataFrame:
     The statistics are scalar subqueries over the sample: evaluated once and
     used as constants, with no join.
     """
-    stats = sample_stats(sample)
+    stats = sample_stats(sample).select(F.struct("mean", "sd").alias("s")).scalar()
     return sample.where(F.col("value").isNotNull()).select(
-        "*", stats.select("mean").scalar().alias("mean"), stats.select("sd").scalar().alias("sd")
+        "*", stats["mean"].alias("mean"), stats["sd"].alias("sd")
     )
 
 
