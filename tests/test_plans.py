@@ -36,3 +36,10 @@ def test_flights_join_is_keyed_on_aircraft_and_day(spark, sf001):
     plan = _plan(aircraft.flights(spark, sf001))
     assert ("BroadcastHashJoin [hex_ident" in plan) or ("SortMergeJoin [hex_ident" in plan)
     assert "_day" in plan
+
+
+def test_trailing_windows_prune_date_partitions(spark, sf001):
+    for job in (weekly.recent_sample, weekly.low_battery_devices, dashboard.combined_temperature_series):
+        plan = _plan(job(spark, sf001))
+        partition_filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+        assert "(event_date" in partition_filters, job.__name__
