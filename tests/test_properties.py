@@ -65,3 +65,28 @@ def test_n_positions_give_n_minus_one_segments(spark, minutes):
     assert tracks.track_segments(m).count() == len(minutes) - 1
     kept = maintenance.apply_retention(m, AS_OF)
     assert maintenance.apply_retention(kept, AS_OF).count() == kept.count()
+
+
+sbs_values = st.one_of(
+    st.just(""), st.sampled_from(["MSG", "STA", "3", "+7", "-1", "288.6", "44.5", "2026/11/03", "2026/13/45", "99999999999", "QXA1    ", "\r"]),
+    st.text(alphabet="0123456789abcdef.,-", max_size=6),
+)
+sbs_lines = st.lists(st.lists(sbs_values, min_size=18, max_size=25).map(",".join), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(sbs_lines)
+def test_every_sbs_line_has_one_outcome(spark, batch):
+    from aerowx.operators import sbs_ingest
+
+    # Made-up capture lines.
+    df = spark.createDataFrame([("c", i + 1, dt.datetime(2026, 11, 3), line) for i, line in enumerate(batch)],
+                               "capture_file string, line_no bigint, received_at timestamp, line string")
+    rows = sbs_ingest.classify_sbs_lines(df).collect()
+    assert len(rows) == len(batch)
+    for r in rows:
+        values = r["line"].strip("\r").split(",")
+        if r["reason"] is None:
+            assert len(values) == 22
+        else:
+            assert r["reason"] == ("wrong_count" if len(values) != 22 else "bad_value")
