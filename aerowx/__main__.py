@@ -41,6 +41,7 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
+    parser.add_argument("--as-of", help="report time, ISO text (UTC when no zone), for jobs that take one")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -56,7 +57,15 @@ def main(argv=None) -> int:
         .config("spark.ui.enabled", "true" if args.ui else "false")
         .getOrCreate()
     )
-    result = available[args.job](spark, args.tables_dir)
+    job = available[args.job]
+    kwargs = {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} has a fixed report time")
+        from aerowx.functions.timefmt import to_instant
+
+        kwargs["as_of"] = to_instant(args.as_of)
+    result = job(spark, args.tables_dir, **kwargs)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -108,3 +108,15 @@ def test_command_line_lists_and_runs_a_job(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-") + "/out"
     assert main(["daily_outdoor_stats", sf001, out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == readings.daily_outdoor_stats(spark, sf001).count()
+
+
+def test_command_line_report_time(spark, sf001):
+    import tempfile
+
+    from aerowx.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="run-") + "/out"
+    assert main(["monthly_report", sf001, out, "--format", "json", "--as-of", "2026-10-01"]) == 0
+    rows = spark.read.json(out)
+    days = [r["row"] for r in rows.where("section = 'daily_outdoor_stats'").collect()]
+    assert days and all('"day":"2026-09' in d or '"day":"2026-10-01' in d for d in days)
