@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.operators import sbs_ingest, sensor_ingest
+from aerowx.session import prepare_session
 from aerowx.sources.outcomes import with_outcome
 
 # Stream row ids: the batch id in the high bits, Spark's partition-and-row id
@@ -56,6 +57,7 @@ def start_sensor_ingest(lines: DataFrame, out_path: str, checkpoint: str, as_of,
         if after_batch is not None:
             after_batch(batch_id)
 
+    prepare_session(lines.sparkSession)
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
@@ -69,5 +71,6 @@ def start_sbs_ingest(lines: DataFrame, out_path: str, checkpoint: str, trigger=N
         classified = sbs_ingest.classify_sbs_lines(batch).withColumn("parsed_date", F.to_date("parsed_time"))
         write_batch(with_outcome(classified, "line"), out_path, batch_id, "parsed_date")
 
+    prepare_session(lines.sparkSession)
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.functions import json_values as J
 from aerowx.operators import sbs_ingest, sensor_ingest
+from aerowx.session import prepare_session
 from aerowx.streaming.ingest import apply_trigger
 
 
@@ -101,6 +102,7 @@ def start_state(aggregate: DataFrame, out_path: str, checkpoint: str, trigger=No
             .parquet(out_path)
         )
 
+    prepare_session(aggregate.sparkSession)
     writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(each_batch)
