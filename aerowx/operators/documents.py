@@ -82,7 +82,10 @@ def import_weather_docs(docs: DataFrame) -> DataFrame:
     """Readable documents as typed readings (one row per stored row, repeats kept).
 
     Columns: id, measurement, time, device_id, channel, temperature_F, humidity,
-    wind_speed_mph, rssi, tags, fields, event_date.
+    wind_speed_mph, rssi, tags, fields, event_date.  Catalyst pushes the filter
+    on the reason below the parsing projections, repeating the parse inside it;
+    jobs over large inputs write both outcomes instead
+    (``classify_weather_docs`` with ``aerowx.sources.outcomes.write_outcomes``).
     """
     return (
         classify_weather_docs(docs)

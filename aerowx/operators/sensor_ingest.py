@@ -118,7 +118,11 @@ REJECT_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
 def ingest_sensor_lines(lines: DataFrame, as_of) -> DataFrame:
-    """Stored readings of the lines: file_name, line_no, measurement, time, device_id, tags, fields."""
+    """Stored readings of the lines: file_name, line_no, measurement, time, device_id, tags, fields.
+
+    For large inputs write both outcomes from ``classify_sensor_lines`` in one
+    pass instead: a filter on the reason is pushed below the parse and repeats it.
+    """
     return classify_sensor_lines(lines, as_of).where(F.col("reason").isNull()).select(*STORED_COLUMNS)
 
 
