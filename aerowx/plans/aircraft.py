@@ -11,62 +11,77 @@ from aerowx.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored aircraft message table."""
     return read_table(spark, tables_dir, "adsb_messages")
 
 
 def label_message_types(spark, tables_dir):
+    """Row count per record kind and transmission type, with their names."""
     return A.label_message_types(messages(spark, tables_dir))
 
 
 def locations(spark, tables_dir):
+    """Every message carrying a latitude: aircraft, arrival time, lon, lat, altitude."""
     return A.locations(messages(spark, tables_dir))
 
 
 def callsigns(spark, tables_dir):
+    """First and last arrival of each callsign per aircraft and UTC day."""
     return A.callsigns(messages(spark, tables_dir))
 
 
 def flights(spark, tables_dir):
+    """Positions with every callsign their aircraft used within ten minutes."""
     return A.flights(messages(spark, tables_dir))
 
 
 def flight_tracks(spark, tables_dir):
+    """Per callsign and aircraft: positions, time span and altitude span of its flights."""
     return A.flight_tracks(messages(spark, tables_dir))
 
 
 def find_callsigns(spark, tables_dir):
+    """The first five sightings of callsigns starting with QXA."""
     return A.find_callsigns(messages(spark, tables_dir), "QXA%", 5)
 
 
 def aircraft_track(spark, tables_dir):
+    """The first ten positions of the airport service vehicle F3A9C0."""
     return A.aircraft_track(messages(spark, tables_dir), "F3A9C0", 10)
 
 
 def recent_points(spark, tables_dir):
+    """WKT map points of all positions in the 24 hours before the weekly report time."""
     return A.recent_points(messages(spark, tables_dir), D.WEEKLY_AS_OF)
 
 
 def latest_messages(spark, tables_dir):
+    """The five most recently arrived messages, in a total order."""
     return A.latest_messages(messages(spark, tables_dir), 5)
 
 
 def daily_message_counts(spark, tables_dir):
+    """Messages with a transmission type per arrival day of the report month."""
     return A.daily_message_counts(messages(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def number_positions(spark, tables_dir):
+    """Each aircraft's positions numbered from one in arrival order."""
     return T.number_positions(messages(spark, tables_dir))
 
 
 def next_position(spark, tables_dir):
+    """Each position with its aircraft's following position."""
     return T.next_position(messages(spark, tables_dir)).drop("lon", "lat")
 
 
 def track_segments(spark, tables_dir):
+    """WKT line segments between each aircraft's consecutive positions."""
     return T.track_segments(messages(spark, tables_dir))
 
 
 def flight_sessions(spark, tables_dir):
+    """Each aircraft's track broken into flights at silences over 30 minutes."""
     return T.flight_sessions(messages(spark, tables_dir))
 
 

@@ -10,46 +10,57 @@ from aerowx.sources.tables import read_table
 
 
 def temperature_series(spark, tables_dir):
+    """Yard sensor temperature points of the dashboard window."""
     return S.temperature_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END, "Yard Sensor")
 
 
 def humidity_series(spark, tables_dir):
+    """Outdoor humidity points of the dashboard window."""
     return S.humidity_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
 
 
 def wind_series(spark, tables_dir):
+    """Wind speed points of every device reporting one, in the dashboard window."""
     return S.wind_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
 
 
 def signal_series(spark, tables_dir):
+    """LaCrosse sensor signal strength points of the dashboard window."""
     return S.signal_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END, "LaCrosse")
 
 
 def combined_temperature_series(spark, tables_dir):
+    """Yard, tower and garage temperature series as one labelled result."""
     return S.combined_temperature_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
 
 
 def combined_signal_series(spark, tables_dir):
+    """LaCrosse, wind, tower and garage signal series as one labelled result."""
     return S.combined_signal_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
 
 
 def threshold_bands(spark, tables_dir):
+    """Temperature points with their colour band (below 32, 32 to 70, 70 and above)."""
     return S.threshold_bands(combined_temperature_series(spark, tables_dir))
 
 
 def series_summary(spark, tables_dir):
+    """Legend minimum, maximum, mean and current value per temperature series."""
     return S.series_summary(combined_temperature_series(spark, tables_dir), null_as_zero=False)
 
 
 def latest_value(spark, tables_dir):
+    """Newest temperature of each dashboard sensor."""
     return S.latest_value(combined_temperature_series(spark, tables_dir))
 
 
 def total_reading_count(spark, tables_dir):
+    """All-time number of stored sensor documents."""
     return S.reading_count(read_table(spark, tables_dir, "weather_docs"))
 
 
 def range_reading_count(spark, tables_dir):
+    """Number of readings in the dashboard window."""
     return S.range_reading_count(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
 
 

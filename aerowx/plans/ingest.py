@@ -35,10 +35,12 @@ def run_ingest_sbs_lines(spark: SparkSession, lines: DataFrame, path: str) -> No
 
 
 def import_weather_docs(spark, tables_dir):
+    """Typed readings of every readable stored document (the import, written once per input)."""
     return readings(spark, tables_dir)
 
 
 def weather_doc_rejects(spark, tables_dir):
+    """Stored documents the import sets aside: id, raw data and reason."""
     return read_outcome(spark, imported_documents(spark, tables_dir), REJECTED).select("id", "data", "reason")
 
 
@@ -59,21 +61,25 @@ def ingested_sbs_lines(spark, tables_dir) -> str:
 
 
 def ingest_sensor_lines(spark, tables_dir):
+    """Readings parsed from the raw decoder lines: key, measurement, time, device, tags, fields."""
     path = ingested_sensor_lines(spark, tables_dir)
     return read_outcome(spark, path, STORED).select(*sensor_ingest.STORED_COLUMNS)
 
 
 def sensor_line_rejects(spark, tables_dir):
+    """Raw decoder lines the ingest refuses, unchanged, with the first failing check."""
     path = ingested_sensor_lines(spark, tables_dir)
     return read_outcome(spark, path, REJECTED).select(*sensor_ingest.REJECT_COLUMNS)
 
 
 def ingest_sbs_lines(spark, tables_dir):
+    """Typed aircraft messages parsed from the captured SBS-1 lines, with their line keys."""
     path = ingested_sbs_lines(spark, tables_dir)
     return read_outcome(spark, path, STORED).select("capture_file", "line_no", *MESSAGE_COLUMN_NAMES)
 
 
 def sbs_line_rejects(spark, tables_dir):
+    """Captured SBS-1 lines the ingest refuses, unchanged, with the reason."""
     path = ingested_sbs_lines(spark, tables_dir)
     return read_outcome(spark, path, REJECTED).select("capture_file", "line_no", "line", "reason")
 

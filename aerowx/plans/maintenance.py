@@ -13,15 +13,18 @@ from aerowx.sources.tables import read_table
 
 
 def dedup_readings(spark, tables_dir):
+    """Stored documents with repeats removed, keeping the lowest id of each."""
     return M.dedup_documents(read_table(spark, tables_dir, "weather_docs"))
 
 
 def dedup_audit(spark, tables_dir):
+    """Row counts before and after deduplication and the number removed."""
     docs = read_table(spark, tables_dir, "weather_docs")
     return M.dedup_audit(docs, M.dedup_documents(docs))
 
 
 def apply_retention(spark, tables_dir):
+    """Messages left after expiring old air-to-air and all-call messages."""
     return M.apply_retention(read_table(spark, tables_dir, "adsb_messages"), D.MONTHLY_AS_OF)
 
 
@@ -48,6 +51,7 @@ def compact_table(spark, tables_dir):
 
 
 def table_column_stats(spark, tables_dir):
+    """Per column of the message table: rows, NULLs and approximate distinct values."""
     return M.column_stats(read_table(spark, tables_dir, "adsb_messages").select(*MESSAGE_COLUMN_NAMES))
 
 

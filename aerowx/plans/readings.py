@@ -27,58 +27,72 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_fields(spark, tables_dir):
+    """id with temperature_F, humidity, wind_speed_mph and pressure_PSI as decimals, for every reading."""
     return documents.select_fields(readings(spark, tables_dir))
 
 
 def filter_measurement(spark, tables_dir):
+    """id and model of readings from outdoor 3-in-1 sensors (model LIKE '%3n1%')."""
     return filters.filter_measurement(readings(spark, tables_dir), filters.OUTDOOR)
 
 
 def filter_tag(spark, tables_dir):
+    """id and channel of readings on channel C (tag, else field)."""
     return filters.filter_tag(readings(spark, tables_dir), "channel", "C")
 
 
 def readings_in_range(spark, tables_dir):
+    """id and time of readings from 2026-10-01 to 2026-11-01, both ends included."""
     return filters.readings_in_range(readings(spark, tables_dir), D.RANGE_START, D.RANGE_END)
 
 
 def previous_month_readings(spark, tables_dir):
+    """id and time of the readings of the month before the report time (both ends)."""
     return filters.previous_month_readings(readings(spark, tables_dir), D.MONTHLY_AS_OF, "both")
 
 
 def trailing_window_readings(spark, tables_dir):
+    """id and time of the readings in the five days before the weekly report time."""
     return filters.trailing_window_readings(readings(spark, tables_dir), D.WEEKLY_AS_OF)
 
 
 def monthly_outdoor_summary(spark, tables_dir):
+    """Outdoor low, high, average temperature and top wind of the report month."""
     return reports.monthly_outdoor_summary(readings(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def daily_outdoor_stats(spark, tables_dir):
+    """Per day of the report month: outdoor low, high, average temperature, top and average wind."""
     return reports.daily_outdoor_stats(readings(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def hot_days(spark, tables_dir):
+    """Days of September whose outdoor high exceeded 89 F, with that high."""
     return reports.hot_days(readings(spark, tables_dir), D.SEPTEMBER_AS_OF)
 
 
 def hot_day_count(spark, tables_dir):
+    """Number of hot days in September (one row, 0 when none)."""
     return reports.hot_day_count(readings(spark, tables_dir), D.SEPTEMBER_AS_OF)
 
 
 def freezing_days(spark, tables_dir):
+    """Days of the report month whose outdoor low fell below 33 F, with that low."""
     return reports.freezing_days(readings(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def freezing_day_count(spark, tables_dir):
+    """Number of freezing days in the report month (one row, 0 when none)."""
     return reports.freezing_day_count(readings(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def monthly_room_climate(spark, tables_dir):
+    """Temperature and humidity low, high and average per room (Living Room, Server Room, Shed)."""
     return reports.monthly_room_climate(readings(spark, tables_dir), D.MONTHLY_AS_OF)
 
 
 def monthly_garage_temperature(spark, tables_dir):
+    """Temperature low, high and average of the garage sensor."""
     return reports.monthly_device_temperature(readings(spark, tables_dir), D.MONTHLY_AS_OF, reports.GARAGE)
 
 

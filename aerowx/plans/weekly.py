@@ -9,26 +9,32 @@ from aerowx.plans.readings import readings
 
 
 def low_battery_devices(spark, tables_dir):
+    """Devices that flagged a low battery in the five days before the report time."""
     return N.low_battery_devices(readings(spark, tables_dir), D.WEEKLY_AS_OF)
 
 
 def recent_sample(spark, tables_dir):
+    """Outdoor temperatures from 24 to 12 hours before the report time (at most 1000)."""
     return N.recent_sample(readings(spark, tables_dir), D.WEEKLY_AS_OF)
 
 
 def sigma_bounds(spark, tables_dir):
+    """Mean minus and plus one standard deviation of the recent sample."""
     return N.sigma_bounds(recent_sample(spark, tables_dir))
 
 
 def reading_zscores(spark, tables_dir):
+    """Standard score of every recent sample temperature."""
     return N.reading_zscores(recent_sample(spark, tables_dir))
 
 
 def anomaly_report(spark, tables_dir):
+    """Recent temperatures outside one standard deviation, with bounds and z-scores."""
     return N.anomaly_report(recent_sample(spark, tables_dir))
 
 
 def device_daily_health(spark, tables_dir):
+    """Per device and day: readings, low-battery readings and signal strength."""
     return N.device_daily_health(readings(spark, tables_dir))
 
 
