@@ -39,7 +39,7 @@ def features(text: str | None) -> np.ndarray:
 
 
 def follow_the_leader(
-    examples: list[tuple[np.ndarray, np.ndarray]],
+    examples: list[tuple[np.ndarray, np.ndarray]],  # positions, and how often each occurs
     labels: list[int],
     passes: int = 3,
     rate: float = 0.5,
@@ -47,7 +47,7 @@ def follow_the_leader(
     l1: float = 0.05,
     l2: float = 0.1,
 ) -> np.ndarray:
-    """Weights learned from sparse examples (positions, values); the last one is the bias."""
+    """Weights learned from sparse examples; the last one is the bias."""
     sums, squares = np.zeros(WIDTH + 1), np.zeros(WIDTH + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -55,7 +55,8 @@ def follow_the_leader(
         return np.where(np.abs(sums[at]) <= l1, 0.0, pull / ((smoothing + np.sqrt(squares[at])) / rate + l2))
 
     for _ in range(passes):
-        for (at, values), label in zip(examples, labels):
+        for (at, many), label in zip(examples, labels):
+            at, values = np.append(at, WIDTH), np.append(many * (SCALE / max(1, many.sum())), 1.0)
             now = weights(at)
             error = 1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - label
             slope = error * values
@@ -76,19 +77,16 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "qua
         .limit(rows)
     )
 
-    @F.pandas_udf("struct<at: array<int>, many: array<int>>")
+    @F.pandas_udf("struct<at: binary, many: binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
         found = [np.unique(features(t), return_counts=True) for t in texts]
-        return pd.DataFrame({"at": [a for a, _ in found], "many": [n.astype(np.int32) for _, n in found]})
+        return pd.DataFrame({"at": [a.tobytes() for a, _ in found], "many": [n.astype(np.int32).tobytes() for _, n in found]})
 
-    examples = sample.select(counted("text").alias("x"), "label").select("x.*", "label").toPandas()
-    if examples.empty:
+    examples = sample.select(counted("text").alias("x"), "label").select("x.*", "label").collect()
+    if not examples:
         return None
-    sparse = [
-        (np.append(at, WIDTH).astype(np.int64), np.append(np.asarray(many) * (SCALE / max(1, sum(many))), 1.0))
-        for at, many in zip(examples["at"], examples["many"])
-    ]
-    return follow_the_leader(sparse, examples["label"].tolist())
+    sparse = [(np.frombuffer(at, np.int32), np.frombuffer(many, np.int32)) for at, many, _ in examples]
+    return follow_the_leader(sparse, [label for _, _, label in examples])
 
 
 def score(documents: DataFrame, weights: np.ndarray | None, text_column: str = "text") -> DataFrame:
