@@ -43,9 +43,15 @@ def _held_out() -> Column:
 
 def scored_documents(spark: SparkSession, tables_dir: str, documents: DataFrame) -> DataFrame:
     """``documents`` with a quality ``score`` learned from the folder's labels."""
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", "quality")
+    labels = (
+        read_table(spark, tables_dir, "labels")
+        .where(~_held_out() & F.col("quality").isNotNull())
+        .select("doc_id", "quality")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(quality.TRAINING_ROWS)
+    )
     texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.score(documents, quality.fit(texts.join(labels, "doc_id")))
+    return quality.score(documents, quality.fit(texts.join(F.broadcast(labels), "doc_id")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

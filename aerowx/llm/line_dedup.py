@@ -24,6 +24,8 @@ from aerowx.session import ensure_checkpoint_dir, work_dir
 #: Lines of fewer words are common by nature and stay.
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
+#: Words of fewer bytes stand in most lines and say little about one.
+TELLING_BYTES = 4
 #: Differing SimHash bits beyond which the words are not compared.
 MOST_BITS = 12
 BLOCKS = 4
@@ -43,12 +45,15 @@ def line_sketches(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int,
     ends = np.cumsum(sizes)
     starts = ends - sizes
     prints = np.empty(len(kept), np.uint64)
+    telling = (np.fromiter(map(len, words), np.int64, len(words)) >= TELLING_BYTES).astype(np.uint8)
     first = 0
     while first < len(kept):  # some 60,000 words at a time, or one line
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + 60_000, "right")))
-        bits = np.unpackbits(hashes[starts[first] : ends[last - 1]].view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts[first:last] - starts[first], axis=0, dtype=np.int32)
-        prints[first:last] = np.packbits(2 * ones > sizes[first:last, None], axis=1).view(np.uint64)[:, 0]
+        part = slice(starts[first], ends[last - 1])
+        bits = np.unpackbits(hashes[part].view(np.uint8).reshape(-1, 8), axis=1) * telling[part, None]
+        each = starts[first:last] - starts[first]
+        ones, words_told = np.add.reduceat(bits, each, dtype=np.int32), np.add.reduceat(telling[part], each, dtype=np.int32)
+        prints[first:last] = np.packbits(2 * ones > words_told[:, None], axis=1).view(np.uint64)[:, 0]
         first = last
     # Two-byte characters, so that a line of words is a short string.
     letters = (hashes % np.uint64(0x780) + np.uint64(0x80)).astype("<u2").tobytes().decode("utf-16-le")
@@ -101,11 +106,12 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         sizes = F.least(f"{a}.size", f"{b}.size") >= least_similarity * F.greatest(f"{a}.size", f"{b}.size")
         return sizes & (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= MOST_BITS)
 
-    line = F.struct("key", "print", "size")
     order = Window.partitionBy("block").orderBy("print", "key")
+    line = ("key", "print", "size")
     neighbours = (
-        distinct.select(F.explode(blocks).alias("block"), "key", "print", line.alias("a"))
-        .select("a", F.lead("a").over(order).alias("b"))
+        distinct.withColumn("block", F.explode(blocks))
+        .select(*line, *(F.lead(c).over(order).alias(f"next_{c}") for c in line))
+        .select(F.struct(*line).alias("a"), F.struct(*(F.col(f"next_{c}").alias(c) for c in line)).alias("b"))
         .where(close("a", "b"))
         .select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
         .distinct()
