@@ -17,8 +17,10 @@ from aerowx.schemas import MEASURE_TYPE
 _DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
 # Base-16 text: optional sign, optional 0x prefix, hex digits (surrounding spaces allowed).
 _HEX_TEXT = r"^\s*([+-]?)(?:0[xX])?0*([0-9a-fA-F]+)\s*\z"
-# Largest magnitude that fits a BIGINT, as 16 hex digits.
-_MAX_HEX_DIGITS = 16
+# Digits of the largest base-16 numbers that a DECIMAL(38) always holds.
+_MOST_HEX_DIGITS = 31
+# Ends the array that a text is parsed in.
+_END = "#end"
 # Text values of a tag that mean "true" for a battery flag (compared lower-cased, trimmed).
 TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 
@@ -29,15 +31,20 @@ def parse_json(text: Column) -> Column:
 
 
 def strict_json(text: Column) -> Column:
-    """Parse JSON text, refusing text after a closing brace or bracket.
+    """Parse JSON text, refusing texts that hold more than one value.
 
-    ``try_parse_json`` stops at the end of the first value; a record such as
-    ``{"a": 1} junk`` is not valid JSON and must not pass.  The check reads the
-    text's first and last non-space characters, so the text is parsed once.
+    ``try_parse_json`` stops at the end of the first value.  The text is
+    therefore parsed as the first element of an array that a marker ends: only
+    if the marker is its second and last element was the text one whole value.
     """
-    body = F.regexp_replace(text, r"^\s+|\s+\z", "")
-    bad_tail = (body.startswith("{") & ~body.endswith("}")) | (body.startswith("[") & ~body.endswith("]"))
-    return F.when(~F.coalesce(bad_tail, F.lit(False)), parse_json(text))
+    row = F.transform(
+        F.array(parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))),
+        lambda v: F.when(
+            F.try_variant_get(v, "$[1]", "string").eqNullSafe(_END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+            F.try_variant_get(v, "$[0]", "variant"),
+        ),
+    )
+    return row[0]
 
 
 def kind(v: Column) -> Column:
@@ -88,19 +95,22 @@ def is_true_flag(v: Column) -> Column:
     )
 
 
-def hex_to_long(v: Column) -> Column:
-    """The value's text read as base 16 (optional sign and 0x); NULL when unreadable.
+def hex_to_number(v: Column) -> Column:
+    """The value's text read as base 16 (optional sign and 0x), as a VARIANT; NULL when unreadable.
 
     Numbers are read by their text too, so 10 gives 16 and 10.0 is unreadable.
-    Values beyond the BIGINT range are unreadable.
+    Values of more than 31 digits exceed every number type and stay text.
     """
     text = as_text(v)
     sign = F.regexp_extract(text, _HEX_TEXT, 1)
     digits = F.regexp_extract(text, _HEX_TEXT, 2)
-    magnitude = F.when(
-        (F.length(digits) > 0) & (F.length(digits) <= _MAX_HEX_DIGITS),
-        F.conv(digits, 16, 10).try_cast("decimal(20,0)"),
+    padded = F.lpad(digits, _MOST_HEX_DIGITS, "0")
+    exact = lambda c: c.cast("decimal(38,0)")
+    part = lambda start, size: exact(F.conv(F.substring(padded, start, size), 16, 10))
+    high, middle, low = part(1, 7), part(8, 12), part(20, 12)
+    magnitude = exact(exact(high * exact(F.lit(str(16**12))) + middle) * exact(F.lit(str(16**12)))) + low
+    signed = exact(F.when(sign == "-", -magnitude).otherwise(magnitude))
+    usable = kind(v).isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT") & (F.length(digits) > 0)
+    return F.when(usable & (F.length(digits) > _MOST_HEX_DIGITS), text.cast("variant")).when(
+        usable, F.coalesce(signed.try_cast("bigint").cast("variant"), signed.cast("variant"))
     )
-    signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    usable = kind(v).isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT")
-    return F.when(usable, signed.try_cast("bigint"))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerowx.operators.filters import like
 from aerowx.functions.geometry import SRID, point_wkt
 from aerowx.functions.timefmt import date_span, in_range, previous_month_bounds, to_instant
 from aerowx.schemas import MESSAGE_COLUMN_NAMES
@@ -141,7 +142,7 @@ def find_callsigns(messages: DataFrame, pattern: str = "QXA%", n: int = 5) -> Da
     """The first ``n`` callsign rows matching a LIKE pattern, earliest first."""
     return (
         callsigns(messages)
-        .where(F.col("callsign").like(pattern))
+        .where(like(F.col("callsign"), pattern))
         .orderBy(
             F.asc_nulls_last("first_seen"), F.asc_nulls_last("callsign"), F.asc_nulls_last("hex_ident"),
             F.asc_nulls_last("date_seen"), F.asc_nulls_last("last_seen"),

@@ -14,9 +14,14 @@ from aerowx.functions.timefmt import date_span, in_range, previous_month_bounds,
 OUTDOOR = "%3n1%"
 
 
+def like(text: Column, pattern: str) -> Column:
+    """LIKE where % is any run, _ one character and everything else, backslashes too, itself."""
+    return text.like(pattern.replace("\\", "\\\\"))
+
+
 def measurement_like(pattern: str) -> Column:
-    """LIKE on the device model: % any run, _ one character, case-sensitive (NULL never matches)."""
-    return F.col("measurement").like(pattern)
+    """LIKE on the device model, case-sensitive (NULL never matches)."""
+    return like(F.col("measurement"), pattern)
 
 
 def tag_text(key: str) -> Column:
@@ -61,7 +66,7 @@ def filter_tag(readings: DataFrame, key: str = "channel", pattern: str = "C") ->
     value = tag_text(key)
     return (
         readings.select("id", value.alias("value"))
-        .where(F.col("value").like(pattern))
+        .where(like(F.col("value"), pattern))
     )
 
 

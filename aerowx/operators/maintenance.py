@@ -45,6 +45,11 @@ def dedup_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_documents(docs: DataFrame) -> int:
+    """Number of different documents, which is what deduplication must leave."""
+    return docs.select(document_key(F.col("data"))).distinct().count()
+
+
 def dedup_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: pre_migrate, post_migrate, removed."""
     pre = before.agg(F.count(F.lit(1)).alias("pre_migrate"))

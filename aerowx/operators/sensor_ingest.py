@@ -35,7 +35,7 @@ _NUMBERS = ("temperature_F", "humidity", "wind_speed_mph", "rssi")
 
 def convert_field(key: Column, value: Column) -> Column:
     """Apply the field converters; NULL marks a value that could not be converted."""
-    hex_value = J.hex_to_long(value).cast("variant")
+    hex_value = J.hex_to_number(value)
     text_value = F.coalesce(J.as_text(value).cast("variant"), value)
     return (
         F.when(key.isin(*HEX_FIELDS), hex_value)

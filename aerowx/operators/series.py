@@ -43,6 +43,8 @@ def signal_selectors() -> dict[str, Column]:
 
 # Temperature panel colour bands: below freezing, mild, warm (°F).
 TEMPERATURE_CUTS = (32, 70)
+# Relative humidity from which the gauge is red (%).
+HIGH_HUMIDITY = 80
 
 
 def labelled_series(readings: DataFrame, selectors: dict[str, Column], value: Column, start, end) -> DataFrame:
@@ -115,6 +117,11 @@ def latest_value(series: DataFrame) -> DataFrame:
     return latest.where(F.col("_l").isNotNull()).select("series", "_l.time", "_l.value")
 
 
+def humidity_gauge(humidity: DataFrame, high: int = HIGH_HUMIDITY) -> DataFrame:
+    """Newest non-NULL humidity and whether it is in the gauge's red; no row if there is none."""
+    return latest_value(humidity).select("time", "value", (F.col("value") >= high).alias("is_high"))
+
+
 def reading_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("readings"))

@@ -59,6 +59,11 @@ def total_reading_count(spark, tables_dir):
     return S.reading_count(read_table(spark, tables_dir, "weather_docs"))
 
 
+def humidity_gauge(spark, tables_dir):
+    """Newest outdoor humidity of the dashboard window, and whether it is in the red."""
+    return S.humidity_gauge(S.humidity_series(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END))
+
+
 def range_reading_count(spark, tables_dir):
     """Number of readings in the dashboard window."""
     return S.range_reading_count(readings(spark, tables_dir), D.PANEL_START, D.PANEL_END)
@@ -110,6 +115,10 @@ NEWEST_TEMPERATURES_SQL = _with_readings(f"""
 SELECT series, first(time ORDER BY time DESC, value DESC) AS time, first(value ORDER BY time DESC, value DESC) AS value
 FROM ({_TEMPERATURES}) t WHERE value IS NOT NULL GROUP BY series
 """)
+NEWEST_HUMIDITY_SQL = _with_readings(f"""
+SELECT time, humidity AS value, humidity >= 80 AS is_high FROM readings
+WHERE {_WINDOW} AND {_YARD} AND humidity IS NOT NULL ORDER BY time DESC, humidity DESC LIMIT 1
+""")
 STORED_DOCUMENT_COUNT_SQL = "SELECT COUNT(*) AS readings FROM weather_docs"
 WINDOW_READING_COUNT_SQL = _with_readings(f"SELECT COUNT(*) AS readings FROM readings WHERE {_WINDOW}")
 
@@ -122,6 +131,7 @@ REFERENCE_SQL = {
     "combined_signal_series": FOUR_SIGNALS_SQL,
     "threshold_bands": TEMPERATURE_BANDS_SQL,
     "series_summary": TEMPERATURE_LEGEND_SQL,
+    "humidity_gauge": NEWEST_HUMIDITY_SQL,
     "latest_value": NEWEST_TEMPERATURES_SQL,
     "total_reading_count": STORED_DOCUMENT_COUNT_SQL,
     "range_reading_count": WINDOW_READING_COUNT_SQL,

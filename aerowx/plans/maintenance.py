@@ -66,7 +66,7 @@ def dedup_table(spark, documents_table: str) -> dict:
     """Replace a stored-document table (id, data) by its deduplicated rows; returns the audit counts."""
     from aerowx.sources.catalog import refresh_statistics, rewrite_table
 
-    result = rewrite_table(spark, documents_table, M.dedup_documents)
+    result = rewrite_table(spark, documents_table, M.dedup_documents, M.distinct_documents)
     refresh_statistics(spark, documents_table)
     return {"pre_migrate": result["before"], "post_migrate": result["after"], "removed": result["before"] - result["after"]}
 
@@ -107,7 +107,7 @@ def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of,
     if pause:
         pause()
     try:
-        steps.append(rewrite_table(spark, readings_table, M.dedup_documents))
+        steps.append(rewrite_table(spark, readings_table, M.dedup_documents, M.distinct_documents))
         # Retention and compaction share one rewrite of the message table.
         steps.append(rewrite_table(
             spark,

@@ -2,8 +2,8 @@
 
 Plain Parquet tables have no DELETE and no atomic replace, so a rewrite
 writes a complete new table, checks its row count, and swaps names.  The
-replaced table is kept under ``<name>_previous``: dropping it is left to the
-operator once the new table has been checked.
+replaced table is kept under ``<name>_previous_<run>``: dropping it is left to
+the operator once the new table has been checked.
 """
 
 from __future__ import annotations
@@ -58,16 +58,17 @@ def rewrite_table(
 
     The new table is written in full under a staging name, in a folder beside
     the table's own; its row count is checked (against ``expected_rows(old)``
-    when given, else it must not exceed the old count) before the names are
+    when given, else it must not exceed the old count or fall to none) before the names are
     swapped.  Returns the counts.
     """
     staging = f"{name}_rewrite"
-    previous = f"{name}_previous"
+    run = uuid.uuid4().hex[:12]
+    previous = f"{name}_previous_{run}"
     finish_interrupted_swap(spark, name)
     old = spark.table(name)
     partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    folder = f"{table_location(spark, name).rstrip('/')}-rewrite-{uuid.uuid4().hex[:12]}"
+    folder = f"{table_location(spark, name).rstrip('/')}-rewrite-{run}"
     writer = transform(old).write.format("parquet").mode("errorifexists").option("path", folder)
     if partitions:
         writer = writer.partitionBy(*partitions)
@@ -75,10 +76,8 @@ def rewrite_table(
     before = old.count()
     after = spark.table(staging).count()
     want = expected_rows(old) if expected_rows else None
-    if (want is not None and after != want) or after > before:
+    if (want is not None and after != want) or after > before or (want is None and before and not after):
         raise RuntimeError(f"rewrite of {name} wrote {after} rows from {before} (expected {want}); table left unchanged")
-    if spark.catalog.tableExists(previous):
-        raise RuntimeError(f"{previous} still exists; drop it after checking the last rewrite")
     spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     for table in (previous, name):
@@ -94,12 +93,11 @@ def rewrite_table(
 def finish_interrupted_swap(spark: SparkSession, name: str) -> None:
     """Complete a swap that stopped between its two renames.
 
-    If ``name`` is missing while its checked staging table and the replaced
-    table both exist, the staging table had passed its count check: it is
-    renamed into place.
+    ``name`` is only renamed away once its staging table has passed the count
+    check, so a staging table without it is renamed into place.
     """
-    staging, previous = f"{name}_rewrite", f"{name}_previous"
-    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(staging) and spark.catalog.tableExists(previous):
+    staging = f"{name}_rewrite"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(staging):
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
         if [c.name for c in spark.catalog.listColumns(name) if c.isPartition]:
             spark.catalog.recoverPartitions(name)

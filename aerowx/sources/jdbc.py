@@ -39,11 +39,11 @@ def jdbc_read(
             .load()
             .first()
         )
-        if bounds is not None and bounds["LO"] is not None:
+        if bounds is not None and bounds[0] is not None:
             reader = (
                 reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(bounds["LO"]))
-                .option("upperBound", str(bounds["HI"]))
+                .option("lowerBound", str(bounds[0]))
+                .option("upperBound", str(bounds[1]))
                 .option("numPartitions", str(num_partitions))
             )
     return reader.load()

@@ -9,11 +9,15 @@ readings (or messages) table, partitioned by its date column, and
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STORED = "stored"
 REJECTED = "rejected"
+# An empty file with the columns of an output; readers of the output pass over it.
+_COLUMNS = "_columns"
 
 
 def with_outcome(classified: DataFrame, raw_col: str) -> DataFrame:
@@ -37,6 +41,17 @@ def write_outcomes(df: DataFrame, path: str, date_col: str, mode: str = "append"
         .partitionBy("outcome", date_col)
         .parquet(path)
     )
+    # Without rows there are no files to tell the columns and their types.
+    df.where("false").write.mode("overwrite").parquet(f"{path}/{_COLUMNS}")
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    try:
+        return spark.read.parquet(f"{path}/{_COLUMNS}").schema
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
@@ -44,14 +59,18 @@ def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
 
     The ``outcome`` predicate prunes the other half of the output at the scan.
     """
-    return spark.read.parquet(path).where(F.col("outcome") == F.lit(outcome))
+    schema = _stored_schema(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).where(F.col("outcome") == F.lit(outcome))
 
 
 def next_id_base(spark: SparkSession, path: str) -> int:
     """First free row id of an existing output, 0 for a new one."""
     try:
         top = read_outcome(spark, path, STORED).agg(F.max("id")).first()[0]
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     return 0 if top is None else int(top) + 1
 

@@ -43,13 +43,15 @@ def dashboard_panels(readings: DataFrame, docs: DataFrame, start, end) -> DataFr
     panels give one row per point, stat panels one row per series and the
     counters one row each.
     """
+    humidity = S.humidity_series(readings, start, end)
     temps = S.combined_temperature_series(readings, start, end)
     parts = [
         _panel(S.threshold_bands(temps), "temperature", "series", "id", "time", band="band"),
-        _panel(S.humidity_series(readings, start, end), "humidity", "series", "id", "time"),
+        _panel(humidity, "humidity", "series", "id", "time"),
         _panel(S.wind_series(readings, start, end), "wind", "series", "id", "time"),
         _panel(S.combined_signal_series(readings, start, end), "signal", "series", "id", "time"),
         _panel(S.latest_value(temps), "latest", "series", time="time"),
+        _panel(S.humidity_gauge(humidity), "humidity_gauge", time="time", band=F.col("is_high")),
         _panel(S.reading_count(docs), "all_time_count", value="readings"),
         _panel(S.range_reading_count(readings, start, end), "window_count", value="readings"),
     ]

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from aerowx.operators import maintenance
@@ -79,8 +78,9 @@ def test_rewrite_and_swap_catalog_table(spark):
     assert [r["hex_ident"] for r in spark.table(name).collect()] == ["B"]
     assert spark.table(result["previous"]).count() == 2
     catalog.refresh_statistics(spark, name)
-    with pytest.raises(RuntimeError):
-        catalog.rewrite_table(spark, name, lambda m: m)
+    again = catalog.rewrite_table(spark, name, lambda m: m)
+    assert (again["before"], again["after"]) == (1, 1)
+    assert spark.table(result["previous"]).count() == 2 and spark.table(again["previous"]).count() == 1
 
 
 def test_catalog_views_and_table_jobs(spark):
