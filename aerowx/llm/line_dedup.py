@@ -92,11 +92,12 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     """Links (key, other) that connect all different lines that are alike.
 
     ``lines`` has (key, print, words), repeats included.  Within a block, each
-    line is first linked to its neighbour in the order of the SimHashes, which
-    already connects large groups of variants; then all pairs that are not yet
-    connected are compared.  So a group never yields all its pairs.
+    line is first linked to its neighbour in the order of the SimHashes and to
+    the line with the most copies, which already connects large groups of
+    variants; then all pairs that are not yet connected are compared.  So a
+    group does not yield all its pairs.
     """
-    distinct = lines.groupBy("key").agg(F.min("print").alias("print"), F.min(F.length("words")).alias("size"))
+    distinct = lines.groupBy("key").agg(F.min("print").alias("print"), F.min(F.length("words")).alias("size"), F.count("*").alias("copies"))
     width = 64 // BLOCKS
     blocks = F.array(
         *(F.shiftrightunsigned("print", n * width).bitwiseAND((1 << width) - 1) + (n << width) for n in range(BLOCKS))
@@ -106,13 +107,18 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         sizes = F.least(f"{a}.size", f"{b}.size") >= least_similarity * F.greatest(f"{a}.size", f"{b}.size")
         return sizes & (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= MOST_BITS)
 
-    order = Window.partitionBy("block").orderBy("print", "key")
+    block = Window.partitionBy("block")
+    order = block.orderBy("print", "key")
     line = ("key", "print", "size")
     neighbours = (
         distinct.withColumn("block", F.explode(blocks))
-        .select(*line, *(F.lead(c).over(order).alias(f"next_{c}") for c in line))
-        .select(F.struct(*line).alias("a"), F.struct(*(F.col(f"next_{c}").alias(c) for c in line)).alias("b"))
-        .where(close("a", "b"))
+        .select(
+            F.struct(*line).alias("a"),
+            F.struct(*(F.lead(c).over(order).alias(c) for c in line)).alias("next"),
+            F.max(F.struct("copies", *line)).over(block).alias("leader"),
+        )
+        .select("a", F.explode(F.array("next", F.struct(*(F.col(f"leader.{c}").alias(c) for c in line)))).alias("b"))
+        .where((F.col("a.key") != F.col("b.key")) & close("a", "b"))
         .select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
         .distinct()
     )
@@ -122,11 +128,19 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         .select("key", "print", "size", F.coalesce("component", "key").alias("group"))
         .withColumn("block", F.explode(blocks))
     )
-    apart = dealt.alias("a").join(
-        dealt.alias("b"),
-        (F.col("a.block") == F.col("b.block")) & (F.col("a.group") < F.col("b.group")) & close("a", "b"),
+    # A pair that agrees in several blocks meets in the first of them alone.
+    differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
+    first = F.lit(True)
+    for n in range(BLOCKS - 1):
+        first &= (F.col("a.block") < (n + 1) << width) | (differing.bitwiseAND(((1 << width) - 1) << (n * width)) != 0)
+    pairs = (
+        dealt.alias("a")
+        .join(
+            dealt.alias("b"),
+            (F.col("a.block") == F.col("b.block")) & (F.col("a.group") < F.col("b.group")) & close("a", "b") & first,
+        )
+        .select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
     )
-    pairs = apart.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
     return linked.unionByName(_alike(pairs, lines, least_similarity))
 
 
