@@ -141,3 +141,50 @@ def monthly_device_temperature(readings: DataFrame, as_of, device_id: str = GARA
         )
         .orderBy("month")
     )
+
+
+def _report_months(day: Column, is_first_instant: Column) -> Column:
+    """The months whose reports cover a time: its own and, at a month's first instant, the one before."""
+    month = F.trunc(day, "month")
+    return F.explode(F.when(is_first_instant, F.array(month, F.add_months(month, -1))).otherwise(F.array(month)))
+
+
+def monthly_figures(readings: DataFrame, messages: DataFrame, pattern: str = OUTDOOR) -> DataFrame:
+    """For every month with outdoor readings or messages, what that month's own report says.
+
+    Low, high, average and top wind are of the month alone.  As in the monthly
+    report, the first instant of the next month counts towards hot and freezing
+    days and the number of messages.
+    """
+    outdoor = readings.where(measurement_like(pattern) & F.col("time").isNotNull())
+    summary = outdoor.groupBy(_month().alias("month")).agg(
+        F.min("temperature_F").alias("monthly_low"),
+        F.max("temperature_F").alias("monthly_high"),
+        rounded_avg("temperature_F").alias("average"),
+        F.max("wind_speed_mph").alias("max_wind"),
+    )
+    extremes = (
+        outdoor.groupBy(_day().alias("day"), (F.col("time") == F.date_trunc("month", "time")).alias("first"))
+        .agg(F.max("temperature_F").alias("high"), F.min("temperature_F").alias("low"))
+        .select(_report_months(F.col("day"), F.col("first")).alias("month"), "day", "high", "low")
+        .groupBy("month", "day")
+        .agg(F.max("high").alias("high"), F.min("low").alias("low"))
+        .groupBy("month")
+        .agg(
+            F.count_if(F.col("high") > HOT_ABOVE).alias("hot_days"),
+            F.count_if(F.col("low") < FREEZING_BELOW).alias("freezing_days"),
+        )
+    )
+    heard = messages.where(F.col("parsed_time").isNotNull()).groupBy(
+        F.trunc("parsed_time", "month").alias("own"), (F.col("parsed_time") == F.date_trunc("month", "parsed_time")).alias("first")
+    ).agg(F.count("transmission_type").alias("messages"))
+    volume = (
+        heard.select(_report_months(F.col("own"), F.col("first")).alias("month"), "messages")
+        .groupBy("month")
+        .agg(F.sum("messages").alias("messages"))
+    )
+    months = summary.select("month").union(heard.select("own")).distinct()
+    none = {"hot_days": 0, "freezing_days": 0, "messages": 0}
+    return (
+        months.join(summary, "month", "left").join(extremes, "month", "left").join(volume, "month", "left").fillna(none)
+    )

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions.geometry import SRID, coordinate_pair, line_wkt
-from aerowx.operators.aircraft import locations, position_order
+from aerowx.operators.aircraft import DEFAULT_SLACK, locations, position_order
 
 BUCKET = "minute"
 # Silence after which an aircraft's next position starts a new flight.
@@ -110,45 +110,73 @@ def track_segments(messages: DataFrame, bucket: str = BUCKET) -> DataFrame:
     )
 
 
-def flight_sessions(messages: DataFrame, gap: dt.timedelta = FLIGHT_GAP, bucket: str = BUCKET) -> DataFrame:
+def flight_sessions(messages: DataFrame, gap: dt.timedelta = FLIGHT_GAP) -> DataFrame:
     """Each aircraft's track broken into flights wherever it is silent for more than ``gap``.
 
-    A position whose next position arrives more than ``gap`` later ends a
-    flight.  The flight number of a position is one plus the flight ends
-    before it, a running count over the aircraft's positions computed like the
-    numbering: counts per (aircraft, minute), offsets over those small counts,
-    and a running sum within the minute.  Positions without an arrival time
-    belong to no flight.
+    Two positions within one span of length ``gap`` never lie further apart, so
+    flights can only break between spans.  One aggregate per (aircraft, span)
+    therefore holds all that is needed, and the windows run over those small
+    rows.  Positions without an arrival time belong to no flight.
 
     Columns: hex_ident, flight, first_time, last_time, positions, min_altitude, max_altitude.
     """
-    timed = _numbered(messages, bucket).where(F.col("parsed_time").isNotNull())
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    ends = timed.withColumn(
-        "_ends",
-        F.coalesce((F.unix_micros("next_parsed_time") - F.unix_micros("parsed_time") > F.lit(gap_us)).cast("int"), F.lit(0)),
+    gap_us = gap // dt.timedelta(microseconds=1)
+    spans = (
+        locations(messages)
+        .where(F.col("parsed_time").isNotNull())
+        .groupBy("hex_ident", F.floor(F.unix_micros("parsed_time") / gap_us).alias("_span"))
+        .agg(
+            F.min("parsed_time").alias("first_time"),
+            F.max("parsed_time").alias("last_time"),
+            F.count(F.lit(1)).alias("positions"),
+            F.min("altitude").alias("min_altitude"),
+            F.max("altitude").alias("max_altitude"),
+        )
     )
-    # Timed positions only: ``_sub`` is NULL throughout, so the bucket is the minute.
-    per_bucket = ends.groupBy("hex_ident", "_bucket").agg(F.sum("_ends").alias("_n_ends"))
-    by_bucket = Window.partitionBy("hex_ident").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        F.col("hex_ident").alias("_hex"),
-        F.col("_bucket").alias("_b"),
-        F.coalesce(F.sum("_n_ends").over(by_bucket), F.lit(0)).alias("_ends_before"),
+    in_order = Window.partitionBy("hex_ident").orderBy("_span")
+    silence = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_order))
+    return (
+        spans.withColumn("_starts", F.coalesce((silence > gap_us).cast("int"), F.lit(1)))
+        .withColumn("flight", F.sum("_starts").over(in_order))
+        .groupBy("hex_ident", "flight")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("positions").alias("positions"),
+            F.min("min_altitude").alias("min_altitude"),
+            F.max("max_altitude").alias("max_altitude"),
+        )
     )
-    before_in_bucket = Window.partitionBy("hex_ident", "_bucket").orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
-    flights = ends.join(
-        offsets, F.col("hex_ident").eqNullSafe(F.col("_hex")) & (F.col("_bucket") == F.col("_b")), "inner"
-    ).select(
-        "hex_ident",
-        (F.lit(1) + F.col("_ends_before") + F.coalesce(F.sum("_ends").over(before_in_bucket), F.lit(0))).alias("flight"),
-        "parsed_time",
-        "altitude",
+
+
+def flight_callsign_sessions(
+    messages: DataFrame, gap: dt.timedelta = FLIGHT_GAP, slack: dt.timedelta = DEFAULT_SLACK
+) -> DataFrame:
+    """Each flight with every callsign its aircraft sent from ``slack`` before it to ``slack`` after it.
+
+    Flights without a callsign are left out, as are aircraft without an address.
+    Flights and callsign messages meet on (aircraft, hour), so that an aircraft
+    that is always on the air is spread over its hours.
+    """
+    pad = F.make_dt_interval(secs=F.lit(slack.total_seconds()))
+    flights = (
+        flight_sessions(messages, gap)
+        .where(F.col("hex_ident").isNotNull())
+        .withColumns({"_from": F.col("first_time") - pad, "_to": F.col("last_time") + pad})
+        .withColumn("_hour", F.explode(F.expr("sequence(date_trunc('hour', _from), date_trunc('hour', _to), interval 1 hour)")))
+    )
+    heard = messages.where((F.col("callsign") != "") & F.col("parsed_time").isNotNull()).select(
+        "hex_ident", "callsign", F.col("parsed_time").alias("_heard"), F.date_trunc("hour", "parsed_time").alias("_hour")
     )
-    return flights.groupBy("hex_ident", "flight").agg(
-        F.min("parsed_time").alias("first_time"),
-        F.max("parsed_time").alias("last_time"),
-        F.count(F.lit(1)).alias("positions"),
-        F.min("altitude").alias("min_altitude"),
-        F.max("altitude").alias("max_altitude"),
+    flight = {"first_time": "flight_start", "last_time": "flight_end"}
+    return (
+        flights.join(heard, ["hex_ident", "_hour"])
+        .where(F.col("_heard").between(F.col("_from"), F.col("_to")))
+        .withColumnsRenamed(flight)
+        .groupBy("hex_ident", "flight_start", "flight_end", "callsign", "positions", "min_altitude", "max_altitude")
+        .agg(F.min("_heard").alias("first_heard"), F.max("_heard").alias("last_heard"))
+        .select(
+            "hex_ident", "flight_start", "flight_end", "callsign", "positions", "min_altitude", "max_altitude",
+            "first_heard", "last_heard",
+        )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx.operators import aircraft as A
+from aerowx.operators import positions as P
 from aerowx.operators import tracks as T
 from aerowx.plans import defaults as D
 from aerowx.sources.tables import read_table
@@ -85,6 +86,21 @@ def flight_sessions(spark, tables_dir):
     return T.flight_sessions(messages(spark, tables_dir))
 
 
+def flight_callsign_sessions(spark, tables_dir):
+    """Each flight with every callsign heard from ten minutes before it to ten minutes after it."""
+    return T.flight_callsign_sessions(messages(spark, tables_dir))
+
+
+def complete_positions(spark, tables_dir):
+    """Every position with the callsign, speed, heading, climb rate and squawk last sent before it."""
+    return P.complete_positions(messages(spark, tables_dir))
+
+
+def traffic_density(spark, tables_dir):
+    """Positions, aircraft and altitude span per cell of an eighth of a degree."""
+    return P.traffic_density(messages(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the ``adsb_messages`` table, used by the tests to
 # check the Spark jobs.  Arrival times are stored with a zone; the Spark jobs
 # return UTC instants, so the SQL renders them as UTC timestamps.
@@ -218,7 +234,59 @@ WHERE parsed_time BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' AND TIMESTAMPTZ '
 GROUP BY 1
 """
 
+_TIMED = "SELECT * FROM adsb_messages WHERE lat IS NOT NULL AND hex_ident IS NOT NULL AND parsed_time IS NOT NULL"
+
+FLIGHTS_WITH_CALLSIGNS_SQL = f"""
+WITH gaps AS (
+  SELECT *, parsed_time - lag(parsed_time) OVER (PARTITION BY hex_ident ORDER BY parsed_time) > INTERVAL 30 MINUTE AS breaks
+  FROM ({_TIMED}) t
+), numbered AS (
+  SELECT *, SUM(CASE WHEN breaks THEN 1 ELSE 0 END) OVER (PARTITION BY hex_ident ORDER BY parsed_time) AS flight FROM gaps
+), flown AS (
+  SELECT hex_ident, flight, MIN(parsed_time) AS a, MAX(parsed_time) AS b, COUNT(*) AS positions,
+         MIN(altitude) AS low, MAX(altitude) AS high
+  FROM numbered GROUP BY hex_ident, flight
+)
+SELECT f.hex_ident, timezone('UTC', a) AS flight_start, timezone('UTC', b) AS flight_end, m.callsign, positions, low, high,
+       timezone('UTC', MIN(m.parsed_time)) AS first_heard, timezone('UTC', MAX(m.parsed_time)) AS last_heard
+FROM flown f JOIN adsb_messages m
+  ON m.hex_ident = f.hex_ident AND m.callsign <> ''
+ AND m.parsed_time BETWEEN a - INTERVAL 10 MINUTE AND b + INTERVAL 10 MINUTE
+GROUP BY f.hex_ident, a, b, m.callsign, positions, low, high
+"""
+
+
+COMPLETED_POSITIONS_SQL = """
+WITH l AS (SELECT row_number() OVER () AS n, * FROM adsb_messages WHERE lat IS NOT NULL),
+near AS (
+  SELECT l.n, m.* FROM l JOIN adsb_messages m
+    ON m.hex_ident = l.hex_ident AND m.parsed_time BETWEEN l.parsed_time - INTERVAL 10 MINUTE AND l.parsed_time
+), sent AS (
+  SELECT n,
+    (MAX({'t': parsed_time, 'v': callsign}) FILTER (callsign <> '')).v AS callsign,
+    (MAX({'t': parsed_time, 'v': ground_speed}) FILTER (ground_speed IS NOT NULL)).v AS ground_speed,
+    (MAX({'t': parsed_time, 'v': track}) FILTER (track IS NOT NULL)).v AS track,
+    (MAX({'t': parsed_time, 'v': vertical_rate}) FILTER (vertical_rate IS NOT NULL)).v AS vertical_rate,
+    (MAX({'t': parsed_time, 'v': squawk}) FILTER (squawk IS NOT NULL)).v AS squawk
+  FROM near GROUP BY n
+)
+SELECT l.hex_ident, timezone('UTC', l.parsed_time) AS parsed_time, l.lon, l.lat, l.altitude,
+       COALESCE(NULLIF(l.callsign, ''), s.callsign), COALESCE(l.ground_speed, s.ground_speed),
+       COALESCE(l.track, s.track), COALESCE(l.vertical_rate, s.vertical_rate), COALESCE(l.squawk, s.squawk)
+FROM l LEFT JOIN sent s USING (n)
+"""
+
+POSITIONS_PER_CELL_SQL = """
+SELECT FLOOR(CAST(lat AS DOUBLE) * 8) / 8 AS cell_lat, FLOOR(CAST(lon AS DOUBLE) * 8) / 8 AS cell_lon,
+       COUNT(*) AS positions, COUNT(DISTINCT hex_ident) AS aircraft, MIN(altitude), MAX(altitude)
+FROM adsb_messages WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "flight_callsign_sessions": FLIGHTS_WITH_CALLSIGNS_SQL,
+    "complete_positions": COMPLETED_POSITIONS_SQL,
+    "traffic_density": POSITIONS_PER_CELL_SQL,
     "label_message_types": MESSAGE_COUNTS_BY_TYPE_SQL,
     "locations": POSITIONS_SQL,
     "callsigns": CALLSIGN_SIGHTINGS_SQL,

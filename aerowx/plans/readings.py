@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerowx.operators import documents, filters, reports
+from aerowx.operators import climate, documents, filters, outages, reports
 from aerowx.plans import defaults as D
 from aerowx.schemas import READING_COLUMNS
 from aerowx.sources.materialized import written_once
@@ -96,6 +97,28 @@ def monthly_garage_temperature(spark, tables_dir):
     return reports.monthly_device_temperature(readings(spark, tables_dir), D.MONTHLY_AS_OF, reports.GARAGE)
 
 
+def hourly_climate_rollup(spark, tables_dir):
+    """Temperature in Fahrenheit, humidity and wind speed per device and hour, over the whole history."""
+    return climate.hourly_climate_rollup(readings(spark, tables_dir))
+
+
+def daily_rainfall(spark, tables_dir):
+    """Rain per gauge and day from the running totals that gauges send."""
+    return climate.daily_rainfall(readings(spark, tables_dir))
+
+
+def feed_outages(spark, tables_dir):
+    """Times when the sensor feed or the aircraft feed was silent for more than an hour."""
+    sensors = readings(spark, tables_dir).select(F.lit("sensors").alias("feed"), "time")
+    aircraft = read_table(spark, tables_dir, "adsb_messages").select(F.lit("aircraft").alias("feed"), F.col("parsed_time").alias("time"))
+    return outages.feed_outages(sensors.unionByName(aircraft))
+
+
+def report_backfill(spark, tables_dir):
+    """The monthly report's main figures for every month held."""
+    return reports.monthly_figures(readings(spark, tables_dir), read_table(spark, tables_dir, "adsb_messages"))
+
+
 # Reference SQL (DuckDB) over the ``weather_docs`` table, used by the tests to
 # check the Spark jobs.  READINGS_SQL states the import rules: a document must
 # be a JSON object with a measurement; time is text yyyy-MM-dd HH:mm:ss (space
@@ -233,7 +256,64 @@ LAST_FIVE_DAYS_SQL = _over_readings(
     "SELECT id, time FROM readings WHERE time BETWEEN TIMESTAMP '2026-11-26 00:00:00' AND TIMESTAMP '2026-12-01 00:00:00'"
 )
 
+_WITH_DOCUMENT = """
+FROM readings r JOIN (SELECT id, CAST(data AS JSON) AS j FROM weather_docs WHERE json_valid(data)) d ON r.id = d.id
+"""
+
+HOURLY_DEVICE_CLIMATE_SQL = _over_readings(f"""
+SELECT measurement, device_id, date_trunc('hour', time) AS hour, COUNT(*) AS readings, MIN(temp), MAX(temp), AVG(temp),
+       AVG(humidity), AVG(wind_speed_mph), MAX(wind_speed_mph)
+FROM (
+  SELECT r.*, COALESCE(temperature_F, ROUND(CAST({_number_sql('$.fields.temperature_C')} AS DECIMAL(20,6)) * 1.8 + 32, 6)) AS temp
+  {_WITH_DOCUMENT}
+) t
+WHERE time IS NOT NULL AND COALESCE(temp, humidity, wind_speed_mph) IS NOT NULL
+GROUP BY 1, 2, 3
+""")
+
+RAIN_PER_GAUGE_AND_DAY_SQL = _over_readings(f"""
+SELECT measurement, device_id, CAST(time AS DATE) AS day,
+       SUM(CASE WHEN before IS NULL THEN 0 WHEN total < before THEN total ELSE total - before END) AS rain
+FROM (
+  SELECT *, lag(total) OVER (PARTITION BY measurement, device_id ORDER BY time, total) AS before
+  FROM (SELECT r.*, {_number_sql('$.fields.rain_total')} AS total {_WITH_DOCUMENT}) t
+  WHERE time IS NOT NULL AND total IS NOT NULL
+) g
+GROUP BY 1, 2, 3
+""")
+
+SILENT_FEEDS_SQL = _over_readings("""
+SELECT feed, before, time, epoch(time - before) FROM (
+  SELECT feed, time, lag(time) OVER (PARTITION BY feed ORDER BY time) AS before
+  FROM (SELECT 'sensors' AS feed, time FROM readings UNION ALL SELECT 'aircraft', timezone('UTC', parsed_time) FROM adsb_messages) t
+  WHERE time IS NOT NULL
+) g WHERE time - before > INTERVAL 1 HOUR
+""")
+
+FIGURES_OF_EVERY_MONTH_SQL = _over_readings(f"""
+, outdoor AS (SELECT * FROM readings WHERE measurement LIKE '%3n1%' AND time IS NOT NULL),
+heard AS (SELECT timezone('UTC', parsed_time) AS time, transmission_type FROM adsb_messages WHERE parsed_time IS NOT NULL),
+months AS (SELECT DISTINCT date_trunc('month', time) AS m FROM (SELECT time FROM outdoor UNION ALL SELECT time FROM heard) t),
+own AS (
+  SELECT date_trunc('month', time) AS m, MIN(temperature_F) AS low, MAX(temperature_F) AS high,
+         {avg4_sql('temperature_F')} AS average, MAX(wind_speed_mph) AS wind
+  FROM outdoor GROUP BY 1
+), days AS (
+  SELECT m, CAST(time AS DATE) AS day, MAX(temperature_F) AS high, MIN(temperature_F) AS low
+  FROM months JOIN outdoor ON time BETWEEN m AND m + INTERVAL 1 MONTH GROUP BY 1, 2
+)
+SELECT CAST(m AS DATE) AS month, low, high, average, wind,
+       (SELECT COUNT(*) FROM days d WHERE d.m = months.m AND d.high > 89) AS hot_days,
+       (SELECT COUNT(*) FROM days d WHERE d.m = months.m AND d.low < 33) AS freezing_days,
+       (SELECT COUNT(transmission_type) FROM heard h WHERE h.time BETWEEN months.m AND months.m + INTERVAL 1 MONTH) AS messages
+FROM months LEFT JOIN own USING (m)
+""")
+
 REFERENCE_SQL = {
+    "hourly_climate_rollup": HOURLY_DEVICE_CLIMATE_SQL,
+    "daily_rainfall": RAIN_PER_GAUGE_AND_DAY_SQL,
+    "feed_outages": SILENT_FEEDS_SQL,
+    "report_backfill": FIGURES_OF_EVERY_MONTH_SQL,
     "select_fields": DOCUMENT_FIELDS_SQL,
     "filter_measurement": OUTDOOR_MODELS_SQL,
     "filter_tag": CHANNEL_C_SQL,
