@@ -1,11 +1,12 @@
 """Removal of lines that repeat across documents, exactly or nearly.
 
-Lines are normalised (case and punctuation go) and sketched: an exact hash, a
-64-bit SimHash of the words, and the words themselves at one character each.
-Equal lines are first reduced to one.  Of the rest, lines that agree in a block
-of SimHash bits are compared; a pair is linked if few of the other bits differ
-and the edit similarity of its words is high enough.  Of each connected group
-only the first occurrence stays.
+Lines are normalised (case and punctuation go) and sketched: an exact hash, the
+parity of the words in each of 64 hash buckets, and the words themselves at one
+character each.  Equal lines are first reduced to one.  Of the rest, lines that
+share a rare pair of adjacent words are compared.  An edit changes at most two
+such pairs, so the rarest pairs of a line, one more than the allowed edits can
+change, include one that every similar line lists too: none is missed.  Of each
+connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -24,17 +25,19 @@ from aerowx.session import ensure_checkpoint_dir, work_dir
 #: Lines of fewer words are common by nature and stay.
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Words of fewer bytes stand in most lines and say little about one.
-TELLING_BYTES = 4
-#: Differing SimHash bits beyond which the words are not compared.
-MOST_BITS = 12
-BLOCKS = 4
+#: Pairs of adjacent words tell lines apart; below this similarity too few survive and single words are used.
+LEAST_FOR_PAIRS = 0.8
+#: One line in so many is read to learn which pairs of words are common, in a table of 2 ** TABLE_BITS counts.
+SAMPLED = 16
+TABLE_BITS = 22
+#: Words are written as so many characters, from 0x800 on.
+CHARACTERS = 0xD000
 #: Everything ASCII but letters, digits and line breaks becomes a space.
 SPACED = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def line_sketches(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int, str]]:
-    """(line number, exact hash, SimHash, word characters) of every line that is long enough."""
+    """(line number, exact hash, word parities, word characters) of every line that is long enough."""
     split = [line.split() for line in text.lower().encode("utf-8", "replace").translate(SPACED).split(b"\n")]
     kept = [n for n, words in enumerate(split) if len(words) >= least_words]
     if not kept:
@@ -44,19 +47,8 @@ def line_sketches(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int,
     sizes = np.array([len(split[n]) for n in kept])
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    prints = np.empty(len(kept), np.uint64)
-    telling = (np.fromiter(map(len, words), np.int64, len(words)) >= TELLING_BYTES).astype(np.uint8)
-    first = 0
-    while first < len(kept):  # some 60,000 words at a time, or one line
-        last = max(first + 1, int(np.searchsorted(ends, starts[first] + 60_000, "right")))
-        part = slice(starts[first], ends[last - 1])
-        bits = np.unpackbits(hashes[part].view(np.uint8).reshape(-1, 8), axis=1) * telling[part, None]
-        each = starts[first:last] - starts[first]
-        ones, words_told = np.add.reduceat(bits, each, dtype=np.int32), np.add.reduceat(telling[part], each, dtype=np.int32)
-        prints[first:last] = np.packbits(2 * ones > words_told[:, None], axis=1).view(np.uint64)[:, 0]
-        first = last
-    # Two-byte characters, so that a line of words is a short string.
-    letters = (hashes % np.uint64(0x780) + np.uint64(0x80)).astype("<u2").tobytes().decode("utf-16-le")
+    prints = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), starts)
+    letters = (hashes % np.uint64(CHARACTERS) + np.uint64(0x800)).astype("<u2").tobytes().decode("utf-16-le")
     keys = [xxhash.xxh64_intdigest(b" ".join(split[n])) for n in kept]
     return [
         (n, key, print_, letters[a:b])
@@ -76,9 +68,75 @@ def _sketched(documents: DataFrame, least_words: int) -> DataFrame:
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInPandas(sketch, schema)
 
 
+def _runs(words: pd.Series, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` (1 or 2) words, the line that each stands in, and the lines' sizes."""
+    sizes = words.str.len().to_numpy(np.int64)
+    codes = np.frombuffer("".join(words).encode("utf-16-le"), "<u2").astype(np.uint64)
+    line = np.repeat(np.arange(len(words)), sizes)
+    if length == 2:
+        inside = line[1:] == line[:-1]
+        codes, line = (codes[:-1] << np.uint64(16) | codes[1:])[inside], line[1:][inside]
+    codes = (codes ^ codes >> np.uint64(15)) * np.uint64(0x9E3779B97F4A7C15)
+    return codes ^ codes >> np.uint64(32), line, sizes
+
+
+def _common_runs(lines: DataFrame, length: int) -> np.ndarray:
+    """How often runs of words occur in a sample of the lines, by the top bits of their hashes."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places, counts = np.unique(_runs(batch["words"], length)[0] >> np.uint64(64 - TABLE_BITS), return_counts=True)
+            yield pd.DataFrame({"place": places.astype(np.int32), "seen": counts})
+
+    sample = lines.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("words").mapInPandas(count, "place int, seen long")
+    found = sample.groupBy("place").agg(F.least(F.sum("seen"), F.lit(255)).cast("int").alias("seen")).where("seen > 1").toPandas()
+    table = np.zeros(1 << TABLE_BITS, np.uint8)
+    table[found["place"].to_numpy(np.int64)] = found["seen"].to_numpy(np.uint8)
+    return table
+
+
+def _rare_runs(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """(run, key, print, size, copies) for the rarest runs of words of each line, as many as similar lines need to share one.
+
+    With n words and a share s of edits allowed, edits change at most 2sn pairs
+    of words (sn single words) in either line.  Any order of the runs that is
+    the same for all lines would do; by rarity, few unlike lines meet.
+    """
+    length = 2 if least_similarity >= LEAST_FOR_PAIRS else 1
+    common = _common_runs(lines, length)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 5000):
+                part = batch.iloc[at : at + 5000]
+                copies = part.groupby("key").size()
+                part = part.drop_duplicates("key")
+                hashes, line, sizes = _runs(part["words"], length)
+                # Line, count in the sample and hash in one number, in this order.
+                ranks = common[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24)
+                ranks = np.sort(line.astype(np.uint64) << np.uint64(48) | ranks)
+                line = (ranks >> np.uint64(48)).astype(np.int64)
+                place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(part)))[line]
+                needed = (length * (1 - least_similarity) * sizes + 1e-9).astype(np.int64) + 1
+                kept = (place < needed[line]) & np.r_[True, ranks[1:] != ranks[:-1]][: len(ranks)]
+                line = line[kept]
+                yield pd.DataFrame({
+                    "run": (ranks[kept] & np.uint64((1 << 48) - 1)).astype(np.int64), "key": part["key"].to_numpy()[line],
+                    "print": part["print"].to_numpy()[line], "size": sizes[line],
+                    "copies": copies[part["key"]].to_numpy()[line],
+                })
+
+    return lines.select("key", "print", "words").mapInPandas(rarest, "run long, key long, print long, size int, copies int")
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
     """The pairs (key, other) whose words have the edit similarity."""
-    words = lines.groupBy("key").agg(F.first("words").alias("words"))
+    spark = lines.sparkSession
+    path = work_dir(spark, "pairs")
+    pairs.distinct().write.parquet(path)
+    pairs = spark.read.parquet(path)
+    named = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
+    words = lines.join(named, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
     apart = f"levenshtein(words, other_words, int({1 - least_similarity} * greatest(length(words), length(other_words)) + 1e-9))"
     return (
         pairs.join(words, "key")
@@ -91,55 +149,59 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
 def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Links (key, other) that connect all different lines that are alike.
 
-    ``lines`` has (key, print, words), repeats included.  Within a block, each
-    line is first linked to its neighbour in the order of the SimHashes and to
-    the line with the most copies, which already connects large groups of
-    variants; then all pairs that are not yet connected are compared.  So a
-    group does not yield all its pairs.
+    ``lines`` has (key, print, words), repeats included.  Among the lines that
+    share a rare run of words, each is first linked to its neighbour in the
+    order of the parities and to the line with the most copies, which already
+    connects large groups of variants; then all pairs that are not yet
+    connected are compared.  So a group does not yield all its pairs.
     """
-    distinct = lines.groupBy("key").agg(F.min("print").alias("print"), F.min(F.length("words")).alias("size"), F.count("*").alias("copies"))
-    width = 64 // BLOCKS
-    blocks = F.array(
-        *(F.shiftrightunsigned("print", n * width).bitwiseAND((1 << width) - 1) + (n << width) for n in range(BLOCKS))
-    )
+    spark = lines.sparkSession
 
     def close(a: str, b: str) -> Column:
-        sizes = F.least(f"{a}.size", f"{b}.size") >= least_similarity * F.greatest(f"{a}.size", f"{b}.size")
-        return sizes & (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= MOST_BITS)
+        # An exchanged word changes two parities at most, an added one changes one.
+        longer, shorter = F.greatest(f"{a}.size", f"{b}.size"), F.least(f"{a}.size", f"{b}.size")
+        edits = F.floor((1 - least_similarity) * longer + 1e-9)
+        differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
+        return (longer - shorter <= edits) & (differing <= 2 * edits - (longer - shorter))
 
-    block = Window.partitionBy("block")
-    order = block.orderBy("print", "key")
     line = ("key", "print", "size")
-    neighbours = (
-        distinct.withColumn("block", F.explode(blocks))
+    run = Window.partitionBy("run")
+    order = run.orderBy("print", "key")
+    path = work_dir(spark, "runs")
+    (
+        _rare_runs(lines, least_similarity)
+        .repartition("run")  # once, for the copies and the windows
+        .groupBy("run", *line)
+        .agg(F.sum("copies").alias("copies"))
         .select(
+            "run",
             F.struct(*line).alias("a"),
             F.struct(*(F.lead(c).over(order).alias(c) for c in line)).alias("next"),
-            F.max(F.struct("copies", *line)).over(block).alias("leader"),
+            F.max(F.struct("copies", *line)).over(run).alias("leader"),
+            F.count("*").over(run).alias("lines"),
         )
-        .select("a", F.explode(F.array("next", F.struct(*(F.col(f"leader.{c}").alias(c) for c in line)))).alias("b"))
-        .where((F.col("a.key") != F.col("b.key")) & close("a", "b"))
-        .select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
-        .distinct()
+        .where("lines > 1")
+        .select("run", "a", *(F.when(close("a", b), F.col(f"{b}.key")).alias(b) for b in ("next", "leader")))
+        .write.parquet(path)
     )
-    linked = _alike(neighbours, lines, least_similarity).checkpoint()
+    shared = spark.read.parquet(path)
+    near = (
+        shared.select(F.col("a.key").alias("one"), F.explode(F.array("next", "leader")).alias("two"))
+        .where("one != two")
+        .select(F.least("one", "two").alias("key"), F.greatest("one", "two").alias("other"))
+    )
+    linked = _alike(near, lines, least_similarity).checkpoint()
+    path = work_dir(spark, "groups")  # read back with its size known, so that a small table is copied
+    connected_components(linked).write.parquet(path)
     dealt = (
-        distinct.join(connected_components(linked), F.col("key") == F.col("node"), "left")
-        .select("key", "print", "size", F.coalesce("component", "key").alias("group"))
-        .withColumn("block", F.explode(blocks))
+        shared.select("run", "a.*")
+        .join(spark.read.parquet(path), F.col("key") == F.col("node"), "left")
+        .select("run", *line, F.coalesce("component", "key").alias("group"))
     )
-    # A pair that agrees in several blocks meets in the first of them alone.
-    differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
-    first = F.lit(True)
-    for n in range(BLOCKS - 1):
-        first &= (F.col("a.block") < (n + 1) << width) | (differing.bitwiseAND(((1 << width) - 1) << (n * width)) != 0)
     pairs = (
         dealt.alias("a")
-        .join(
-            dealt.alias("b"),
-            (F.col("a.block") == F.col("b.block")) & (F.col("a.group") < F.col("b.group")) & close("a", "b") & first,
-        )
-        .select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
+        .join(dealt.alias("b"), (F.col("a.run") == F.col("b.run")) & (F.col("a.group") < F.col("b.group")) & close("a", "b"))
+        .select(F.least("a.key", "b.key").alias("key"), F.greatest("a.key", "b.key").alias("other"))
     )
     return linked.unionByName(_alike(pairs, lines, least_similarity))
 

@@ -92,6 +92,34 @@ def test_lines_keep_their_first_occurrence(spark):
     assert found[2]["removed_lines"] == [0] and found[1]["removed_lines"] == [] and found[1]["line"] == 9
 
 
+def test_all_similar_lines_are_linked(spark):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(11)
+    lines = []
+    for size in [5, 6, 9, 10, 14, 15, 25, 50] * 12:  # each line with a variant that has as many edits as are allowed, or one more
+        line = [f"w{rng.randrange(400)}" for _ in range(size)]
+        other = list(line)
+        for place in rng.sample(range(size), size // 5 + rng.randrange(2)):
+            other[place] = rng.choice(["new", f"{line[place]} new", "", "other"])
+        lines += [line, " ".join(other).split()]
+    lines = [x for x in lines if len(x) >= 5]
+    links = [(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if abs(len(a) - len(b)) <= 13 and 5 * edits(a, b) <= max(len(a), len(b))]
+    least = list(range(len(lines)))
+    for _ in lines:
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    documents = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    found = {r["doc_id"] for r in line_dedup.drop_repeated_lines(documents).where("size(removed_lines) > 0").collect()}
+    assert len(links) > 40 and found == {i for i, first in enumerate(least) if i != first}
+
+
 def test_sketches_estimate_and_merge(spark):
     a, b = [" ".join(f"w{n}" for n in range(*span)) for span in ((0, 900), (300, 1200))]
     row = spark.createDataFrame([(a, b, None, " ")], "a string, b string, c string, d string")
