@@ -45,9 +45,9 @@ def site_rule(host: str, path: str, verdict: str) -> Rule:
 
 
 def phrase_rule(phrase: str, verdict: str = BLOCK) -> Rule:
-    """Fits URLs that hold the words of a phrase in a row, whatever stands between them."""
+    """Fits URLs that hold the words of a phrase in a row, whatever their case and what stands between them."""
     words = _words(phrase)
-    return Rule(rf"(?:^|[^a-z0-9]){NOT_WORD.join(words)}(?:[^a-z0-9]|$)", verdict, None, words)
+    return Rule(rf"(?i)(?:^|[^a-z0-9]){NOT_WORD.join(words)}(?:[^a-z0-9]|$)", verdict, None, words)
 
 
 #: Phrases of unwanted sites.

@@ -141,6 +141,7 @@ def test_urls_take_the_longest_site_rule(spark):
         "http://www.Example.com/en/a?x": ("www.example.com/en/", "allow"), "http://blog.example.com/en/": ("example.com/en/", "block"),
         "http://shop.com/x": ("com/", "allow"), "ftp://a.net/es/q": ("net/es/", "block"), "http://a.net/de": (None, "allow"),
         "http://casino.org/": (None, "block"), "http://casinos.org/": (None, "allow"), "nothing": (None, "allow"), None: (None, "allow"),
+        "http://a.org/Casino/": (None, "block"), "http://a.org/x/FREE-Bets": (None, "block"), "http://example.com/EN/": ("com/", "allow"),
     }
     rules = jobs.SITE_RULES + [url_rules.phrase_rule(p) for p in url_rules.UNWANTED]
     pages = spark.createDataFrame([(u, "x") for u in urls] * 2, "url string, rule string")
