@@ -5,14 +5,16 @@ Texts are therefore compared as templates: each of these becomes a typed
 placeholder, and windows of template words are joined by their hashes.  An item
 counts as found if the document has most of its windows and fills its slots
 consistently, the same value of the item always by the same value of its own.
+Where a document as a whole is not consistent, each occurrence is looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowx.llm.shingles import bind, shingle_hashes
+from aerowx.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 5
 #: Share of an item's windows that a document must have.
@@ -47,7 +49,7 @@ def _is_slot(word: Column) -> Column:
 
 
 def windows(text: Column, words: int = WINDOW_WORDS) -> Column:
-    """A text's template windows: array of (hash, slots), ``slots`` null where there are none."""
+    """A text's template windows: array of (hash, at, slots), ``slots`` null where there are none."""
 
     def of(each: Column) -> Column:
         hashes = shingle_hashes(
@@ -55,14 +57,48 @@ def windows(text: Column, words: int = WINDOW_WORDS) -> Column:
         )
         filled = F.transform(
             hashes,
-            lambda h, i: F.struct(h.alias("hash"), F.filter(F.slice(each, i + 1, words), _is_slot).alias("slots")),
+            lambda h, i: F.struct(h.alias("hash"), i.alias("at"), F.filter(F.slice(each, i + 1, words), _is_slot).alias("slots")),
         )
-        plain = F.transform(hashes, lambda h: F.struct(h.alias("hash"), F.lit(None).cast("array<string>").alias("slots")))
+        none = F.lit(None).cast("array<string>").alias("slots")
+        plain = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"), none))
         return F.when(F.exists(each, _is_slot), filled).otherwise(plain)
 
     return bind(template_words(text), of)
 
 
+def _consistent(filled: Column) -> Column:
+    """Whether each item value of the distinct (item_slots, slots) has one value of the document."""
+    return F.size(F.array_distinct(F.transform(filled, lambda p: p["item_slots"]))) == F.size(filled)
+
+
+def _occurrences(found: DataFrame, keys: list[str], least_share: float) -> DataFrame:
+    """(keys, found) for the items of which a document has a consistent occurrence.
+
+    ``found`` has the matching windows with their places ``at`` and ``item_at``.
+    The windows of an occurrence are shifted alike, or nearly so where words were
+    added or left out.  So the windows of each shift are checked, and those of
+    each range of shifts; there, a window that matches several times counts at
+    the shift that most windows have.
+    """
+    reach = F.greatest(F.lit(1), F.floor((1 - least_share) * F.col("size")))
+    shift = F.col("at") - F.col("item_at")
+    near = F.floor(shift / reach)
+    parts = F.array(*(F.struct(F.lit(kind).alias("kind"), n.cast("long").alias("n")) for kind, n in ((0, shift), (1, near), (1, near + 1))))
+    match = F.struct("hash", F.arrays_zip("item_slots", "slots").alias("filled"))
+    return (
+        found.withColumn("shift", shift)
+        .withColumn("alike", F.count("*").over(Window.partitionBy(*keys, "shift")))
+        .withColumn("part", F.explode(parts))
+        .groupBy(*keys, "part", "item_at")
+        .agg(F.max_by(match, F.struct("alike", "shift")).alias("match"))
+        .groupBy(*keys, "part")
+        .agg(F.count_distinct("match.hash").alias("found"), F.array_distinct(F.flatten(F.collect_set("match.filled"))).alias("filled"))
+        .where((F.col("found") >= least_share * F.col("size")) & _consistent(F.col("filled")))
+        .groupBy(*keys)
+        .agg(F.max("found").alias("found"))
+    )
+
+
 def contaminated(
     documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, words: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -74,22 +110,37 @@ def contaminated(
     count once, other columns are ignored, and null or empty texts hold nothing.
     An item shorter than a window is only found in a document that is no longer.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     items = benchmark.select("item_id", F.inline(windows(F.col("text"), words))).distinct()
     sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("size"))
-    items = items.withColumnRenamed("slots", "item_slots").join(sizes, "item_id")
+    items = items.withColumnsRenamed({"slots": "item_slots", "at": "item_at"}).join(sizes, "item_id")
     if items.count() <= SMALL_TABLE:
         items = F.broadcast(items)
-    found = documents.select("doc_id", F.inline(windows(F.col("text"), words))).join(items, "hash")
+    keys = ["doc_id", "item_id", "size"]
+
+    def matches(texts: DataFrame) -> DataFrame:
+        return texts.select("doc_id", F.inline(windows(F.col("text"), words))).join(items, "hash")
+
     none = F.array().cast("array<string>")
     same = F.coalesce("slots", none) == F.coalesce("item_slots", none)
-    filled = F.arrays_zip("item_slots", "slots")
-    grouped = found.groupBy("doc_id", "item_id", "size").agg(
-        F.count_distinct("hash").alias("found"),
-        F.count_distinct(F.when(same, F.col("hash"))).alias("verbatim"),
-        F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"),
+    grouped = (
+        matches(documents)
+        .groupBy(*keys)
+        .agg(
+            F.count_distinct("hash").alias("found"),
+            F.count_distinct(F.when(same, F.col("hash"))).alias("verbatim"),
+            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"),
+        )
+        .where(F.col("found") >= least_share * F.col("size"))
+        .select(*keys, "found", (F.col("verbatim") >= least_share * F.col("size")).alias("verbatim"), _consistent(F.col("filled")).alias("consistent"))
+        .checkpoint()
     )
-    consistent = F.size(F.array_distinct(F.transform("filled", lambda p: p["item_slots"]))) == F.size("filled")
-    verbatim = F.col("verbatim") >= least_share * F.col("size")
-    return grouped.where((F.col("found") >= least_share * F.col("size")) & (consistent | verbatim)).select(
-        "doc_id", "item_id", (F.col("found") / F.col("size")).alias("share"), verbatim.alias("verbatim")
+    settled = F.coalesce(F.col("consistent"), F.lit(False)) | F.col("verbatim")
+    open_pairs = grouped.where(~settled).select(*keys)
+    again = matches(documents.join(open_pairs.select("doc_id").distinct(), "doc_id", "left_semi")).join(open_pairs, keys, "left_semi")
+    return (
+        grouped.where(settled)
+        .select(*keys, "found", "verbatim")
+        .unionByName(_occurrences(again, keys, least_share).withColumn("verbatim", F.lit(False)))
+        .select("doc_id", "item_id", (F.col("found") / F.col("size")).alias("share"), "verbatim")
     )

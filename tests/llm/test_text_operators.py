@@ -175,6 +175,17 @@ def test_reworded_questions_are_found(spark):
     assert found == {(1, 1): True, (2, 1): False}
 
 
+def test_each_variant_of_a_question_counts(spark):
+    item = "a pen costs 3 dollars and a book of the same shop costs 5 dollars and a bag is free so how much is all of it"
+    first, second = item.replace("3", "4").replace("5", "8"), item.replace("3", "6").replace("5", "9")
+    longer = second.replace("same shop", "same old shop")
+    texts = {1: first, 2: f"{first}. {second}", 3: f"{first}. {longer}", 4: "a pen costs 4 dollars and a bag", 5: f"{longer}. {longer.replace('6', '7')}"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contaminated(documents, benchmark).collect()
+    assert {(r["doc_id"], r["verbatim"]) for r in found} == {(1, False), (2, False), (3, False), (5, False)} and len(found) == 4
+
+
 def test_pieces_equal_the_library_and_read_back(spark, odd_documents):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
