@@ -30,12 +30,14 @@ UNITS = [
 ]
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, starts: bool = False) -> Column:
     """A text's lower-cased words; numbers, names and units start with their placeholder.
 
-    A name is a capitalised word inside a sentence, a unit follows a number.
+    A name is a capitalised word inside a sentence, with ``starts`` also one that
+    begins a sentence; a unit follows a number.
     """
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
+    before = r"(?<![\p{L}\p{M}\p{N}_])" if starts else r"(?<=[\p{Ll}\p{N},;] )"
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{before}(?=\p{{Lu}}\p{{Ll}})", NAME)
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     numbers = F.regexp_replace(named, r"(?<=[0-9])[.,:](?=[0-9])", "_")
     numbers = F.regexp_replace(numbers, rf"(?<=[0-9]) ?(?=(?:{units})(?![\p{{L}}\p{{N}}]))", f" {UNIT}")
@@ -48,7 +50,7 @@ def _is_slot(word: Column) -> Column:
     return word < F.lit("\u0004")
 
 
-def windows(text: Column, words: int = WINDOW_WORDS) -> Column:
+def windows(text: Column, words: int = WINDOW_WORDS, starts: bool = False) -> Column:
     """A text's template windows: array of (hash, at, slots), ``slots`` null where there are none."""
 
     def of(each: Column) -> Column:
@@ -63,7 +65,16 @@ def windows(text: Column, words: int = WINDOW_WORDS) -> Column:
         plain = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"), none))
         return F.when(F.exists(each, _is_slot), filled).otherwise(plain)
 
-    return bind(template_words(text), of)
+    return bind(template_words(text, starts), of)
+
+
+def _all_windows(text: Column, words: int) -> Column:
+    """The windows of both templates, without and with names that begin a sentence; equal ones once."""
+
+    def both(plain: Column) -> Column:
+        return F.concat(plain, F.filter(windows(text, words, True), lambda w: w["hash"] != F.get(plain, w["at"])["hash"]))
+
+    return bind(windows(text, words), both)
 
 
 def _consistent(filled: Column) -> Column:
@@ -108,18 +119,20 @@ def contaminated(
     ``verbatim`` says that enough of them have the item's own values.  Items and
     documents are rows of (doc_id, text) and (item_id, text); repeated rows
     count once, other columns are ignored, and null or empty texts hold nothing.
-    An item shorter than a window is only found in a document that is no longer.
+    A word that begins a sentence may be a name or not, so each item is looked for
+    both ways.  An item shorter than a window is only found in a document that is no longer.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    items = benchmark.select("item_id", F.inline(windows(F.col("text"), words))).distinct()
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("size"))
-    items = items.withColumnsRenamed({"slots": "item_slots", "at": "item_at"}).join(sizes, "item_id")
+    templates = [benchmark.select("item_id", F.lit(s).alias("starts"), F.inline(windows(F.col("text"), words, s))) for s in (False, True)]
+    items = templates[0].unionByName(templates[1]).distinct()
+    sizes = items.groupBy("item_id", "starts").agg(F.count_distinct("hash").alias("size"))
+    items = items.withColumnsRenamed({"slots": "item_slots", "at": "item_at"}).join(sizes, ["item_id", "starts"])
     if items.count() <= SMALL_TABLE:
         items = F.broadcast(items)
-    keys = ["doc_id", "item_id", "size"]
+    keys = ["doc_id", "item_id", "starts", "size"]
 
     def matches(texts: DataFrame) -> DataFrame:
-        return texts.select("doc_id", F.inline(windows(F.col("text"), words))).join(items, "hash")
+        return texts.select("doc_id", F.inline(_all_windows(F.col("text"), words))).join(items, "hash")
 
     none = F.array().cast("array<string>")
     same = F.coalesce("slots", none) == F.coalesce("item_slots", none)
@@ -142,5 +155,6 @@ def contaminated(
         grouped.where(settled)
         .select(*keys, "found", "verbatim")
         .unionByName(_occurrences(again, keys, least_share).withColumn("verbatim", F.lit(False)))
-        .select("doc_id", "item_id", (F.col("found") / F.col("size")).alias("share"), "verbatim")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("found") / F.col("size")).alias("share"), F.max("verbatim").alias("verbatim"))
     )

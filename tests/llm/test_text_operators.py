@@ -186,6 +186,16 @@ def test_each_variant_of_a_question_counts(spark):
     assert {(r["doc_id"], r["verbatim"]) for r in found} == {(1, False), (2, False), (3, False), (5, False)} and len(found) == 4
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    item = "Tom has 5 apples and 3 pears. Tom eats 2 apples. How many pieces of fruit does Tom have left?"
+    once = "Anna walks 4 miles to school. Anna walks home again by the same way. How many miles is that?"
+    texts = {1: item.replace("Tom", "Ben"), 2: item, 3: once.replace("Anna", "Carla")}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, once)], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.contaminated(documents, benchmark).collect())
+    assert found == [(1, 1, False), (2, 1, True), (3, 2, False)]
+
+
 def test_pieces_equal_the_library_and_read_back(spark, odd_documents):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
