@@ -1,7 +1,8 @@
 """The main text of web pages, by composite text density.
 
 The page becomes a tree.  What is boilerplate by its element or its class
-(menus, footers, forms, adverts, comments ...) is left out.  Each remaining
+(menus, footers, forms, adverts, comments ...) is left out, unless it turns out
+to hold the article.  Each remaining
 node has a density: its characters for each tag, lowered by the share that
 stands in links.  Article bodies are nodes whose children are dense, so the
 subtree with the largest sum of child densities wins; neighbours of the same
@@ -51,6 +52,8 @@ BOILERPLATE_NAMES = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "promotion",
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of them that may well hold more text than the article.
+THREAD_NAMES = {"comment", "comments", "disqus"}
 #: Elements that hold the page or the article, whatever their names say.
 WHOLE = {"html", "body", "main", "article"}
 
@@ -58,21 +61,58 @@ WHOLE = {"html", "body", "main", "article"}
 class Node:
     """An element: its place in the tree and what its subtree holds."""
 
-    __slots__ = ("name", "kind", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("name", "kind", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "plain", "titled")
 
     def __init__(self, name: str, kind: str, parent: Node | None, dropped: bool):
         self.name, self.kind, self.parent, self.dropped = name, kind, parent, dropped
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.plain, self.titled = 0, name in ("h1", "article", "main")
+
+
+def _marks(names: str) -> set[str]:
+    return BOILERPLATE_NAMES.intersection(re.split(r"[\W_]+", names.lower())) if names else set()
 
 
 def _is_boilerplate(name: str, names: str, parent: Node) -> bool:
     if name in WHOLE:
         return False
-    if name in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(re.split(r"[\W_]+", names.lower())):
-        return True
-    return name == "header" and not _inside(parent, "article")
+    return name in BOILERPLATE or bool(_marks(names)) or name == "header" and not _inside(parent, "article")
+
+
+def _restore(nodes: list[Node], texts: list[tuple[Node, int, str]]) -> None:
+    """Take back what was dropped by its name or as a form but holds the article.
+
+    Such a container has most of the page's text outside links, and the title or
+    article element, or next to nothing is left without it.  An article element
+    inside something dropped stays unless its own name marks boilerplate.
+    """
+    left, linked = 0, set()
+    for node in nodes:
+        if node.name == "a" or id(node.parent) in linked:
+            linked.add(id(node))
+    for node, _, text in texts:
+        if id(node) not in linked:
+            size = len(text.strip())
+            node.plain += size
+            left += 0 if node.dropped else size
+    for node in reversed(nodes[1:]):
+        if node.name != "head":
+            node.parent.plain += node.plain
+            node.parent.titled |= node.titled
+    for node in nodes[1:]:
+        if not node.dropped:
+            continue
+        marks = _marks(node.kind)
+        if node.name in ("article", "main"):
+            node.dropped = bool(marks)
+        elif not _is_boilerplate(node.name, node.kind, node.parent):
+            node.dropped = node.parent.dropped
+        elif node.name == "form" or marks and node.name not in BOILERPLATE:
+            alone = left == 0 if marks & THREAD_NAMES else 10 * left < node.plain
+            holds = 2 * node.plain > nodes[0].plain and (node.titled or alone)
+            node.dropped = node.parent.dropped or not holds
 
 
 def _inside(node: Node | None, name: str) -> Node | None:
@@ -98,7 +138,7 @@ def parse(page: str) -> tuple[Node, list[Node], list[tuple[Node, int, str]]]:
     while at <= len(page):
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text and not here.dropped:
+        if text:
             texts.append((here, block, html.unescape(text) if "&" in text else text))
         if not found:
             break
@@ -127,7 +167,8 @@ def parse(page: str) -> tuple[Node, list[Node], list[tuple[Node, int, str]]]:
         nodes.append(node)
         if name not in VOID and not found["attributes"].endswith("/"):
             here = node
-    return root, nodes, texts
+    _restore(nodes, texts)
+    return root, nodes, [t for t in texts if not t[0].dropped]
 
 
 def _measure(nodes: list[Node], texts: list[tuple[Node, int, str]], body: Node) -> None:

@@ -215,6 +215,17 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Title & more\nFirst paragraph, long enough to count.\nSecond one.", 2: "", 3: "", 4: "no markup", 5: "deep"}
 
 
+def test_articles_in_containers_with_boilerplate_names():
+    article = "<h2>Title</h2><p>First paragraph, long enough to count.</p><p>Second one, which is about as long.</p>"
+    text = "Title\nFirst paragraph, long enough to count.\nSecond one, which is about as long."
+    menu, comments = '<ul class="menu"><li>Home</li></ul>', f'<div class="comments">{"<p>A reader wrote this.</p>" * 20}</div>'
+    assert html_text.main_text(f'<body>{menu}<div class="content no-sidebar"><article>{article}</article></div></body>') == text
+    assert html_text.main_text(f"<body><form>{menu}<div>{article}</div></form></body>") == text
+    assert html_text.main_text(f'<body><div class="ad">Buy<article>{article}</article></body>') == text
+    assert html_text.main_text(f"<body><div>{article}</div>{comments}</body>") == text
+    assert html_text.main_text(f'<body><div class="has-comments"><div>{article}</div></div></body>') == text
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001, odd_documents):
     tables = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     scored = jobs.document_quality(spark, sf001).join(tables[1], "doc_id").where("held_out").collect()
