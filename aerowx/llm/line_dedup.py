@@ -11,6 +11,7 @@ connected group only the first occurrence stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from aerowx.llm.components import connected_components
 from aerowx.session import ensure_checkpoint_dir, work_dir
 
-#: Lines of fewer words are common by nature and stay.
+#: Lines of fewer words are common by nature and stay, unless they have this many letters for each word asked for.
 LEAST_WORDS = 5
+LETTERS_A_WORD = 8
+#: Characters of scripts without spaces (Thai to Tibetan, Burmese, Khmer, kana, Han); each counts as half a word.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3006-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 LEAST_SIMILARITY = 0.8
 #: Pairs of adjacent words tell lines apart; below this similarity too few survive and single words are used.
 LEAST_FOR_PAIRS = 0.8
@@ -36,10 +41,20 @@ CHARACTERS = 0xD000
 SPACED = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def _is_long(words: list[bytes], least_words: int, unspaced: bool) -> bool:
+    count = len(words)
+    if unspaced:
+        count -= sum(len(w) < 5 and UNSPACED.fullmatch(w.decode()) is not None for w in words if w[0] >= 0xE0) / 2
+    return count >= least_words or len(b"".join(words).decode()) >= LETTERS_A_WORD * least_words
+
+
 def line_sketches(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int, str]]:
     """(line number, exact hash, word parities, word characters) of every line that is long enough."""
+    unspaced = not text.isascii() and UNSPACED.search(text) is not None
+    if unspaced:
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
     split = [line.split() for line in text.lower().encode("utf-8", "replace").translate(SPACED).split(b"\n")]
-    kept = [n for n, words in enumerate(split) if len(words) >= least_words]
+    kept = [n for n, words in enumerate(split) if words and _is_long(words, least_words, unspaced)]
     if not kept:
         return []
     words = [w for n in kept for w in split[n]]
@@ -212,8 +227,8 @@ def drop_repeated_lines(
     """Cut repeated lines out of ``text``; add ``removed_lines``, their numbers from 0, in order.
 
     Of each group of similar lines the occurrence with the lowest doc_id and
-    line number stays.  Lines of fewer than ``least_words`` words stay, and so
-    do documents that lose every line.  Null and empty texts are unchanged, as
+    line number stays.  Lines of fewer than ``least_words`` words stay if they
+    are short in letters too, and so do documents that lose every line.  Null and empty texts are unchanged, as
     are documents without an id.  Rows that share an id are one document.
     """
     spark = documents.sparkSession

@@ -92,6 +92,16 @@ def test_lines_keep_their_first_occurrence(spark):
     assert found[2]["removed_lines"] == [0] and found[1]["removed_lines"] == [] and found[1]["line"] == 9
 
 
+def test_long_lines_of_few_words_are_compared(spark):
+    # Made up for the test: a Chinese sentence, its variant, a Thai one, a short heading and two long words.
+    chinese, thai = "今天天气很好，我们一起去公园散步吧。", "วันนี้อากาศดีมากเราไปเดินเล่นกันเถอะ"
+    words = "Donaudampfschifffahrtsgesellschaft Kraftfahrzeughaftpflichtversicherung"
+    texts = [f"{chinese}\n{thai}\n公园散步吧\n{words}", f"{chinese.replace('公', '花')}\n{thai}\n公园散步吧\n{words}\nthree short words"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents).collect()}
+    assert found == {0: texts[0], 1: "公园散步吧\nthree short words"}
+
+
 def test_all_similar_lines_are_linked(spark):
     def edits(a, b):
         row = list(range(len(b) + 1))
