@@ -13,6 +13,7 @@ from aerowx.llm import (
     language_id,
     line_dedup,
     quality,
+    quality_rules,
     sentencepiece_codec,
     simhash,
     url_rules,
@@ -118,3 +119,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return line_dedup.drop_repeated_lines(documents).select(
         "doc_id", "text", "removed_lines", F.size("removed_lines").alias("n_removed")
     )
+
+
+def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether the latest policy keeps it."""
+    judged = quality_rules.ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality_rules.fails(quality_rules.POLICIES[1]).alias("base_failed"),
+        (~quality_rules.fails(quality_rules.POLICIES[quality_rules.LATEST])).alias("kept"), "failed",
+    )
