@@ -8,6 +8,8 @@ numbers, and an absent key is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +21,20 @@ _DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
 _HEX_TEXT = r"^\s*([+-]?)(?:0[xX])?0*([0-9a-fA-F]+)\s*\z"
 # Digits of the largest base-16 numbers that a DECIMAL(38) always holds.
 _MOST_HEX_DIGITS = 31
-# Ends the array that a text is parsed in.
-_END = "#end"
+# A JSON string, a JSON number, other characters up to the next of these, or a character that fits nowhere.
+_TOKENS = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|[^"0-9-]++|.'
+# A whole number that does not end in zero.
+_PLAIN = r"^-?[1-9](?:[0-9]*[1-9])?$"
+_NUMBER_PARTS = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
 # Text values of a tag that mean "true" for a battery flag (compared lower-cased, trimmed).
 TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_json(text: Column) -> Column:
     """JSON text to VARIANT; NULL when the text is not JSON."""
     return F.try_parse_json(text)
@@ -34,17 +44,48 @@ def strict_json(text: Column) -> Column:
     """Parse JSON text, refusing texts that hold more than one value.
 
     ``try_parse_json`` stops at the end of the first value.  The text is
-    therefore parsed as the first element of an array that a marker ends: only
-    if the marker is its second and last element was the text one whole value.
+    therefore parsed as the first element of an array that the text's own digest
+    ends, which no text can hold: only if the digest is the second element was
+    the text one whole value.
+    """
+    whole = lambda v, end: F.when(F.try_variant_get(v, "$[1]", "string").eqNullSafe(end), F.try_variant_get(v, "$[0]", "variant"))
+    array = lambda t, end: parse_json(F.concat(F.lit("["), t, F.lit(',"'), end, F.lit('"]')))
+    return once(text, lambda t: once(F.md5(t), lambda end: once(array(t, end), lambda v: whole(v, end))))
+
+
+def _number_by_value(token: Column) -> Column:
+    """A JSON number as its digits without outer zeros and the exponent that belongs to them."""
+    parts = F.struct(*(F.regexp_extract(token, _NUMBER_PARTS, i).alias(name) for i, name in enumerate(("sign", "whole", "rest", "exponent"), 1)))
+
+    def written(p: Column) -> Column:
+        given = F.when(p["exponent"] == "", F.lit(0)).otherwise(p["exponent"].try_cast("decimal(37,0)"))
+        exponent = lambda digits, short: given - F.length(p["rest"]) + F.length(digits) - F.length(short)
+        joined = lambda digits, short: F.concat(p["sign"], short, F.lit("e"), exponent(digits, short).cast("string"))
+        return once(
+            F.ltrim(F.concat(p["whole"], p["rest"]), F.lit("0")),
+            lambda digits: F.when(digits == "", F.lit("0")).otherwise(
+                once(F.rtrim(digits, F.lit("0")), lambda short: F.coalesce(joined(digits, short), token))
+            ),
+        )
+
+    return F.when(token.rlike(_PLAIN), F.concat(token, F.lit("e0"))).otherwise(once(parts, written))
+
+
+def canonical_json(text: Column) -> Column:
+    """A text that two JSON texts share exactly if their values are equal; NULL when the text is not JSON.
+
+    Objects are equal whatever the order of their keys, and numbers by value
+    (``100``, ``1e2`` and ``100.0``) however many digits they have.  Numbers are
+    therefore written as marked strings before the text is parsed, since no
+    number type holds them all.
     """
-    row = F.transform(
-        F.array(parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))),
-        lambda v: F.when(
-            F.try_variant_get(v, "$[1]", "string").eqNullSafe(_END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
-            F.try_variant_get(v, "$[0]", "variant"),
-        ),
+    marked = F.transform(
+        F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)),
+        lambda t: F.when(t.startswith('"'), F.concat(F.lit('"s'), F.substring(t, F.lit(2), F.length(t))))
+        .when(t.rlike("^-?[0-9]"), F.concat(F.lit('"n'), _number_by_value(t), F.lit('"')))
+        .otherwise(t),
     )
-    return row[0]
+    return F.to_json(strict_json(F.array_join(marked, "")))
 
 
 def kind(v: Column) -> Column:

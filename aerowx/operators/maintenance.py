@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.timefmt import minus_months, ts_literal
-from aerowx.functions.json_values import strict_json
+from aerowx.functions.json_values import canonical_json
 
 # Message types removed by the retention job: air-to-air and all-call replies.
 RETENTION_TYPES = (7, 8)
@@ -24,12 +24,12 @@ DISTINCT_RSD = 0.03
 def document_key(data: Column) -> Column:
     """Equality key of a stored document.
 
-    JSON text is normalised through VARIANT, which sorts object keys, drops
-    spacing and writes numbers by value (12.0 and 12.00 alike) while keeping
-    1 and "1" apart.  Text that is not JSON is compared as it is.
+    JSON texts are compared by value: key order, spacing and the way a number is
+    written do not count, while 1 and "1" differ.  Text that is not JSON is
+    compared as it is.
     """
-    v = strict_json(data)
-    return F.when(v.isNotNull(), F.concat(F.lit("j:"), F.to_json(v))).otherwise(F.concat(F.lit("t:"), data))
+    keys = F.transform(F.array(canonical_json(data)), lambda v: F.coalesce(F.concat(F.lit("j:"), v), F.concat(F.lit("t:"), data)))
+    return keys[0]
 
 
 def dedup_documents(docs: DataFrame) -> DataFrame:

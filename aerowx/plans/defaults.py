@@ -22,3 +22,5 @@ PANEL_END = dt.datetime(2026, 12, 1, tzinfo=UTC)
 # Month of readings_in_range.
 RANGE_START = dt.datetime(2026, 10, 1, tzinfo=UTC)
 RANGE_END = dt.datetime(2026, 11, 1, tzinfo=UTC)
+# Ingest pauses for the station's first clean-up.
+CLEAN_UP_AT = dt.datetime(2026, 11, 15, tzinfo=UTC)
