@@ -16,15 +16,15 @@ from aerowx.plans.readings import imported_documents, readings
 from aerowx.schemas import MESSAGE_COLUMN_NAMES
 from aerowx.sources.materialized import written_once
 from aerowx.sources.outcomes import (
-    REJECTED, STORED, next_id_base, read_outcome, row_ids, with_outcome, write_outcomes,
+    REJECTED, STORED, next_id_base, read_outcome, with_outcome, with_row_ids, write_outcomes,
 )
 from aerowx.sources.tables import read_table, spread, table_path
 
 
 def run_ingest_sensor_lines(spark: SparkSession, lines: DataFrame, path: str, as_of) -> None:
     """Raw sensor lines -> readings with unique ids, plus rejects (raw line and reason)."""
-    base = next_id_base(spark, path)
-    classified = sensor_ingest.classify_sensor_lines(lines.withColumn("id", row_ids(base)), as_of)
+    numbered, _ = with_row_ids(lines, next_id_base(spark, path))
+    classified = sensor_ingest.classify_sensor_lines(numbered, as_of)
     write_outcomes(with_outcome(classified, "line"), path, "event_date")
 
 

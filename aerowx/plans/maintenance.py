@@ -9,6 +9,8 @@ from aerowx.plans import defaults as D
 from aerowx.plans.readings import readings
 from aerowx.schemas import MESSAGE_COLUMN_NAMES
 from aerowx.session import work_dir
+from aerowx.sources.catalog import refresh_statistics, rewrite_table
+from aerowx.sources.partitions import compact_partitions, remove_rows
 from aerowx.sources.tables import read_table
 
 
@@ -64,34 +66,25 @@ def export_readings_json(spark, tables_dir):
 
 def dedup_table(spark, documents_table: str) -> dict:
     """Replace a stored-document table (id, data) by its deduplicated rows; returns the audit counts."""
-    from aerowx.sources.catalog import refresh_statistics, rewrite_table
-
     result = rewrite_table(spark, documents_table, M.dedup_documents, M.distinct_documents)
     refresh_statistics(spark, documents_table)
     return {"pre_migrate": result["before"], "post_migrate": result["after"], "removed": result["before"] - result["after"]}
 
 
 def expire_messages(spark, messages_table: str, as_of) -> dict:
-    """Delete expired air-to-air and all-call messages in one rewrite of the table."""
-    from aerowx.sources.catalog import refresh_statistics, rewrite_table
-
-    result = rewrite_table(
-        spark, messages_table, lambda m: M.apply_retention(m, as_of),
-        expected_rows=lambda m: M.apply_retention(m, as_of).count(),
-    )
+    """Delete expired air-to-air and all-call messages, rewriting only the dates that hold any."""
+    before = spark.table(messages_table).count()
+    done = remove_rows(spark, messages_table, M.expired(as_of))
     refresh_statistics(spark, messages_table)
-    return result
+    return {"table": messages_table, "before": before, "after": before - done["removed"]} | done
 
 
 def compact_messages(spark, messages_table: str) -> dict:
-    """Rewrite the message table's date partitions into few large files, rows unchanged."""
-    from aerowx.sources.catalog import refresh_statistics, rewrite_table
-
-    result = rewrite_table(
-        spark, messages_table, lambda m: m.hint("rebalance", "parsed_date"), expected_rows=lambda m: m.count()
-    )
+    """Pack the dates of the message table that lie in too many files into few large ones, rows unchanged."""
+    before = spark.table(messages_table).count()
+    done = compact_partitions(spark, messages_table)
     refresh_statistics(spark, messages_table)
-    return result
+    return {"table": messages_table, "before": before, "after": spark.table(messages_table).count()} | done
 
 
 def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of, pause=None, resume=None) -> list[dict]:
@@ -101,26 +94,15 @@ def nightly_maintenance(spark, readings_table: str, messages_table: str, as_of,
     streaming queries writing into the tables); the rewrites must not race
     with appends.  Returns one record per step with its row counts.
     """
-    from aerowx.sources.catalog import refresh_statistics, rewrite_table
-
-    steps = []
     if pause:
         pause()
     try:
-        steps.append(rewrite_table(spark, readings_table, M.dedup_documents, M.distinct_documents))
-        # Retention and compaction share one rewrite of the message table.
-        steps.append(rewrite_table(
-            spark,
-            messages_table,
-            lambda m: M.apply_retention(m, as_of).hint("rebalance", "parsed_date"),
-            expected_rows=lambda m: M.apply_retention(m, as_of).count(),
-        ))
-        for table in (readings_table, messages_table):
-            refresh_statistics(spark, table)
+        documents = rewrite_table(spark, readings_table, M.dedup_documents, M.distinct_documents)
+        refresh_statistics(spark, readings_table)
+        return [documents, expire_messages(spark, messages_table, as_of), compact_messages(spark, messages_table)]
     finally:
         if resume:
             resume()
-    return steps
 
 
 # Reference SQL (DuckDB) for the row-preserving maintenance jobs, used by the tests.

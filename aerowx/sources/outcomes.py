@@ -41,7 +41,11 @@ def write_outcomes(df: DataFrame, path: str, date_col: str, mode: str = "append"
         .partitionBy("outcome", date_col)
         .parquet(path)
     )
-    # Without rows there are no files to tell the columns and their types.
+    keep_columns(df, path)
+
+
+def keep_columns(df: DataFrame, path: str) -> None:
+    """Store the columns of an output and their types, which no file tells where there are no rows."""
     df.where("false").write.mode("overwrite").parquet(f"{path}/{_COLUMNS}")
 
 
@@ -75,10 +79,21 @@ def next_id_base(spark: SparkSession, path: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def row_ids(base: int) -> Column:
-    """Unique BIGINT ids for one write: ``base`` plus Spark's partition-and-row id.
+def with_row_ids(df: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """``df`` with a BIGINT ``id`` counted on from ``first_id``, and the first id left free.
 
-    The id depends only on the input split and the row's place in it, so a
-    retried task gives its rows the same ids again.
+    The rows of each partition are counted first, so ids have no gaps and no
+    limit on partitions.  An id depends only on the input split and the row's
+    place in it, so a retried task gives its rows the same ids again.
     """
-    return F.lit(base).cast("bigint") + F.monotonically_increasing_id()
+    spark = df.sparkSession
+    counted = df.groupBy(F.spark_partition_id().alias("_part")).count().orderBy("_part").collect()
+    starts, free = [], first_id
+    for part, rows in counted:
+        starts.append((part, free))
+        free += rows
+    # One row for each partition, so small enough to copy to every task.
+    offsets = spark.createDataFrame(starts, "_part int, _start bigint")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = df.withColumns({"_part": F.spark_partition_id(), "_place": place}).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn("id", F.col("_start") + F.col("_place")).drop("_part", "_place", "_start"), free

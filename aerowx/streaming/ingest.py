@@ -2,34 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.operators import sbs_ingest, sensor_ingest
 from aerowx.session import prepare_session
-from aerowx.sources.outcomes import with_outcome
+from aerowx.sources.outcomes import keep_columns, with_outcome, with_row_ids
+from aerowx.streaming.sources import with_line_numbers
 
-# Stream row ids: the batch id in the high bits, Spark's partition-and-row id
-# below.  That id uses 33 bits for the row, so a batch may span up to 2**8
-# partitions before ids of two batches could meet.
-_BATCH_SHIFT = 41
-_MAX_BATCH_PARTITIONS = 256
+# Folder of an output that lists its micro-batches with the row ids they took; readers of the output pass over it.
+_BATCHES = "_batches"
+_BATCH_COLUMNS = "stream string, batch_id bigint, first_id bigint, next_id bigint"
 
 
-def batch_row_ids(batch_id: int) -> Column:
-    return F.lit(batch_id << _BATCH_SHIFT).cast("bigint") + F.monotonically_increasing_id()
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose micro-batch is being written; it is kept in the checkpoint and outlives restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, date_col: str) -> None:
-    """Write one micro-batch under its own batch-id partitions (replay-safe)."""
+    """Write one micro-batch under its own partitions, named by the stream and the batch.
+
+    A replayed batch replaces itself, and several streams, or one stream begun
+    anew with another checkpoint, can write to one output.
+    """
+    named = df.withColumns({"stream": F.lit(stream_id(df.sparkSession)), "batch_id": F.lit(batch_id).cast("bigint")})
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        named.hint("rebalance", "outcome", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", date_col, "batch_id")
+        .partitionBy("outcome", date_col, "stream", "batch_id")
         .parquet(path)
     )
+    if batch_id == 0:
+        keep_columns(named, path)
+
+
+class RowIds:
+    """Row ids of a stream's micro-batches, counted on from those that the output holds.
+
+    The ids that a batch takes are stored before its rows, so that a replayed
+    batch takes the same ones.  One stream at a time may take ids for an output.
+    """
+
+    def __init__(self, path: str):
+        self.path = f"{path}/{_BATCHES}"
+        self.free: int | None = None  # known after the first batch since the start
+
+    def _first_id(self, spark: SparkSession, stream: str, batch_id: int) -> int:
+        try:
+            taken = spark.read.schema(_BATCH_COLUMNS).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        return taken.agg(F.coalesce(F.min(F.when(same, F.col("first_id"))), F.max("next_id"), F.lit(0))).first()[0]
+
+    def give(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        spark, stream = batch.sparkSession, stream_id(batch.sparkSession)
+        first = self._first_id(spark, stream, batch_id) if self.free is None else self.free
+        numbered, self.free = with_row_ids(batch, first)
+        taken = spark.createDataFrame([(stream, batch_id, first, self.free)], _BATCH_COLUMNS)
+        taken.coalesce(1).write.mode("append").parquet(self.path)
+        return numbered
+
+
+def _numbered(batch: DataFrame, name_col: str) -> DataFrame:
+    return batch if "line_no" in batch.columns else with_line_numbers(batch, name_col)
 
 
 def apply_trigger(writer, trigger):
@@ -44,15 +86,18 @@ def apply_trigger(writer, trigger):
 def start_sensor_ingest(lines: DataFrame, out_path: str, checkpoint: str, as_of, trigger=None, after_batch=None) -> StreamingQuery:
     """Stream of (file_name, line_no, line, ...) -> readings and rejects under ``out_path``.
 
+    Lines of raw text files have places instead, from which they are numbered.
+
     Lines without a time take ``as_of``, never the processing clock, so the
     stream stores exactly what the batch job stores.  ``after_batch(batch_id)``
     runs once a micro-batch is written, for work that follows new readings
     (refreshing derived tables, for example); it must be idempotent too.
     """
+    row_ids = RowIds(out_path)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.rdd.getNumPartitions() > _MAX_BATCH_PARTITIONS:
-            batch = batch.coalesce(_MAX_BATCH_PARTITIONS)
-        classified = sensor_ingest.classify_sensor_lines(batch.withColumn("id", batch_row_ids(batch_id)), as_of)
+        batch = _numbered(batch, "file_name")
+        classified = sensor_ingest.classify_sensor_lines(row_ids.give(batch, batch_id), as_of)
         write_batch(with_outcome(classified, "line"), out_path, batch_id, "event_date")
         if after_batch is not None:
             after_batch(batch_id)
@@ -68,7 +113,7 @@ def start_sbs_ingest(lines: DataFrame, out_path: str, checkpoint: str, trigger=N
     The arrival time is the line's ``received_at``, never the processing clock.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = sbs_ingest.classify_sbs_lines(batch).withColumn("parsed_date", F.to_date("parsed_time"))
+        classified = sbs_ingest.classify_sbs_lines(_numbered(batch, "capture_file")).withColumn("parsed_date", F.to_date("parsed_time"))
         write_batch(with_outcome(classified, "line"), out_path, batch_id, "parsed_date")
 
     prepare_session(lines.sparkSession)

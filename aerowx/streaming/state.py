@@ -15,6 +15,9 @@ only keys that at least one stored row reached.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +29,10 @@ from aerowx.streaming.ingest import apply_trigger
 
 
 
+#: Values of an aircraft that are each kept as last sent.
+PICTURE_VALUES = ("callsign", "squawk", "altitude", "ground_speed", "track", "vertical_rate", "is_on_ground")
+
+
 def _is_stored() -> Column:
     return F.col("reason").isNull()
 
@@ -91,6 +98,34 @@ def callsign_sightings(messages: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_pictures(messages: DataFrame) -> DataFrame:
+    """What is known of each aircraft, merged from messages that each carry a part of it.
+
+    Every value is the one sent last, whatever the order in which files arrive:
+    by receive time, then by capture file, then by the line's place in it.
+    ``messages`` are lines of ``capture_text_stream``, classified.
+    """
+    place = ["parsed_time", "capture_file", "block_start", "block_line"]
+
+    def last_sent(*columns: str) -> Column:
+        sent = _is_stored() & reduce(and_, (F.col(c).isNotNull() for c in columns))
+        return F.max(F.when(sent, F.struct(*place, *columns)))
+
+    single = {c: last_sent(c) for c in PICTURE_VALUES}
+    return (
+        messages.groupBy("hex_ident")
+        .agg(
+            F.max(F.when(_is_stored(), F.col("parsed_time"))).alias("last_seen"),
+            last_sent("lat", "lon").alias("_position"), *(last.alias(f"_{c}") for c, last in single.items()),
+            _stored_count(F.col("hex_ident").isNotNull()),
+        )
+        .select(
+            "hex_ident", F.col("_stored").alias("messages"), "last_seen", *(F.col(f"_{c}.{c}").alias(c) for c in single),
+            "_position.lat", "_position.lon", F.col("_position.parsed_time").alias("position_time"), "_stored",
+        )
+    )
+
+
 def start_state(aggregate: DataFrame, out_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Run a streaming aggregate in update mode, logging changed keys per batch."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -111,63 +146,15 @@ def start_state(aggregate: DataFrame, out_path: str, checkpoint: str, trigger=No
     return apply_trigger(writer, trigger).start()
 
 
-def _snapshots_path(out_path: str) -> str:
-    return out_path.rstrip("/") + "_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, out_path: str):
-    """Batch id covered by the newest snapshot of a state log, or None."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(_snapshots_path(out_path))
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    done = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(folder)
-        if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(done) if done else None
-
-
-def _state_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Log rows since the newest snapshot, plus that snapshot (as its batch id)."""
-    log = spark.read.parquet(out_path)
-    upto = _latest_snapshot(spark, out_path)
-    if upto is None:
-        return log
-    snapshot = spark.read.parquet(f"{_snapshots_path(out_path)}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("bigint"))
-    return log.where(F.col("batch_id") > upto).unionByName(snapshot)
-
-
 def current_state(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
     """The newest row of every key in a state log written by ``start_state``.
 
     Keys that no stored row reached are left out; a key-less aggregate
-    always gives its one row.  With a snapshot (``snapshot_state``) only the
-    log partitions after it are read.
+    always gives its one row.
     """
     newest = F.max_by(F.struct(*values, "_stored"), "batch_id").alias("_v")
-    rows = _state_rows(spark, out_path)
+    rows = spark.read.parquet(out_path)
     if keys:
         state = rows.groupBy(*keys).agg(newest).select(*keys, "_v.*")
         return state.where(F.col("_stored") > 0).drop("_stored")
     return rows.agg(newest).select("_v.*").drop("_stored")
-
-
-def snapshot_state(spark: SparkSession, out_path: str, keys, values):
-    """Write the current state of a log once, so later reads skip the older batches.
-
-    The snapshot goes to ``<out_path>_snapshots/upto=<batch>``, written once;
-    nothing is deleted or overwritten.  Returns the batch id it covers (None
-    for an empty log).
-    """
-    log = spark.read.parquet(out_path)
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == _latest_snapshot(spark, out_path):
-        return upto
-    newest = F.max_by(F.struct(*values, "_stored"), "batch_id").alias("_v")
-    rows = _state_rows(spark, out_path).where(F.col("batch_id") <= upto)
-    state = rows.groupBy(*keys).agg(newest).select(*keys, "_v.*") if keys else rows.agg(newest).select("_v.*")
-    state.write.mode("errorifexists").parquet(f"{_snapshots_path(out_path)}/upto={upto}")
-    return upto

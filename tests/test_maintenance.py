@@ -97,7 +97,7 @@ def test_catalog_views_and_table_jobs(spark):
     assert spark.table("flights").count() == 1 and spark.table("callsigns").count() == 1
     result = jobs.expire_messages(spark, name, dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc))
     assert (result["before"], result["after"]) == (3, 2)
-    spark.sql(f"DROP TABLE {result['previous']}")
+    assert (result["removed"], result["partitions"]) == (1, 1)
     compacted = jobs.compact_messages(spark, name)
     assert compacted["after"] == 2
 
@@ -111,3 +111,11 @@ def test_interrupted_swap_is_completed(spark):
     spark.sql("ALTER TABLE swap_docs RENAME TO swap_docs_previous")
     catalog.finish_interrupted_swap(spark, "swap_docs")
     assert spark.table("swap_docs").count() == 1 and spark.table("swap_docs_previous").count() == 2
+
+
+def test_numbers_are_compared_by_value(spark):
+    """However they are written and however many digits they have; text that is not JSON is compared as it is."""
+    digits = "1" * 41
+    texts = ["100", "1e2", "100.00", f"[{digits}1]", f"[{digits}2]", f"[{digits}10e-1]", "1", '1,"#end"] x', '"1"', "-0", "0.0", "01"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, data string")
+    assert sorted(r["id"] for r in maintenance.dedup_documents(docs).collect()) == [0, 3, 4, 6, 7, 8, 9, 11]

@@ -10,7 +10,7 @@ from aerowx.operators import sbs_ingest, sensor_ingest
 from aerowx.schemas import SBS_LINES_SCHEMA, SENSOR_LINES_SCHEMA
 from aerowx.sources.outcomes import REJECTED, STORED, read_outcome
 from aerowx.streaming import ingest, state
-from aerowx.streaming.sources import landing_stream, spool_text_stream
+from aerowx.streaming.sources import capture_text_stream, landing_stream, read_spool_text, spool_text_stream, with_line_numbers
 
 AS_OF = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
 
@@ -96,7 +96,7 @@ def test_spool_text_files_number_their_lines(spark):
     out = []
     q = (
         spool_text_stream(spark, landing)
-        .writeStream.foreachBatch(lambda df, _: out.extend(df.collect()))
+        .writeStream.foreachBatch(lambda df, _: out.extend(with_line_numbers(df, "file_name").collect()))
         .trigger(availableNow=True)
         .option("checkpointLocation", f"{base}/ckpt")
         .start()
@@ -141,29 +141,67 @@ def test_sensor_state_equals_batch(spark, sf001):
     assert _same(state.current_state(spark, outs["low"][0], ["device_id", "measurement"], ["first_low_time"]), want_low)
 
 
-def test_state_snapshot_gives_the_same_result(spark, sf001):
-    lines = spark.read.parquet(os.path.join(sf001, "sbs_lines.parquet"))
-    files = sorted(r[0] for r in lines.select("capture_file").distinct().collect())
-    base = tempfile.mkdtemp(prefix="run-")
-    landing, out, ckpt = f"{base}/landing", f"{base}/calls", f"{base}/ckpt"
-    keys, values = ["callsign", "hex_ident", "date_seen"], ["first_seen", "last_seen"]
-
-    def run():
-        stream = state.classified_messages(landing_stream(spark, landing, SBS_LINES_SCHEMA, 1))
-        state.start_state(state.callsign_sightings(stream), out, ckpt, "availableNow").awaitTermination()
-
-    half = len(files) // 2
-    _land(lines, landing, "capture_file", files[:half])
-    run()
-    before = state.current_state(spark, out, keys, values)
-    upto = state.snapshot_state(spark, out, keys, values)
-    assert upto is not None and _same(state.current_state(spark, out, keys, values), before)
-    _land(lines, landing, "capture_file", files[half:])
-    run()
-    batch = sbs_ingest.ingest_sbs_lines(lines)
-    want = (
-        batch.where(F.col("callsign") != "")
-        .groupBy("callsign", "hex_ident", F.to_date("parsed_time").alias("date_seen"))
-        .agg(F.min("parsed_time").alias("first_seen"), F.max("parsed_time").alias("last_seen"))
+def test_two_checkpoints_share_one_output(spark, tmp_path):
+    """A stream begun anew adds its rows to those stored, with ids of their own, and times of only nulls keep their type."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Made-up decoder lines.
+    rows = [(f"f{i % 3}", i, AS_OF, '{"model": "m", "time": null, "rssi": %d}' % i) for i in range(30)]
+    for name in ("f0", "f1", "f2"):
+        _land(spark.createDataFrame(rows, SENSOR_LINES_SCHEMA), landing, "file_name", [name])
+    for checkpoint in ("one", "two", "two"):
+        stream = landing_stream(spark, landing, SENSOR_LINES_SCHEMA, 1)
+        ingest.start_sensor_ingest(stream, out, str(tmp_path / checkpoint), AS_OF, "availableNow").awaitTermination()
+    stored = read_outcome(spark, out, STORED)
+    assert stored.count() == 60 and dict(stored.dtypes)["event_date"] == "date"
+    assert sorted(r["id"] for r in stored.select("id").collect()) == list(range(60))
+
+
+def test_a_large_text_file_is_split_and_numbered(spark, tmp_path):
+    """Made-up lines of different lengths, some blank, read in blocks of a few kilobytes."""
+    lines = ["x" * (i * 37 % 300) for i in range(5000)]
+    (tmp_path / "spool").mkdir()
+    for name, ending in (("a.jsonl", "\n"), ("b.jsonl", "")):
+        (tmp_path / "spool" / name).write_text("\n".join(lines) + ending)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_spool_text(spark, str(tmp_path / "spool"))
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        found = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert found == [(name, i, line) for name in ("a.jsonl", "b.jsonl") for i, line in enumerate(lines, 1)]
+
+
+def test_aircraft_pictures_whatever_the_order_of_files(spark, tmp_path):
+    """Made-up captures: partial messages, ties in time, a refused line, and a file that arrives late."""
+    message = lambda kind, hex_ident, **values: ",".join(
+        ["MSG", str(kind), "1", "1", hex_ident, "1", "2026/11/03", "10:00:00.000", "2026/11/03", "10:00:00.000"]
+        + [str(values.get(c, "")) for c in ("callsign", "alt", "speed", "track", "lat", "lon", "climb", "squawk", "a", "e", "s", "ground")]
     )
-    assert _same(state.current_state(spark, out, keys, values), want)
+    at = lambda second, line: f"2026-11-03 10:00:{second:02}.500000\t{line}"
+    captures = {
+        "b": [at(5, message(1, "AA", callsign="LATE")), at(5, message(1, "AA", callsign="LAST")), at(9, "noise")],
+        "a": [at(5, message(1, "AA", callsign="EARLY")), at(7, message(3, "AA", lat=1.5, alt=100)), at(8, message(6, "BB", squawk="0001"))],
+        "c": [at(1, message(3, "AA", lat=2.5, lon=3.5, alt=50)), at(2, message(8, ""))],
+    }
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    for name, lines in captures.items():
+        folder = tmp_path / "landing" / f"capture_file={name}"
+        folder.mkdir(parents=True)
+        (folder / "lines.sbs").write_text("\n".join(lines) + "\n")
+        pictures = state.aircraft_pictures(state.classified_messages(capture_text_stream(spark, landing)))
+        state.start_state(pictures, out, ckpt, "availableNow").awaitTermination()
+    values = ["messages", "callsign", "squawk", "altitude", "lat", "lon"]
+    found = {r["hex_ident"]: tuple(r[v] for v in values) for r in state.current_state(spark, out, ["hex_ident"], values).collect()}
+    assert found == {"AA": (5, "LAST", None, 100, 2.5, 3.5), "BB": (1, None, "0001", None, None, None)}
+
+
+def test_raw_captures_are_ingested_with_their_line_numbers(spark, tmp_path):
+    folder = tmp_path / "landing" / "capture_file=capture%2Fx"
+    folder.mkdir(parents=True)
+    (folder / "lines.sbs").write_text("2026-11-03 10:00:00\tnoise\n2026-11-03 10:00:01\t\n")  # made up
+    stream = capture_text_stream(spark, str(tmp_path / "landing"))
+    ingest.start_sbs_ingest(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), "availableNow").awaitTermination()
+    refused = read_outcome(spark, str(tmp_path / "out"), REJECTED).select("capture_file", "line_no", "line").collect()
+    assert sorted(map(tuple, refused)) == [("capture/x", 1, "noise"), ("capture/x", 2, "")]
