@@ -1,21 +1,27 @@
 """Near-duplicate documents by SimHash, found with a vantage-point tree.
 
 A document's 64-bit fingerprint takes, bit by bit, the majority of its
-shingles' hashes.  Fingerprints that differ in few bits are linked.  To find
-all such pairs without comparing everything, a vantage-point tree divides the
-fingerprints by their Hamming distance to chosen vantage fingerprints: by the
-triangle inequality, a pair that a boundary separates lies close to it on both
-sides, so only fingerprints near a boundary are copied across.  Each leaf of
-the tree is a shard that one task searches exactly.
-
-The tree's shape comes from a bounded sample; every fingerprint is routed
-through it, and no pair is lost whatever its shape.
+shingles' hashes.  Fingerprints that differ in few bits are linked.
+
+Fingerprints are first dealt by blocks of their bits: cut into more blocks than
+bits may differ, two close ones agree in some block, so they meet in its bucket.
+Each fingerprint is dealt to a fixed number of buckets, which unlike fingerprints
+fill evenly.  Buckets that are large all the same hold many similar fingerprints.
+These are divided by a vantage-point tree, by their Hamming distance to chosen
+vantage fingerprints: by the triangle inequality, a pair that a boundary
+separates lies close to it on both sides, so only fingerprints near a boundary
+are copied across.  Each leaf of the tree is a shard that one task searches
+exactly.
+
+The tree's shape comes from a bounded sample; every fingerprint of these buckets
+is routed through it, and no pair is lost whatever its shape.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -31,6 +37,8 @@ SEED = 42
 SAMPLE_ROWS = 16_384
 #: Fingerprints for which a shard is the home.
 SHARD_ROWS = 4_096
+#: Unlike fingerprints in a bucket, on average.
+BUCKET_ROWS = 512
 #: A boundary that most fingerprints lie close to would only copy them.
 MOST_NEAR = 0.8
 #: Pairs compared in one step.
@@ -172,6 +180,27 @@ def link(prints: np.ndarray, ids: np.ndarray, homes: np.ndarray, reach: int) ->
     return found
 
 
+def block_masks(rows: int, reach: int) -> list[int]:
+    """Bits to deal fingerprints by, such that any two at most ``reach`` bits apart agree in one of these masks.
+
+    The 64 bits are cut into ``reach`` blocks and some more, so that as many as
+    those more are left untouched.  More of them are taken together the more
+    rows there are, to keep buckets small.
+    """
+    needed = max(1, int(rows / BUCKET_ROWS).bit_length())
+    together = next(n for n in range(1, 64 - reach) if n * (64 // (reach + n)) >= min(needed, 40))
+    size = 64 // (reach + together)
+    blocks = [((1 << size) - 1) << (size * i) for i in range(reach + together)]
+    masks = [sum(some) for some in combinations(blocks, together)]
+    # Of each mask only the lowest bits that are needed.
+    places = [[bit for bit in range(64) if mask >> bit & 1][:needed] for mask in masks]
+    return [sum(1 << bit for bit in some) for some in places]
+
+
+def _signed(number: int) -> int:
+    return number - (1 << 64) if number >> 63 else number
+
+
 def close_pairs(prints: DataFrame, reach: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (id, other) that connect all fingerprints at most ``reach`` bits apart.
 
@@ -179,25 +208,34 @@ def close_pairs(prints: DataFrame, reach: int, shard_rows: int = SHARD_ROWS) ->
     links of a shard form a star for each connected group in it, never all
     pairs.
     """
-    rows = prints.count()
-    sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE_ROWS).toPandas()["print"]
-    tree = build_tree(sample.to_numpy(np.int64).view(np.uint64), rows, reach, shard_rows)
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield route(tree, batch["print"].to_numpy(np.int64).view(np.uint64), batch["id"].to_numpy(np.int64), reach)
+    masks = F.array(*(F.lit(_signed(mask)) for mask in block_masks(prints.count(), reach)))
+    bucket = F.posexplode(F.transform(masks, lambda mask: mask.bitwiseAND(F.col("print"))))
+    dealt = prints.select("print", "id", bucket.alias("block", "bits"))
+    large = dealt.groupBy("block", "bits").count().where(F.col("count") > shard_rows).select("block", "bits").checkpoint()
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         ids = shard["id"].to_numpy(np.int64)
         least = link(shard["print"].to_numpy(np.int64).view(np.uint64), ids, shard["home"].to_numpy(bool), reach)
         return pd.DataFrame({"id": ids, "other": least})[ids != least]
 
-    return (
-        prints.mapInPandas(deal, "shard long, chunk long, home boolean, print long, id long")
-        .groupBy("shard", "chunk")
-        .applyInPandas(search, "id long, other long")
-    )
+    links = "id long, other long"
+    even = dealt if large.isEmpty() else dealt.join(large, ["block", "bits"], "left_anti")
+    found = even.withColumn("home", F.lit(True)).groupBy("block", "bits").applyInPandas(search, links)
+    if large.isEmpty():
+        return found
+
+    crowded = dealt.join(large, ["block", "bits"], "left_semi").checkpoint()
+    sample = crowded.orderBy(F.xxhash64("print", "block"), "print", "block").limit(SAMPLE_ROWS).toPandas()["print"]
+    tree = build_tree(sample.to_numpy(np.int64).view(np.uint64), crowded.count(), reach, shard_rows)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (block, bits), part in batch.groupby(["block", "bits"]):
+                routed = route(tree, part["print"].to_numpy(np.int64).view(np.uint64), part["id"].to_numpy(np.int64), reach)
+                yield routed.assign(block=block, bits=bits)
+
+    shards = crowded.mapInPandas(deal, "block int, bits long, shard long, chunk long, home boolean, print long, id long")
+    return found.unionByName(shards.groupBy("block", "bits", "shard", "chunk").applyInPandas(search, links))
 
 
 def near_duplicates(
