@@ -2,11 +2,11 @@
 
 Lines are normalised (case and punctuation go) and sketched: an exact hash, the
 parity of the words in each of 64 hash buckets, and the words themselves at one
-character each.  Equal lines are first reduced to one.  Of the rest, lines that
-share a rare pair of adjacent words are compared.  An edit changes at most two
-such pairs, so the rarest pairs of a line, one more than the allowed edits can
-change, include one that every similar line lists too: none is missed.  Of each
-connected group only the first occurrence stays.
+character each.  Of different lines, those that share rare pairs of adjacent
+words are compared.  An edit changes at most two such pairs, so the rarest pairs
+of a line, ``SHARED`` more than the allowed edits can change, include as many that
+every similar line lists too: none is missed.  Of each connected group only the
+first occurrence stays.
 """
 
 from __future__ import annotations
@@ -37,6 +37,14 @@ SAMPLED = 16
 TABLE_BITS = 22
 #: Words are written as so many characters, from 0x800 on.
 CHARACTERS = 0xD000
+#: Rare runs of words that similar lines must share, if they have so many; by chance, lines seldom share more than one.
+SHARED = 3
+#: Lines with one rare run, up to which all their pairs are looked at together.
+CROWDED = 128
+#: A rare run of a line, as it travels between tasks: packed, since there are many.
+ENTRY = np.dtype([("run", "<u4"), ("size", "<u4"), ("key", "<i8"), ("print", "<u8")])
+#: Entries that meet in one task, and entries that are packed together.
+BUCKET_ENTRIES, PACKED = 1_000_000, 500_000
 #: Everything ASCII but letters, digits and line breaks becomes a space.
 SPACED = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -110,38 +118,109 @@ def _common_runs(lines: DataFrame, length: int) -> np.ndarray:
     return table
 
 
-def _rare_runs(lines: DataFrame, least_similarity: float) -> DataFrame:
-    """(run, key, print, size, copies) for the rarest runs of words of each line, as many as similar lines need to share one.
+def _edits(size: np.ndarray, least_similarity: float) -> np.ndarray:
+    """Words that may differ in a line of this size."""
+    return ((1 - least_similarity) * size + 1e-9).astype(np.int64)
 
-    With n words and a share s of edits allowed, edits change at most 2sn pairs
-    of words (sn single words) in either line.  Any order of the runs that is
-    the same for all lines would do; by rarity, few unlike lines meet.
+
+def _rare_entries(part: pd.DataFrame, length: int, common: np.ndarray, least_similarity: float) -> np.ndarray:
+    """Entries of the rarest runs of words of each line, by number, with a 64-bit name for each run.
+
+    Any order of the runs that is the same for all lines would do; by rarity, few
+    unlike lines meet.  A run that a line repeats counts each time.
     """
+    hashes, line, sizes = _runs(part["words"], length)
+    # Line, count in the sample and hash in one number, in this order.
+    ranks = common[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24)
+    ranks = np.sort(line.astype(np.uint64) << np.uint64(48) | ranks)
+    line = (ranks >> np.uint64(48)).astype(np.int64)
+    places = np.arange(len(line))
+    # A similar line may be longer by a word and so allow an edit more.
+    needed = length * _edits(sizes + 1, least_similarity) + SHARED
+    kept = places - np.searchsorted(line, np.arange(len(part)))[line] < needed[line]
+    repeated = places - np.maximum.accumulate(np.where(np.r_[True, ranks[1:] != ranks[:-1]][: len(ranks)], places, 0))
+    names = ((ranks & np.uint64((1 << 48) - 1)) + repeated.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    names, line = (names ^ names >> np.uint64(32))[kept], line[kept]
+    entries = np.empty(len(names), [("name", "<u8"), ("entry", ENTRY)])
+    entries["name"], entries["entry"]["run"] = names, names >> np.uint64(32)
+    entries["entry"]["size"] = sizes[line]
+    entries["entry"]["key"], entries["entry"]["print"] = part["key"].to_numpy()[line], part["print"].to_numpy().view(np.uint64)[line]
+    return entries
+
+
+def _pairs_in(bucket: int, entries: np.ndarray, length: int, least_similarity: float) -> pd.DataFrame:
+    """What the lines of a bucket that share a run yield.
+
+    Pairs of lines that may be alike, with the number of runs they share here
+    and the number they need; of runs that very many lines have, the lines.
+    """
+    entries = entries[np.lexsort((entries["key"], entries["run"]))]
+    first = np.flatnonzero(np.r_[True, (entries["run"][1:] != entries["run"][:-1]) | (entries["key"][1:] != entries["key"][:-1])])
+    copies, entries = np.diff(np.append(first, len(entries))), entries[first]
+    starts = np.flatnonzero(np.r_[True, entries["run"][1:] != entries["run"][:-1]])
+    lines = np.repeat(np.diff(np.append(starts, len(entries))), np.diff(np.append(starts, len(entries))))
+    crowd, copies = entries[lines > CROWDED], copies[lines > CROWDED]
+    crowded = pd.DataFrame({
+        "run": (bucket << 32) + crowd["run"].astype(np.int64), "key": crowd["key"], "print": crowd["print"].view(np.int64),
+        "size": crowd["size"].astype(np.int32), "copies": copies.astype(np.int32),
+    }).astype("Int64")
+
+    entries, found = entries[(lines > 1) & (lines <= CROWDED)], []
+    for lag in range(1, CROWDED):
+        one = np.flatnonzero(entries["run"][lag:] == entries["run"][:-lag])
+        if not len(one):
+            break
+        a, b = entries[one], entries[one + lag]
+        longer, shorter = np.maximum(a["size"], b["size"]).astype(np.int64), np.minimum(a["size"], b["size"]).astype(np.int64)
+        edits = _edits(longer, least_similarity)
+        # An exchanged word changes two parities at most, an added one changes one.
+        close = np.bitwise_count(a["print"] ^ b["print"]) <= 2 * edits - (longer - shorter)
+        close &= longer - shorter <= edits
+        needed = np.clip(longer - length + 1 - length * edits, 1, SHARED)
+        found.append(pd.DataFrame({"key": a["key"], "other": b["key"], "needed": needed})[close])
+    if not found:
+        return crowded
+    pairs = pd.concat(found).groupby(["key", "other", "needed"]).size().rename("shared").reset_index()
+    low, high = np.minimum(pairs["key"], pairs["other"]), np.maximum(pairs["key"], pairs["other"])
+    return pd.concat([pairs.assign(key=low, other=high).astype("Int64"), crowded])
+
+
+MET = "run long, key long, print long, size int, copies int, other long, shared int, needed int"
+
+
+def _met(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """Pairs of lines that share a rare run, and the lines of runs that very many share (``MET``)."""
     length = 2 if least_similarity >= LEAST_FOR_PAIRS else 1
     common = _common_runs(lines, length)
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words, count = lines.agg(F.sum(F.length("words")), F.count("*")).first()
+    buckets = 1 + int(((1 - least_similarity) * length * (words or 0) + SHARED * count) / BUCKET_ENTRIES)
+
+    def dealt(held: list[np.ndarray]) -> pd.DataFrame:
+        entries = np.concatenate(held)
+        bucket = (entries["name"] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        packed = np.ascontiguousarray(entries["entry"])[order]
+        rows = [(n, packed[a:b].tobytes()) for n, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pd.DataFrame(rows, columns=["bucket", "entries"])
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for batch in batches:
-            for at in range(0, len(batch), 5000):
-                part = batch.iloc[at : at + 5000]
-                copies = part.groupby("key").size()
-                part = part.drop_duplicates("key")
-                hashes, line, sizes = _runs(part["words"], length)
-                # Line, count in the sample and hash in one number, in this order.
-                ranks = common[hashes >> np.uint64(64 - TABLE_BITS)].astype(np.uint64) << np.uint64(40) | hashes >> np.uint64(24)
-                ranks = np.sort(line.astype(np.uint64) << np.uint64(48) | ranks)
-                line = (ranks >> np.uint64(48)).astype(np.int64)
-                place = np.arange(len(line)) - np.searchsorted(line, np.arange(len(part)))[line]
-                needed = (length * (1 - least_similarity) * sizes + 1e-9).astype(np.int64) + 1
-                kept = (place < needed[line]) & np.r_[True, ranks[1:] != ranks[:-1]][: len(ranks)]
-                line = line[kept]
-                yield pd.DataFrame({
-                    "run": (ranks[kept] & np.uint64((1 << 48) - 1)).astype(np.int64), "key": part["key"].to_numpy()[line],
-                    "print": part["print"].to_numpy()[line], "size": sizes[line],
-                    "copies": copies[part["key"]].to_numpy()[line],
-                })
-
-    return lines.select("key", "print", "words").mapInPandas(rarest, "run long, key long, print long, size int, copies int")
+            held.append(_rare_entries(batch.drop_duplicates("key"), length, common, least_similarity))
+            if sum(map(len, held)) >= PACKED:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    def meet(packed: pd.DataFrame) -> pd.DataFrame:
+        entries = np.frombuffer(b"".join(packed["entries"]), ENTRY)
+        columns = [column.split()[0] for column in MET.split(", ")]
+        return _pairs_in(int(packed["bucket"].iloc[0]), entries, length, least_similarity).reindex(columns=columns).astype("Int64")
+
+    packed = lines.select("key", "print", "words").mapInPandas(deal, "bucket long, entries binary")
+    return packed.groupBy("bucket").applyInPandas(meet, MET)
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
@@ -164,16 +243,25 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
 def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Links (key, other) that connect all different lines that are alike.
 
-    ``lines`` has (key, print, words), repeats included.  Among the lines that
+    ``lines`` has (key, print, words), repeats included.  Where very many lines
     share a rare run of words, each is first linked to its neighbour in the
     order of the parities and to the line with the most copies, which already
     connects large groups of variants; then all pairs that are not yet
     connected are compared.  So a group does not yield all its pairs.
     """
     spark = lines.sparkSession
+    path = work_dir(spark, "met")
+    _met(lines, least_similarity).write.parquet(path)
+    met = spark.read.parquet(path)
+    likely = (
+        met.where("other is not null").groupBy("key", "other")
+        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("key", "other")
+    )
+    crowded = met.where("other is null")
+    if crowded.isEmpty():
+        return _alike(likely, lines, least_similarity)
 
     def close(a: str, b: str) -> Column:
-        # An exchanged word changes two parities at most, an added one changes one.
         longer, shorter = F.greatest(f"{a}.size", f"{b}.size"), F.least(f"{a}.size", f"{b}.size")
         edits = F.floor((1 - least_similarity) * longer + 1e-9)
         differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
@@ -181,37 +269,21 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
 
     line = ("key", "print", "size")
     run = Window.partitionBy("run")
-    order = run.orderBy("print", "key")
-    path = work_dir(spark, "runs")
-    (
-        _rare_runs(lines, least_similarity)
-        .repartition("run")  # once, for the copies and the windows
-        .groupBy("run", *line)
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            "run",
+    near = (
+        crowded.select(
             F.struct(*line).alias("a"),
-            F.struct(*(F.lead(c).over(order).alias(c) for c in line)).alias("next"),
+            F.struct(*(F.lead(c).over(run.orderBy("print", "key")).alias(c) for c in line)).alias("next"),
             F.max(F.struct("copies", *line)).over(run).alias("leader"),
-            F.count("*").over(run).alias("lines"),
         )
-        .where("lines > 1")
-        .select("run", "a", *(F.when(close("a", b), F.col(f"{b}.key")).alias(b) for b in ("next", "leader")))
-        .write.parquet(path)
-    )
-    shared = spark.read.parquet(path)
-    near = (
-        shared.select(F.col("a.key").alias("one"), F.explode(F.array("next", "leader")).alias("two"))
-        .where("one != two")
-        .select(F.least("one", "two").alias("key"), F.greatest("one", "two").alias("other"))
+        .select("a", F.explode(F.array(*(F.when(close("a", b), F.col(f"{b}.key")) for b in ("next", "leader")))).alias("two"))
+        .where("a.key != two")
+        .select(F.least("a.key", "two").alias("key"), F.greatest("a.key", "two").alias("other"))
     )
-    linked = _alike(near, lines, least_similarity).checkpoint()
+    linked = _alike(likely.unionByName(near), lines, least_similarity).checkpoint()
     path = work_dir(spark, "groups")  # read back with its size known, so that a small table is copied
     connected_components(linked).write.parquet(path)
-    dealt = (
-        shared.select("run", "a.*")
-        .join(spark.read.parquet(path), F.col("key") == F.col("node"), "left")
-        .select("run", *line, F.coalesce("component", "key").alias("group"))
+    dealt = crowded.join(spark.read.parquet(path), F.col("key") == F.col("node"), "left").select(
+        "run", *line, F.coalesce("component", "key").alias("group")
     )
     pairs = (
         dealt.alias("a")
