@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
@@ -148,44 +148,60 @@ def _rare_entries(part: pd.DataFrame, length: int, common: np.ndarray, least_sim
     return entries
 
 
+def _likely(a: np.ndarray, b: np.ndarray, shared: int, length: int, least_similarity: float) -> pd.DataFrame:
+    """The pairs of entries whose lines can be alike, by their sizes and parities, and how many runs they need to share."""
+    longer, shorter = np.maximum(a["size"], b["size"]).astype(np.int64), np.minimum(a["size"], b["size"]).astype(np.int64)
+    edits = _edits(longer, least_similarity)
+    # An exchanged word changes two parities at most, an added one changes one.
+    close = (longer - shorter <= edits) & (np.bitwise_count(a["print"] ^ b["print"]) <= 2 * edits - (longer - shorter))
+    close &= a["key"] != b["key"]
+    needed = np.clip(longer - length + 1 - length * edits, 1, SHARED)
+    low, high = np.minimum(a["key"], b["key"]), np.maximum(a["key"], b["key"])
+    return pd.DataFrame({"key": low, "other": high, "needed": needed, "shared": shared})[close]
+
+
 def _pairs_in(bucket: int, entries: np.ndarray, length: int, least_similarity: float) -> pd.DataFrame:
     """What the lines of a bucket that share a run yield.
 
     Pairs of lines that may be alike, with the number of runs they share here
-    and the number they need; of runs that very many lines have, the lines.
+    and the number they need.  Where very many lines share a run, only each
+    line's pairs with its neighbour in the order of the parities and with the
+    line met most often, which already connect large groups of variants; the
+    lines follow, so that others can be compared later.
     """
     entries = entries[np.lexsort((entries["key"], entries["run"]))]
-    first = np.flatnonzero(np.r_[True, (entries["run"][1:] != entries["run"][:-1]) | (entries["key"][1:] != entries["key"][:-1])])
+    changes = lambda *fields: np.r_[True, np.any([entries[f][1:] != entries[f][:-1] for f in fields], axis=0)]
+    first = np.flatnonzero(changes("run", "key"))
     copies, entries = np.diff(np.append(first, len(entries))), entries[first]
-    starts = np.flatnonzero(np.r_[True, entries["run"][1:] != entries["run"][:-1]])
-    lines = np.repeat(np.diff(np.append(starts, len(entries))), np.diff(np.append(starts, len(entries))))
+    lines = np.diff(np.append(np.flatnonzero(changes("run")), len(entries)))
+    lines = np.repeat(lines, lines)
+
     crowd, copies = entries[lines > CROWDED], copies[lines > CROWDED]
-    crowded = pd.DataFrame({
-        "run": (bucket << 32) + crowd["run"].astype(np.int64), "key": crowd["key"], "print": crowd["print"].view(np.int64),
-        "size": crowd["size"].astype(np.int32), "copies": copies.astype(np.int32),
-    }).astype("Int64")
+    rows = pd.DataFrame({
+        "run": (bucket << 32) + crowd["run"].astype(np.int64), "key": crowd["key"], "print": crowd["print"].view(np.int64), "size": crowd["size"],
+    })
+    leaders = crowd[np.lexsort((crowd["key"], -copies, crowd["run"]))]
+    leaders = leaders[np.searchsorted(leaders["run"], crowd["run"])]
+    ordered = crowd[np.lexsort((crowd["key"], crowd["print"], crowd["run"]))]
+    same = np.flatnonzero(ordered["run"][1:] == ordered["run"][:-1])
+    found = [
+        _likely(a, b, SHARED, length, least_similarity).drop_duplicates()
+        for a, b in ((crowd, leaders), (ordered[same], ordered[same + 1]))
+    ]
 
-    entries, found = entries[(lines > 1) & (lines <= CROWDED)], []
+    few = lines <= CROWDED
+    entries, lines = entries[few], lines[few]
     for lag in range(1, CROWDED):
+        entries, lines = entries[lines > lag], lines[lines > lag]
         one = np.flatnonzero(entries["run"][lag:] == entries["run"][:-lag])
         if not len(one):
             break
-        a, b = entries[one], entries[one + lag]
-        longer, shorter = np.maximum(a["size"], b["size"]).astype(np.int64), np.minimum(a["size"], b["size"]).astype(np.int64)
-        edits = _edits(longer, least_similarity)
-        # An exchanged word changes two parities at most, an added one changes one.
-        close = np.bitwise_count(a["print"] ^ b["print"]) <= 2 * edits - (longer - shorter)
-        close &= longer - shorter <= edits
-        needed = np.clip(longer - length + 1 - length * edits, 1, SHARED)
-        found.append(pd.DataFrame({"key": a["key"], "other": b["key"], "needed": needed})[close])
-    if not found:
-        return crowded
-    pairs = pd.concat(found).groupby(["key", "other", "needed"]).size().rename("shared").reset_index()
-    low, high = np.minimum(pairs["key"], pairs["other"]), np.maximum(pairs["key"], pairs["other"])
-    return pd.concat([pairs.assign(key=low, other=high).astype("Int64"), crowded])
+        found.append(_likely(entries[one], entries[one + lag], 1, length, least_similarity))
+    pairs = pd.concat(found).groupby(["key", "other", "needed"], as_index=False)["shared"].sum()
+    return pd.concat([pairs.astype("Int64"), rows.astype("Int64")])
 
 
-MET = "run long, key long, print long, size int, copies int, other long, shared int, needed int"
+MET = "run long, key long, print long, size int, other long, shared int, needed int"
 
 
 def _met(lines: DataFrame, least_similarity: float) -> DataFrame:
@@ -243,11 +259,9 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
 def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Links (key, other) that connect all different lines that are alike.
 
-    ``lines`` has (key, print, words), repeats included.  Where very many lines
-    share a rare run of words, each is first linked to its neighbour in the
-    order of the parities and to the line with the most copies, which already
-    connects large groups of variants; then all pairs that are not yet
-    connected are compared.  So a group does not yield all its pairs.
+    ``lines`` has (key, print, words), repeats included.  Of lines that share a
+    run of words with very many others, those are compared at last that the
+    other links don't connect.  So a group does not yield all its pairs.
     """
     spark = lines.sparkSession
     path = work_dir(spark, "met")
@@ -257,9 +271,10 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         met.where("other is not null").groupBy("key", "other")
         .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("key", "other")
     )
+    linked = _alike(likely, lines, least_similarity)
     crowded = met.where("other is null")
     if crowded.isEmpty():
-        return _alike(likely, lines, least_similarity)
+        return linked
 
     def close(a: str, b: str) -> Column:
         longer, shorter = F.greatest(f"{a}.size", f"{b}.size"), F.least(f"{a}.size", f"{b}.size")
@@ -267,23 +282,11 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
         return (longer - shorter <= edits) & (differing <= 2 * edits - (longer - shorter))
 
-    line = ("key", "print", "size")
-    run = Window.partitionBy("run")
-    near = (
-        crowded.select(
-            F.struct(*line).alias("a"),
-            F.struct(*(F.lead(c).over(run.orderBy("print", "key")).alias(c) for c in line)).alias("next"),
-            F.max(F.struct("copies", *line)).over(run).alias("leader"),
-        )
-        .select("a", F.explode(F.array(*(F.when(close("a", b), F.col(f"{b}.key")) for b in ("next", "leader")))).alias("two"))
-        .where("a.key != two")
-        .select(F.least("a.key", "two").alias("key"), F.greatest("a.key", "two").alias("other"))
-    )
-    linked = _alike(likely.unionByName(near), lines, least_similarity).checkpoint()
+    linked = linked.checkpoint()
     path = work_dir(spark, "groups")  # read back with its size known, so that a small table is copied
     connected_components(linked).write.parquet(path)
     dealt = crowded.join(spark.read.parquet(path), F.col("key") == F.col("node"), "left").select(
-        "run", *line, F.coalesce("component", "key").alias("group")
+        "run", "key", "print", "size", F.coalesce("component", "key").alias("group")
     )
     pairs = (
         dealt.alias("a")

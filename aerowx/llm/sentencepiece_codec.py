@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-#: Encoded words a worker remembers between batches.
-REMEMBERED = 300_000
+#: Letters of the encoded words, and of the pairs of pieces, that a worker remembers between batches.
+REMEMBERED = 4_000_000
+#: Longer words are rarely met again.
+LONGEST_REMEMBERED = 32
+#: Letters of the texts that are encoded together.
+LETTERS_AT_ONCE = 500_000
 
 
 class Codec:
@@ -60,6 +64,7 @@ class Codec:
         self.endings = {p[at:]: False for p in self.ids for at in range(len(p))} | dict.fromkeys(self.ids, True)
         self.known: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.known_letters = self.follows_letters = 0
 
     def _merged(self, letters: str) -> list[str]:
         """The pieces that merging the best-ranked neighbours first leaves."""
@@ -73,10 +78,12 @@ class Codec:
 
     def _follows(self, before: str, piece: str) -> bool:
         """Whether merging the letters of both leaves exactly these two pieces."""
-        if len(self.follows) > REMEMBERED:
+        if self.follows_letters > REMEMBERED:
             self.follows.clear()
+            self.follows_letters = 0
         found = self._merged(before + piece) == ([before, piece] if before else [piece])
         self.follows[before, piece] = found
+        self.follows_letters += len(before) + len(piece)
         return found
 
     def _encode_words(self, words: list[str]) -> None:
@@ -110,10 +117,18 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         split = [None if t is None else self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.known_letters > REMEMBERED:
             self.known.clear()
-        self._encode_words([w for w in {w for words in split if words for w in words} if w not in self.known])
-        return [None if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+            self.known_letters = 0
+        new = [w for w in {w for words in split if words for w in words} if w not in self.known]
+        self._encode_words(new)
+        ids = [None if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+            else:
+                self.known_letters += len(word)
+        return ids
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         if ids is None:
@@ -136,8 +151,9 @@ def encode(documents: DataFrame, model_file: str, text_column: str = "text", ids
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         codec, out = _codec(model_file), []
-        for at in range(0, len(texts), 500):
-            out += codec.encode(texts.iloc[at : at + 500].tolist())
+        together = texts.str.len().fillna(0).cumsum() // LETTERS_AT_ONCE
+        for _, part in texts.groupby(together.to_numpy()):
+            out += codec.encode(part.tolist())
         return pd.Series(out, dtype=object)
 
     return documents.withColumn(ids_column, encoded(F.col(text_column)))

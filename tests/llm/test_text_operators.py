@@ -130,6 +130,19 @@ def test_all_similar_lines_are_linked(spark):
     assert len(links) > 40 and found == {i for i, first in enumerate(least) if i != first}
 
 
+def test_very_many_variants_of_a_line_are_one_group(spark):
+    """More variants than are compared pair by pair, each made from the one before, and as many unlike lines with their words."""
+    rng = random.Random(6)
+    line, rows = [f"w{n}" for n in range(30)], []
+    for i in range(2 * line_dedup.CROWDED):
+        line[rng.randrange(10, 30)] = f"v{i}"
+        rows.append((i, " ".join(line)))
+        rows.append((i + 1000, " ".join(line[:10] + [f"u{i}x{n}" for n in range(20)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"] for r in line_dedup.drop_repeated_lines(documents).where("size(removed_lines) > 0").collect()}
+    assert found == set(range(1, 2 * line_dedup.CROWDED))
+
+
 def test_sketches_estimate_and_merge(spark):
     a, b = [" ".join(f"w{n}" for n in range(*span)) for span in ((0, 900), (300, 1200))]
     row = spark.createDataFrame([(a, b, None, " ")], "a string, b string, c string, d string")
