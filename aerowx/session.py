@@ -24,6 +24,8 @@ def prepare_session(spark: SparkSession, time_zone: str = DEFAULT_TIME_ZONE) ->
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Documents can be long: Python workers get few at a time, so that memory stays bounded.
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark
 
 
