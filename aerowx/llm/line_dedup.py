@@ -32,8 +32,9 @@ WIDE_MARKS = re.compile("[\u3000-\u3004\u3006-\u303f\uff01-\uff0f\uff1a-\uff20\u
 LEAST_SIMILARITY = 0.8
 #: Pairs of adjacent words tell lines apart; below this similarity too few survive and single words are used.
 LEAST_FOR_PAIRS = 0.8
-#: One line in so many is read to learn which pairs of words are common, in a table of 2 ** TABLE_BITS counts.
-SAMPLED = 16
+#: About so many lines are read to learn which pairs of words are common, in a table of 2 ** TABLE_BITS counts.
+#: What they hold sets the order in which pairs are tried, never the result.
+SAMPLED_LINES = 32_000
 TABLE_BITS = 22
 #: Words are written as so many characters, from 0x800 on.
 CHARACTERS = 0xD000
@@ -103,7 +104,7 @@ def _runs(words: pd.Series, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return codes ^ codes >> np.uint64(32), line, sizes
 
 
-def _common_runs(lines: DataFrame, length: int) -> np.ndarray:
+def _common_runs(lines: DataFrame, length: int, count_lines: int) -> np.ndarray:
     """How often runs of words occur in a sample of the lines, by the top bits of their hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,7 +112,7 @@ def _common_runs(lines: DataFrame, length: int) -> np.ndarray:
             places, counts = np.unique(_runs(batch["words"], length)[0] >> np.uint64(64 - TABLE_BITS), return_counts=True)
             yield pd.DataFrame({"place": places.astype(np.int32), "seen": counts})
 
-    sample = lines.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("words").mapInPandas(count, "place int, seen long")
+    sample = lines.where(F.pmod("key", F.lit(1 + count_lines // SAMPLED_LINES)) == 0).select("words").mapInPandas(count, "place int, seen long")
     found = sample.groupBy("place").agg(F.least(F.sum("seen"), F.lit(255)).cast("int").alias("seen")).where("seen > 1").toPandas()
     table = np.zeros(1 << TABLE_BITS, np.uint8)
     table[found["place"].to_numpy(np.int64)] = found["seen"].to_numpy(np.uint8)
@@ -207,8 +208,8 @@ MET = "run long, key long, print long, size int, other long, shared int, needed
 def _met(lines: DataFrame, least_similarity: float) -> DataFrame:
     """Pairs of lines that share a rare run, and the lines of runs that very many share (``MET``)."""
     length = 2 if least_similarity >= LEAST_FOR_PAIRS else 1
-    common = _common_runs(lines, length)
     words, count = lines.agg(F.sum(F.length("words")), F.count("*")).first()
+    common = _common_runs(lines, length, count)
     buckets = 1 + int(((1 - least_similarity) * length * (words or 0) + SHARED * count) / BUCKET_ENTRIES)
 
     def dealt(held: list[np.ndarray]) -> pd.DataFrame:
