@@ -92,7 +92,9 @@ def test_nightly_maintenance_on_catalog_tables(spark, sf001):
     calls = []
     steps = nightly_maintenance(spark, "nightly_docs", "nightly_msgs", as_of, pause=lambda: calls.append("pause"), resume=lambda: calls.append("resume"))
     assert calls == ["pause", "resume"]
-    assert [s["after"] for s in steps] == [dedup_documents(docs).count(), apply_retention(msgs, as_of).count()]
+    kept = apply_retention(msgs, as_of).count()
+    # Deduplication, retention, and compaction, which changes no row.
+    assert [s["after"] for s in steps] == [dedup_documents(docs).count(), kept, kept]
     assert spark.table("nightly_docs").count() == steps[0]["after"]
     kept = spark.table("nightly_msgs").drop("parsed_date")
     assert kept.exceptAll(apply_retention(msgs, as_of)).count() == 0
