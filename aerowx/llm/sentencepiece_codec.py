@@ -63,7 +63,7 @@ class Codec:
         self.words = re.compile(rf"{MARK}*[^\W\d_{MARK}]+|{MARK}*[\W\d_]+?(?=[^\W\d_]|{MARK}|\Z)|{MARK}+")
         self.endings = {p[at:]: False for p in self.ids for at in range(len(p))} | dict.fromkeys(self.ids, True)
         self.known: dict[str, bytes] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[str, dict[str, bool]] = {}  # by piece: whether another may come after it
         self.known_letters = self.follows_letters = 0
 
     def _merged(self, letters: str) -> list[str]:
@@ -77,31 +77,33 @@ class Codec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _follows(self, before: str, piece: str) -> bool:
-        """Whether merging the letters of both leaves exactly these two pieces."""
+        """Find out, and remember, whether merging the letters of both leaves exactly these two pieces."""
         if self.follows_letters > REMEMBERED:
             self.follows.clear()
             self.follows_letters = 0
         found = self._merged(before + piece) == ([before, piece] if before else [piece])
-        self.follows[before, piece] = found
+        self.follows.setdefault(before, {})[piece] = found
         self.follows_letters += len(before) + len(piece)
         return found
 
     def _encode_words(self, words: list[str]) -> None:
         """Remember the ids of distinct words, walking their trie depth-first."""
         endings, follows = self.endings, self.follows
-        last, before = [""], ""  # last[n]: the last piece of the first n letters
+        # last[n]: the last piece of the first n letters; after[n]: what is known to follow it
+        last, after, before = [""], [follows.setdefault("", {})], ""
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
-            del last[shared + 1 :]
+            del last[shared + 1 :], after[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 start = end - 1
                 piece = word[start]
                 is_piece = True  # a letter without a piece is written as bytes
                 while True:
                     if is_piece:
-                        fits = follows.get((last[start], piece))
+                        fits = after[start].get(piece)
                         if self._follows(last[start], piece) if fits is None else fits:
                             last.append(piece)
+                            after.append(follows.setdefault(piece, {}))
                             break
                     start -= 1
                     piece = word[start:end]
