@@ -110,6 +110,34 @@ def _occurrences(found: DataFrame, keys: list[str], least_share: float) -> DataF
     )
 
 
+def _short_items(documents: DataFrame, benchmark: DataFrame, words: int) -> DataFrame | None:
+    """(doc_id, item_id) for items too short for a window that stand word for word in a document.
+
+    Two or three words with free slots would match anywhere, so values count here.
+    None if there are no such items.
+    """
+
+    def plain(text: Column) -> Column:
+        return F.transform(template_words(text), lambda w: F.xxhash64(F.translate(w, NAME + NUMBER + UNIT, "")))
+
+    items = benchmark.select("item_id", plain(F.col("text")).alias("each")).where(F.size("each").between(2, words - 1)).distinct()
+    sizes = [r["size"] for r in items.select(F.size("each").alias("size")).distinct().collect()]  # at most one for each size below a window
+    if not sizes:
+        return None
+    items = items.select("item_id", F.size("each").alias("size"), shingle_hashes(F.col("each"), words)[0].alias("hash"))
+
+    def runs(each: Column) -> Column:
+        # Hashed like the items: runs of ``size`` words that end where a text of their own would.
+        run = lambda size: F.transform(
+            F.sequence(F.lit(1), F.size(each) - (size - 1)), lambda at: F.struct(F.lit(size).alias("size"), shingle_hashes(F.slice(each, at, size), words)[0].alias("hash"))
+        )
+        none = F.array().cast("array<struct<size:int,hash:bigint>>")
+        return F.array_distinct(F.concat(*(F.when(F.size(each) >= size, run(size)).otherwise(none) for size in sizes)))
+
+    found = documents.select("doc_id", F.inline(bind(plain(F.col("text")), runs)))
+    return found.join(items, ["size", "hash"]).select("doc_id", "item_id").distinct()
+
+
 def contaminated(
     documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, words: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -120,7 +148,8 @@ def contaminated(
     documents are rows of (doc_id, text) and (item_id, text); repeated rows
     count once, other columns are ignored, and null or empty texts hold nothing.
     A word that begins a sentence may be a name or not, so each item is looked for
-    both ways.  An item shorter than a window is only found in a document that is no longer.
+    both ways.  An item shorter than a window is found where it stands word for word;
+    one of a single word only makes up a whole document.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     templates = [benchmark.select("item_id", F.lit(s).alias("starts"), F.inline(windows(F.col("text"), words, s))) for s in (False, True)]
@@ -151,10 +180,14 @@ def contaminated(
     settled = F.coalesce(F.col("consistent"), F.lit(False)) | F.col("verbatim")
     open_pairs = grouped.where(~settled).select(*keys)
     again = matches(documents.join(open_pairs.select("doc_id").distinct(), "doc_id", "left_semi")).join(open_pairs, keys, "left_semi")
+    pairs = grouped.where(settled).select(*keys, "found", "verbatim").unionByName(
+        _occurrences(again, keys, least_share).withColumn("verbatim", F.lit(False))
+    )
+    short = _short_items(documents, benchmark, words)
+    if short is not None:
+        whole = {"starts": F.lit(False), "size": F.lit(1).cast("long"), "found": F.lit(1).cast("long"), "verbatim": F.lit(True)}
+        pairs = pairs.unionByName(short.withColumns(whole))
     return (
-        grouped.where(settled)
-        .select(*keys, "found", "verbatim")
-        .unionByName(_occurrences(again, keys, least_share).withColumn("verbatim", F.lit(False)))
-        .groupBy("doc_id", "item_id")
+        pairs.groupBy("doc_id", "item_id")
         .agg(F.max(F.col("found") / F.col("size")).alias("share"), F.max("verbatim").alias("verbatim"))
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z",
     re.DOTALL,
 )
@@ -61,7 +62,7 @@ WHOLE = {"html", "body", "main", "article"}
 class Node:
     """An element: its place in the tree and what its subtree holds."""
 
-    __slots__ = ("name", "kind", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "plain", "titled")
+    __slots__ = ("name", "kind", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "plain", "titled", "in_article")
 
     def __init__(self, name: str, kind: str, parent: Node | None, dropped: bool):
         self.name, self.kind, self.parent, self.dropped = name, kind, parent, dropped
@@ -69,6 +70,7 @@ class Node:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
         self.plain, self.titled = 0, name in ("h1", "article", "main")
+        self.in_article = name == "article" or parent is not None and parent.in_article
 
 
 def _marks(names: str) -> set[str]:
@@ -78,7 +80,7 @@ def _marks(names: str) -> set[str]:
 def _is_boilerplate(name: str, names: str, parent: Node) -> bool:
     if name in WHOLE:
         return False
-    return name in BOILERPLATE or bool(_marks(names)) or name == "header" and not _inside(parent, "article")
+    return name in BOILERPLATE or bool(_marks(names)) or name == "header" and not parent.in_article
 
 
 def _restore(nodes: list[Node], texts: list[tuple[Node, int, str]]) -> None:
@@ -124,22 +126,24 @@ def _inside(node: Node | None, name: str) -> Node | None:
 def parse(page: str) -> tuple[Node, list[Node], list[tuple[Node, int, str]]]:
     """The root, all nodes in page order, and the texts as (node, block, text)."""
     root = Node("", "", None, False)
-    nodes, texts, block, at, here = [root], [], 0, 0, root
-
-    def close(names: set[str], holders: set[str]) -> None:
-        nonlocal here
-        node = here
-        while node is not root and node.name not in holders or node.name in names:
-            if node.name in names:
-                here = node.parent
-                return
-            node = node.parent
+    nodes, texts, block, at = [root], [], 0, 0
+    # The open elements, and where those of each name and the last of ``HOLDS`` stand among them.
+    path, places, holders = [root], defaultdict(list), [0]
+
+    def close(names: set[str], beyond_holders: bool) -> None:
+        """End the innermost open element with one of the names, and all inside it."""
+        place = max((places[name][-1] for name in names if places[name]), default=0)
+        if place and (beyond_holders or place >= holders[-1]):
+            while len(path) > place:
+                places[path.pop().name].pop()
+            while holders[-1] >= place:
+                holders.pop()
 
     while at <= len(page):
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
         if text:
-            texts.append((here, block, html.unescape(text) if "&" in text else text))
+            texts.append((path[-1], block, html.unescape(text) if "&" in text else text))
         if not found:
             break
         at = found.end()
@@ -147,26 +151,32 @@ def parse(page: str) -> tuple[Node, list[Node], list[tuple[Node, int, str]]]:
             continue
         name = found["name"].lower()
         if name in RAW and not found["end"]:
+            if name == "svg" and found["attributes"].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
         if name == "br":
-            texts.append((here, block, " "))
+            texts.append((path[-1], block, " "))
         if name not in INLINE:
             block += 1
         if found["end"]:
-            close({name}, set() if name in WHOLE or name not in INLINE else HOLDS)
+            close({name}, name not in INLINE)
             continue
         if name not in INLINE:
-            close({"p"}, HOLDS)
+            close({"p"}, False)
         if name in ENDS:
-            close(ENDS[name], HOLDS)
+            close(ENDS[name], False)
         names = " ".join("".join(x) for x in NAMED.findall(found["attributes"])) if found["attributes"] else ""
-        node = Node(name, names, here, here.dropped or _is_boilerplate(name, names, here))
-        here.children.append(node)
+        above = path[-1]
+        node = Node(name, names, above, above.dropped or _is_boilerplate(name, names, above))
+        above.children.append(node)
         nodes.append(node)
         if name not in VOID and not found["attributes"].endswith("/"):
-            here = node
+            places[name].append(len(path))
+            if name in HOLDS:
+                holders.append(len(path))
+            path.append(node)
     _restore(nodes, texts)
     return root, nodes, [t for t in texts if not t[0].dropped]
 

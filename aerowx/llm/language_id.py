@@ -27,10 +27,15 @@ CENTROIDS = 3
 #: Share of a centroid's own training texts that lie beyond its reach.
 OUTLIERS = 0.01
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and a few signs that count as numbers (such as fractions).
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 BETWEEN = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def grams(text: str) -> np.ndarray:
     """How often each hashed run of one to three characters occurs.
 
@@ -97,19 +102,20 @@ def cluster(vectors: np.ndarray, centroids: int, rounds: int = 10) -> tuple[np.n
 def fit(texts: DataFrame, text_column: str = "text", language_column: str = "lang", sample: int = TEXTS_PER_LANGUAGE) -> Centroids | None:
     """Learn from texts with a language; rarity is counted over all of them.
 
-    The centroids are clustered from about ``sample`` texts of each language,
-    taken by the hash of the text.  Texts without letters or without a language
-    are passed over; None when nothing is left.
+    The centroids are clustered from about ``sample`` different texts of each
+    language, taken by the hash of the text; copies count once there.  Empty
+    texts and those without a language are passed over; None when nothing is left.
     """
     known = texts.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")).where(
         "lang is not null and text is not null and length(text) > 0"
     )
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(different).collect()}
     if not sizes:
         return None
     rarity = _rarity(known)
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))))
-    taken = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    taken = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)).distinct()
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack([vector(t, rarity) for t in group.sort_values("text")["text"]])
@@ -127,7 +133,8 @@ def identify(documents: DataFrame, model: Centroids | None, text_column: str = "
     """Add ``lang_pred``, ``score`` (cosine to the closest centroid, 0 to 1) and ``rejected``.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected;
-    so is every text when nothing was learned.  Other columns stay.
+    so is every text when nothing was learned.  Other columns stay, but for
+    those that have the names of the added ones.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -135,7 +142,7 @@ def identify(documents: DataFrame, model: Centroids | None, text_column: str = "
     def nearest(texts: pd.Series) -> pd.DataFrame:
         known, out = shared.value, []
         for text in texts:
-            if known is None or text is None or not LETTER.search(text):
+            if known is None or text is None or not has_letter(text):
                 out.append((UNKNOWN, 0.0, True))
                 continue
             cosines = known.centres @ vector(text, known.rarity)
@@ -143,4 +150,6 @@ def identify(documents: DataFrame, model: Centroids | None, text_column: str = "
             out.append((known.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < known.reach[best])))
         return pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
 
-    return documents.withColumn("found", nearest(F.col(text_column))).select(*documents.columns, "found.*")
+    others = [c for c in documents.columns if c not in ("lang_pred", "score", "rejected")]
+    found = documents.select(*others, nearest(F.col(text_column)).alias("_found"))
+    return found.select(*others, "_found.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -209,6 +210,16 @@ def test_each_variant_of_a_question_counts(spark):
     assert {(r["doc_id"], r["verbatim"]) for r in found} == {(1, False), (2, False), (3, False), (5, False)} and len(found) == 4
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = {1: "Capital of Peru?", 2: "Compute 12 + 7", 3: "Yes"}
+    texts = {1: "Quiz. What is the capital of Peru? Lima.", 2: "First compute 12 + 7 by hand.", 3: "Compute 13 + 7, yes.", 4: "The capital", 5: None, 6: "yes"}
+    documents = spark.createDataFrame([(i, t, 1) for i, t in texts.items()] * 2, "doc_id long, text string, size int")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["verbatim"]) for r in decontamination.contaminated(documents, benchmark).collect())
+    assert found == [(1, 1, True), (2, 2, True), (6, 3, True)]
+    assert decontamination.contaminated(documents.limit(0), benchmark).count() == 0 == decontamination.contaminated(documents, benchmark.limit(0)).count()
+
+
 def test_names_that_begin_sentences_may_change(spark):
     item = "Tom has 5 apples and 3 pears. Tom eats 2 apples. How many pieces of fruit does Tom have left?"
     once = "Anna walks 4 miles to school. Anna walks home again by the same way. How many miles is that?"
@@ -249,6 +260,25 @@ def test_articles_in_containers_with_boilerplate_names():
     assert html_text.main_text(f'<body><div class="has-comments"><div>{article}</div></div></body>') == text
 
 
+def test_text_after_empty_drawings_and_deep_pages():
+    page = "<body><article><p>One text.<svg/></p><p>After it.</p><svg><text>no</text></svg><p>End.</p></article></body>"
+    assert html_text.main_text(page) == "One text.\nAfter it.\nEnd."
+    started = time.process_time()
+    assert html_text.main_text("<h2>" * 40_000 + "deep") == "deep" and html_text.main_text("<a" * 40_000) == ""
+    assert time.process_time() - started < 10  # minutes, if the time grew with the square of the page
+
+
+def test_languages_of_few_different_texts_are_learned(spark):
+    # Made up for the test: each language has one text in very many copies.
+    texts = {"en": "the house is on the hill", "de": "das Haus steht auf dem Hügel", "fr": "la maison est sur la colline", "es": "la casa está en la colina"}
+    copies = spark.range(3000).select(F.explode(F.create_map(*(F.lit(x) for pair in texts.items() for x in pair))).alias("lang", "text"))
+    model = language_id.fit(copies)
+    odd = ["½", "² ①", "", None, "12 _ 3"]
+    rows = spark.createDataFrame([(t, 1.0, "old") for t in [*texts.values(), *odd]], "text string, score double, lang_pred string")
+    found = language_id.identify(rows, model).select("lang_pred", "score").collect()
+    assert [r["lang_pred"] for r in found] == [*texts, *["und"] * len(odd)]
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001, odd_documents):
     tables = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     scored = jobs.document_quality(spark, sf001).join(tables[1], "doc_id").where("held_out").collect()
@@ -258,4 +288,4 @@ def test_quality_and_language_on_held_out_documents(spark, sf001, odd_documents)
     assert all(zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2 for r in named)
     assert quality.fit(tables[0].join(tables[1], "doc_id").limit(0)) is None and language_id.fit(tables[0].limit(0)) is None
     assert {r["score"] for r in quality.score(odd_documents, None).collect()} == {1.0}
-    assert {r["lang_pred"] for r in language_id.identify(odd_documents.drop("score"), None).collect()} == {"und"}
+    assert {r["lang_pred"] for r in language_id.identify(odd_documents, None).collect()} == {"und"}
