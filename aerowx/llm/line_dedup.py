@@ -257,22 +257,48 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
     )
 
 
+def _grouped(links: DataFrame) -> DataFrame:
+    """(node, component) of the links, read back with its size known, so that a small table is copied."""
+    path = work_dir(links.sparkSession, "groups")
+    connected_components(links).write.parquet(path)
+    return links.sparkSession.read.parquet(path)
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose lines are not in one group yet."""
+    ends = pairs
+    for end in ("key", "other"):
+        named = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        ends = ends.join(named, end, "left")
+    return ends.where(F.coalesce("key_group", "key") != F.coalesce("other_group", "other")).select("key", "other")
+
+
 def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Links (key, other) that connect all different lines that are alike.
 
-    ``lines`` has (key, print, words), repeats included.  Of lines that share a
-    run of words with very many others, those are compared at last that the
-    other links don't connect.  So a group does not yield all its pairs.
+    ``lines`` has (key, print, words), repeats included.  Each line is first
+    compared with two of its likely partners: the one with the smallest key, on
+    which a group of variants agrees, and the one that shares most with it.  The
+    other pairs are only looked at where these links leave their lines apart, and
+    those of lines that share a run with very many others come last.  So a group
+    does not compare all its pairs.
     """
     spark = lines.sparkSession
     path = work_dir(spark, "met")
     _met(lines, least_similarity).write.parquet(path)
     met = spark.read.parquet(path)
-    likely = (
+    path = work_dir(spark, "likely")
+    (
         met.where("other is not null").groupBy("key", "other")
-        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("key", "other")
+        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("key", "other", "shared")
+        .write.parquet(path)
     )
-    linked = _alike(likely, lines, least_similarity)
+    likely = spark.read.parquet(path)
+    both = likely.unionByName(likely.select(F.col("other").alias("key"), F.col("key").alias("other"), "shared"))
+    partners = both.groupBy("key").agg(F.min("other").alias("least"), F.max(F.struct("shared", "other"))["other"].alias("closest"))
+    partners = partners.select("key", F.explode(F.array("least", "closest")).alias("other"))
+    linked = _alike(partners.select(F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")), lines, least_similarity).checkpoint()
+    linked = linked.unionByName(_alike(_apart(likely, _grouped(linked)), lines, least_similarity))
     crowded = met.where("other is null")
     if crowded.isEmpty():
         return linked
@@ -284,9 +310,7 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         return (longer - shorter <= edits) & (differing <= 2 * edits - (longer - shorter))
 
     linked = linked.checkpoint()
-    path = work_dir(spark, "groups")  # read back with its size known, so that a small table is copied
-    connected_components(linked).write.parquet(path)
-    dealt = crowded.join(spark.read.parquet(path), F.col("key") == F.col("node"), "left").select(
+    dealt = crowded.join(_grouped(linked), F.col("key") == F.col("node"), "left").select(
         "run", "key", "print", "size", F.coalesce("component", "key").alias("group")
     )
     pairs = (
