@@ -42,6 +42,8 @@ CHARACTERS = 0xD000
 SHARED = 3
 #: Lines with one rare run, up to which all their pairs are looked at together.
 CROWDED = 128
+#: Numbers of 64 parities that tell apart long lines of crowded runs, for which the parities of 64 buckets say little.
+WIDE = 8
 #: A rare run of a line, as it travels between tasks: packed, since there are many.
 ENTRY = np.dtype([("run", "<u4"), ("size", "<u4"), ("key", "<i8"), ("print", "<u8")])
 #: Entries that meet in one task, and entries that are packed together.
@@ -257,6 +259,20 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
     )
 
 
+def _wide_parities(lines: DataFrame) -> DataFrame:
+    """(key, wide_0, ...): the parity of a line's words in each of 64 * ``WIDE`` buckets."""
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes, line, _ = _runs(batch["words"], 1)
+            places = line * (64 * WIDE) + (codes % np.uint64(64 * WIDE)).astype(np.int64)
+            odd = np.bincount(places, minlength=len(batch) * 64 * WIDE) % 2
+            wide = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, WIDE)
+            yield pd.DataFrame({"key": batch["key"].to_numpy(), **{f"wide_{n}": wide[:, n] for n in range(WIDE)}})
+
+    return lines.select("key", "words").mapInPandas(sketch, ", ".join(["key long", *(f"wide_{n} long" for n in range(WIDE))])).dropDuplicates(["key"])
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """(node, component) of the links, read back with its size known, so that a small table is copied."""
     path = work_dir(links.sparkSession, "groups")
@@ -306,13 +322,21 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     def close(a: str, b: str) -> Column:
         longer, shorter = F.greatest(f"{a}.size", f"{b}.size"), F.least(f"{a}.size", f"{b}.size")
         edits = F.floor((1 - least_similarity) * longer + 1e-9)
-        differing = F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print")))
-        return (longer - shorter <= edits) & (differing <= 2 * edits - (longer - shorter))
+        differ = lambda column: F.bit_count(F.col(f"{a}.{column}").bitwiseXOR(F.col(f"{b}.{column}")))
+        allowed = 2 * edits - (longer - shorter)
+        return (longer - shorter <= edits) & (differ("print") <= allowed) & (sum((differ(c) for c in wide[1:]), differ(wide[0])) <= allowed)
 
     linked = linked.checkpoint()
-    dealt = crowded.join(_grouped(linked), F.col("key") == F.col("node"), "left").select(
-        "run", "key", "print", "size", F.coalesce("component", "key").alias("group")
+    wide = [f"wide_{n}" for n in range(WIDE)]
+    path = work_dir(spark, "crowded")
+    (
+        crowded.select("run", "key", "print", "size")
+        .join(_grouped(linked), F.col("key") == F.col("node"), "left")
+        .join(_wide_parities(lines.join(crowded.select("key").distinct(), "key", "left_semi")), "key")
+        .select("run", "key", "print", "size", F.coalesce("component", "key").alias("group"), *wide)
+        .write.parquet(path)
     )
+    dealt = spark.read.parquet(path)
     pairs = (
         dealt.alias("a")
         .join(dealt.alias("b"), (F.col("a.run") == F.col("b.run")) & (F.col("a.group") < F.col("b.group")) & close("a", "b"))
