@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowx.functions.geometry import bearing, distance_km
 from aerowx.operators.aircraft import DEFAULT_SLACK, POSITION_COLUMNS, locations
 
 # What other messages of an aircraft tell about a position.
@@ -87,3 +88,48 @@ def traffic_density(messages: DataFrame, cell: float = CELL) -> DataFrame:
             F.max("high").alias("max_altitude"),
         )
     )
+
+
+def receiver_range(messages: DataFrame, lat: float, lon: float, sector: int = 10) -> DataFrame:
+    """How far a receiver at (lat, lon) hears aircraft, per UTC month and sector of so many degrees.
+
+    ``usual_km`` is the smallest distance that at least 95 % of the positions
+    don't exceed.  Positions are counted per kilometre first; only those of the
+    kilometre in which this distance lies are ranked, so that no sector's
+    positions meet in one task.
+    """
+    here = F.lit(lat), F.lit(lon)
+    keys = ["month", "sector"]
+    heard = (
+        locations(messages)
+        .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+        .select(
+            F.trunc("parsed_time", "month").alias("month"),
+            (F.floor(bearing(*here, F.col("lat"), F.col("lon")) / sector) * sector).cast("int").alias("sector"),
+            distance_km(*here, F.col("lat"), F.col("lon")).alias("km"),
+        )
+        .withColumn("ring", F.floor("km"))
+    )
+    whole = Window.partitionBy(*keys)
+    reached = lambda c, up_to: F.sum(c).over(whole.orderBy(up_to).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    enough = lambda within: 20 * within >= 19 * F.col("positions")
+    rings = (
+        heard.groupBy(*keys, "ring")
+        .agg(F.count("*").alias("n"), F.max("km").alias("farthest"))
+        .select(
+            *keys, "ring", "n", reached("n", "ring").alias("within"),
+            F.sum("n").over(whole).alias("positions"), F.max("farthest").over(whole).alias("max_km"),
+        )
+        .where(enough(F.col("within")) & ~enough(F.col("within") - F.col("n")))
+        .select(*keys, "ring", "positions", "max_km", (F.col("within") - F.col("n")).alias("nearer"))
+    )
+    a, b = heard.groupBy(*keys, "ring", "km").agg(F.count("*").alias("n")).alias("a"), rings.alias("b")
+    same = F.col("a.month").eqNullSafe(F.col("b.month")) & (F.col("a.sector") == F.col("b.sector")) & (F.col("a.ring") == F.col("b.ring"))
+    return (
+        a.join(b, same)
+        .select("b.month", "b.sector", "positions", "max_km", "nearer", "km", "n")
+        .withColumn("within", F.col("nearer") + reached("n", "km"))
+        .where(enough(F.col("within")))
+        .groupBy(*keys, "positions", "max_km")
+        .agg(F.min("km").alias("usual_km"))
+    )

@@ -101,6 +101,11 @@ def traffic_density(spark, tables_dir):
     return P.traffic_density(messages(spark, tables_dir))
 
 
+def receiver_range(spark, tables_dir):
+    """Farthest and usual distance of the positions heard, per month and sector of ten degrees."""
+    return P.receiver_range(messages(spark, tables_dir), *D.RECEIVER)
+
+
 # Reference SQL (DuckDB) over the ``adsb_messages`` table, used by the tests to
 # check the Spark jobs.  Arrival times are stored with a zone; the Spark jobs
 # return UTC instants, so the SQL renders them as UTC timestamps.
@@ -283,7 +288,23 @@ FROM adsb_messages WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat)
 GROUP BY 1, 2
 """
 
+RANGE_PER_MONTH_AND_SECTOR_SQL = """
+WITH heard AS (
+    SELECT date_trunc('month', parsed_time AT TIME ZONE 'UTC')::DATE AS month, radians(44.95) AS a, radians(lat::DOUBLE) AS b,
+           radians(lon::DOUBLE + 93.35) AS across
+    FROM adsb_messages WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+), placed AS (
+    SELECT month, degrees(atan2(sin(across) * cos(b), cos(a) * sin(b) - sin(a) * cos(b) * cos(across))) AS bearing,
+           2 * 6371 * asin(least(1, sqrt(sin((b - a) / 2) ** 2 + cos(a) * cos(b) * sin(across / 2) ** 2))) AS km
+    FROM heard
+)
+SELECT month, (floor((CASE WHEN bearing < 0 THEN bearing + 360 ELSE bearing END) / 10) * 10)::INT % 360 AS sector,
+       count(*) AS positions, max(km) AS max_km, quantile_disc(km, 0.95) AS usual_km
+FROM placed GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "receiver_range": RANGE_PER_MONTH_AND_SECTOR_SQL,
     "flight_callsign_sessions": FLIGHTS_WITH_CALLSIGNS_SQL,
     "complete_positions": COMPLETED_POSITIONS_SQL,
     "traffic_density": POSITIONS_PER_CELL_SQL,

@@ -24,3 +24,6 @@ RANGE_START = dt.datetime(2026, 10, 1, tzinfo=UTC)
 RANGE_END = dt.datetime(2026, 11, 1, tzinfo=UTC)
 # Ingest pauses for the station's first clean-up.
 CLEAN_UP_AT = dt.datetime(2026, 11, 15, tzinfo=UTC)
+
+# Where the receiver stands: latitude, longitude.
+RECEIVER = (44.95, -93.35)
