@@ -68,6 +68,16 @@ def spool_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return _placed(lines, "_metadata.file_path", "file_name", "landed_at").withColumnRenamed("value", "line")
 
 
+def _received(placed: DataFrame) -> DataFrame:
+    """Part the time of receipt from the line."""
+    at = F.instr("value", TAB)
+    return placed.select(
+        "capture_file", "block_start", "block_line",
+        F.substring("value", F.lit(1), at - 1).try_cast("timestamp").alias("received_at"),
+        F.substring("value", at + 1, F.length("value")).alias("line"),
+    )
+
+
 def capture_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw capture files as (capture_file, received_at, line) and each line's place.
 
@@ -75,12 +85,18 @@ def capture_text_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     folder ``capture_file=<name>`` for each capture.
     """
     lines = _text_stream(spark, max_files_per_trigger).schema("value string, capture_file string").text(landing_dir)
-    at = F.instr("value", TAB)
-    return _placed(lines, "capture_file", "capture_file", "_landed").select(
-        "capture_file", "block_start", "block_line",
-        F.substring("value", F.lit(1), at - 1).try_cast("timestamp").alias("received_at"),
-        F.substring("value", at + 1, F.length("value")).alias("line"),
-    )
+    return _received(_placed(lines, "capture_file", "capture_file", "_landed"))
+
+
+def joined_capture_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Like ``capture_text_stream``, from text files that each hold many captures, one after the other.
+
+    Every micro-batch lists all files, so very many small captures are better
+    joined.  Each line starts with its capture's name, percent-encoded, and a tab.
+    """
+    lines = _text_stream(spark, max_files_per_trigger).text(landing_dir)
+    placed = _placed(lines, F.url_decode(F.substring_index("value", TAB, 1)), "capture_file", "_landed")
+    return _received(placed.withColumn("value", F.substring("value", F.instr("value", TAB) + 1, F.length("value"))))
 
 
 def with_line_numbers(lines: DataFrame, name_col: str) -> DataFrame:

@@ -10,7 +10,7 @@ from aerowx.operators import sbs_ingest, sensor_ingest
 from aerowx.schemas import SBS_LINES_SCHEMA, SENSOR_LINES_SCHEMA
 from aerowx.sources.outcomes import REJECTED, STORED, read_outcome
 from aerowx.streaming import ingest, state
-from aerowx.streaming.sources import capture_text_stream, landing_stream, read_spool_text, spool_text_stream, with_line_numbers
+from aerowx.streaming.sources import capture_text_stream, joined_capture_stream, landing_stream, read_spool_text, spool_text_stream, with_line_numbers
 
 AS_OF = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
 
@@ -205,3 +205,14 @@ def test_raw_captures_are_ingested_with_their_line_numbers(spark, tmp_path):
     ingest.start_sbs_ingest(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), "availableNow").awaitTermination()
     refused = read_outcome(spark, str(tmp_path / "out"), REJECTED).select("capture_file", "line_no", "line").collect()
     assert sorted(map(tuple, refused)) == [("capture/x", 1, "noise"), ("capture/x", 2, "")]
+
+
+def test_joined_captures_keep_their_names_and_line_numbers(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # Made up: two captures in one file, one with a tab and a space in its name.
+    lines = ["a%09+b\t2026-11-03 10:00:00\tnoise", "a%09+b\t2026-11-03 10:00:01\tx\ty", "c\t2026-11-03 10:00:02\t"]
+    (tmp_path / "landing" / "lines.sbs").write_text("\n".join(lines) + "\n")
+    stream = joined_capture_stream(spark, str(tmp_path / "landing"))
+    ingest.start_sbs_ingest(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), "availableNow").awaitTermination()
+    refused = read_outcome(spark, str(tmp_path / "out"), REJECTED).select("capture_file", "line_no", "line").collect()
+    assert sorted(map(tuple, refused)) == [("a\t b", 1, "noise"), ("a\t b", 2, "x\ty"), ("c", 1, "")]
