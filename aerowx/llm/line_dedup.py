@@ -2,8 +2,9 @@
 
 Lines are normalised (case and punctuation go) and sketched: an exact hash, the
 parity of the words in each of 64 hash buckets, and the words themselves at one
-character each.  Of different lines, those that share rare pairs of adjacent
-words are compared.  An edit changes at most two such pairs, so the rarest pairs
+character each.  Similar lines share many runs of three words, so lines of which
+too few runs stand in any other line drop out first, by hashes of these runs alone.
+Of the remaining lines, those that share rare pairs of adjacent words are compared.  An edit changes at most two such pairs, so the rarest pairs
 of a line, ``SHARED`` more than the allowed edits can change, include as many that
 every similar line lists too: none is missed.  Of each connected group only the
 first occurrence stays.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,17 @@ CROWDED = 128
 #: Numbers of 64 parities that tell apart long lines of crowded runs, for which the parities of 64 buckets say little.
 WIDE = 8
 #: A rare run of a line, as it travels between tasks: packed, since there are many.
-ENTRY = np.dtype([("run", "<u4"), ("size", "<u4"), ("key", "<i8"), ("print", "<u8")])
+ENTRY = np.dtype([("run", "<u4"), ("size", "<u4"), ("copies", "<u4"), ("key", "<i8"), ("print", "<u8")])
 #: Entries that meet in one task, and entries that are packed together.
-BUCKET_ENTRIES, PACKED = 1_000_000, 500_000
+BUCKET_ENTRIES, PACKED = 250_000, 500_000
+#: Words in the runs that show whether a line can have a similar one at all.
+SIFTED = 3
+#: Lines and words whose runs are packed together, runs that meet in one task, and bits that tell those apart.
+CHUNK_LINES, CHUNK_WORDS, BUCKET_RUNS, RUN_BITS = 0xFFFF, 1 << 21, 1 << 21, 28
+#: Stands for the line of a run that several lines of a chunk have.
+SEVERAL = 0xFFFF
+#: What a line still lacks to stay: runs that stand in other chunks.
+LACKING = np.dtype([("key", "<i8"), ("runs", "<i4")])
 #: Everything ASCII but letters, digits and line breaks becomes a space.
 SPACED = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -95,13 +105,16 @@ def _sketched(documents: DataFrame, least_words: int) -> DataFrame:
 
 
 def _runs(words: pd.Series, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``length`` (1 or 2) words, the line that each stands in, and the lines' sizes."""
+    """Hashes of all runs of ``length`` (1 to 3) words, the line that each stands in, and the lines' sizes."""
     sizes = words.str.len().to_numpy(np.int64)
     codes = np.frombuffer("".join(words).encode("utf-16-le"), "<u2").astype(np.uint64)
     line = np.repeat(np.arange(len(words)), sizes)
-    if length == 2:
-        inside = line[1:] == line[:-1]
-        codes, line = (codes[:-1] << np.uint64(16) | codes[1:])[inside], line[1:][inside]
+    if length > 1:
+        inside = line[length - 1 :] == line[: 1 - length]
+        runs = codes[: 1 - length]
+        for n in range(1, length):
+            runs = runs << np.uint64(16) | codes[n : len(codes) - length + 1 + n]
+        codes, line = runs[inside], line[length - 1 :][inside]
     codes = (codes ^ codes >> np.uint64(15)) * np.uint64(0x9E3779B97F4A7C15)
     return codes ^ codes >> np.uint64(32), line, sizes
 
@@ -126,6 +139,95 @@ def _edits(size: np.ndarray, least_similarity: float) -> np.ndarray:
     return ((1 - least_similarity) * size + 1e-9).astype(np.int64)
 
 
+def _least_shared(sizes: np.ndarray, least_similarity: float) -> np.ndarray:
+    """Runs of ``SIFTED`` words that a line of each size shares with any similar one, at least."""
+    # The longer line of a pair counts; one that is longer by more words than this shares more again.
+    longer = sizes + np.arange(2 * SIFTED)[:, None]
+    return (longer - SIFTED + 1 - SIFTED * _edits(longer, least_similarity)).min(axis=0)
+
+
+def _packed_runs(lines: pd.DataFrame, chunk: int, buckets: int, least_similarity: float) -> pd.DataFrame:
+    """The runs of a chunk of lines by bucket, each once, in as few bytes as possible, and what each line lacks."""
+    lines = lines.drop_duplicates("key")
+    hashes, line, sizes = _runs(lines["words"], SIFTED)
+    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+    runs = np.sort(bucket << np.uint64(16 + RUN_BITS) | (hashes & np.uint64((1 << RUN_BITS) - 1)) << np.uint64(16) | line.astype(np.uint64))
+    named = runs >> np.uint64(16)
+    first = np.flatnonzero(np.r_[True, named[1:] != named[:-1]][: len(named)])
+    met = np.diff(np.append(first, len(runs))) > 1
+    here = np.repeat(met, np.diff(np.append(first, len(runs))))
+    lacking = np.empty(len(lines), LACKING)
+    lacking["key"] = lines["key"]
+    lacking["runs"] = _least_shared(sizes, least_similarity) - np.bincount((runs[here] & np.uint64(0xFFFF)).astype(np.int64), minlength=len(lines))
+
+    named, line = named[first], np.where(met, SEVERAL, runs[first] & np.uint64(0xFFFF)).astype("<u2")
+    edges = np.searchsorted(named >> np.uint64(RUN_BITS), np.arange(buckets + 1, dtype=np.uint64))
+    places = (named & np.uint64((1 << RUN_BITS) - 1)).astype("<u4")
+    rows = [(n, chunk, _steps(places[a:b]), line[a:b].tobytes(), None) for n, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    return pd.DataFrame([*rows, (chunk % buckets, chunk, None, None, lacking.tobytes())], columns=["bucket", "chunk", "runs", "lines", "lacking"])
+
+
+def _steps(ascending: np.ndarray) -> bytes:
+    """Numbers as the steps between them, equal bytes of all steps together, which compresses well."""
+    return np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_steps(steps: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<u4").ravel().cumsum(dtype=np.uint64)
+
+
+def _runs_met(packed: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk, the lines of its runs that stand in another chunk too, one entry for each run."""
+    lacking, packed = packed[packed["runs"].isna()], packed[packed["runs"].notna()]
+    found = []
+    if len(packed):
+        runs = [_from_steps(steps) for steps in packed["runs"]]
+        edges = np.cumsum([0, *map(len, runs)])
+        ordered = np.sort(np.concatenate(runs) << np.uint64(32) | np.arange(edges[-1], dtype=np.uint64))
+        again = ordered[1:] >> np.uint64(32) == ordered[:-1] >> np.uint64(32)
+        met = np.zeros(edges[-1], bool)
+        met[(ordered[np.r_[again, False] | np.r_[False, again]] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+        for chunk, lines, a, b in zip(packed["chunk"], packed["lines"], edges, edges[1:]):
+            lines = np.frombuffer(lines, "<u2")
+            found.append((chunk, lines[met[a:b] & (lines != SEVERAL)].tobytes(), None))
+    return pd.concat([pd.DataFrame(found, columns=["chunk", "lines", "lacking"]), lacking[["chunk", "lines", "lacking"]]])
+
+
+def _lines_left(chunk: pd.DataFrame) -> pd.DataFrame:
+    lacking = np.frombuffer(b"".join(chunk["lacking"].dropna()), LACKING)
+    met = np.bincount(np.frombuffer(b"".join(chunk["lines"].dropna()), "<u2"), minlength=len(lacking))
+    return pd.DataFrame({"key": lacking["key"][met >= lacking["runs"]]})
+
+
+def _sifted(lines: DataFrame, least_similarity: float) -> DataFrame:
+    """The different lines that share enough runs of words with others to have a similar one, and all that do.
+
+    ``lines`` has (key, print, words, copies); ``copies`` are added up.
+    """
+    spark = lines.sparkSession
+    if least_similarity >= LEAST_FOR_PAIRS:
+        buckets = 1 + (lines.agg(F.sum(F.length("words"))).first()[0] or 0) // BUCKET_RUNS
+
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            chunk, held, count, words = TaskContext.get().partitionId() << 32, [], 0, 0
+            for batch in batches:
+                size = int(batch["words"].str.len().sum())
+                if held and (count + len(batch) > CHUNK_LINES or words + size > CHUNK_WORDS):
+                    yield _packed_runs(pd.concat(held), chunk, buckets, least_similarity)
+                    chunk, held, count, words = chunk + 1, [], 0, 0
+                held, count, words = [*held, batch], count + len(batch), words + size
+            if held:
+                yield _packed_runs(pd.concat(held), chunk, buckets, least_similarity)
+
+        packed = lines.select("key", "words").mapInPandas(pack, "bucket long, chunk long, runs binary, lines binary, lacking binary")
+        met = packed.groupBy("bucket").applyInPandas(_runs_met, "chunk long, lines binary, lacking binary")
+        left = met.groupBy("chunk").applyInPandas(_lines_left, "key long").distinct()
+        lines = lines.join(left, "key", "left_semi")
+    path = work_dir(spark, "sifted")
+    lines.groupBy("key").agg(F.first("print").alias("print"), F.first("words").alias("words"), F.sum("copies").alias("copies")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _rare_entries(part: pd.DataFrame, length: int, common: np.ndarray, least_similarity: float) -> np.ndarray:
     """Entries of the rarest runs of words of each line, by number, with a 64-bit name for each run.
 
@@ -146,7 +248,7 @@ def _rare_entries(part: pd.DataFrame, length: int, common: np.ndarray, least_sim
     names, line = (names ^ names >> np.uint64(32))[kept], line[kept]
     entries = np.empty(len(names), [("name", "<u8"), ("entry", ENTRY)])
     entries["name"], entries["entry"]["run"] = names, names >> np.uint64(32)
-    entries["entry"]["size"] = sizes[line]
+    entries["entry"]["size"], entries["entry"]["copies"] = sizes[line], np.minimum(part["copies"].to_numpy(), 0xFFFFFFFF)[line]
     entries["entry"]["key"], entries["entry"]["print"] = part["key"].to_numpy()[line], part["print"].to_numpy().view(np.uint64)[line]
     return entries
 
@@ -169,21 +271,21 @@ def _pairs_in(bucket: int, entries: np.ndarray, length: int, least_similarity: f
     Pairs of lines that may be alike, with the number of runs they share here
     and the number they need.  Where very many lines share a run, only each
     line's pairs with its neighbour in the order of the parities and with the
-    line met most often, which already connect large groups of variants; the
+    line of most copies, which already connect large groups of variants; the
     lines follow, so that others can be compared later.
     """
     entries = entries[np.lexsort((entries["key"], entries["run"]))]
     changes = lambda *fields: np.r_[True, np.any([entries[f][1:] != entries[f][:-1] for f in fields], axis=0)]
     first = np.flatnonzero(changes("run", "key"))
-    copies, entries = np.diff(np.append(first, len(entries))), entries[first]
+    entries = entries[first]
     lines = np.diff(np.append(np.flatnonzero(changes("run")), len(entries)))
     lines = np.repeat(lines, lines)
 
-    crowd, copies = entries[lines > CROWDED], copies[lines > CROWDED]
+    crowd = entries[lines > CROWDED]
     rows = pd.DataFrame({
         "run": (bucket << 32) + crowd["run"].astype(np.int64), "key": crowd["key"], "print": crowd["print"].view(np.int64), "size": crowd["size"],
     })
-    leaders = crowd[np.lexsort((crowd["key"], -copies, crowd["run"]))]
+    leaders = crowd[np.lexsort((crowd["key"], -crowd["copies"].astype(np.int64), crowd["run"]))]
     leaders = leaders[np.searchsorted(leaders["run"], crowd["run"])]
     ordered = crowd[np.lexsort((crowd["key"], crowd["print"], crowd["run"]))]
     same = np.flatnonzero(ordered["run"][1:] == ordered["run"][:-1])
@@ -226,7 +328,7 @@ def _met(lines: DataFrame, least_similarity: float) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for batch in batches:
-            held.append(_rare_entries(batch.drop_duplicates("key"), length, common, least_similarity))
+            held.append(_rare_entries(batch, length, common, least_similarity))
             if sum(map(len, held)) >= PACKED:
                 yield dealt(held)
                 held = []
@@ -238,7 +340,7 @@ def _met(lines: DataFrame, least_similarity: float) -> DataFrame:
         columns = [column.split()[0] for column in MET.split(", ")]
         return _pairs_in(int(packed["bucket"].iloc[0]), entries, length, least_similarity).reindex(columns=columns).astype("Int64")
 
-    packed = lines.select("key", "print", "words").mapInPandas(deal, "bucket long, entries binary")
+    packed = lines.select("key", "print", "words", "copies").mapInPandas(deal, "bucket long, entries binary")
     return packed.groupBy("bucket").applyInPandas(meet, MET)
 
 
@@ -248,8 +350,7 @@ def _alike(pairs: DataFrame, lines: DataFrame, least_similarity: float) -> DataF
     path = work_dir(spark, "pairs")
     pairs.distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
-    named = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
-    words = lines.join(named, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+    words = lines.select("key", "words")
     apart = f"levenshtein(words, other_words, int({1 - least_similarity} * greatest(length(words), length(other_words)) + 1e-9))"
     return (
         pairs.join(words, "key")
@@ -270,7 +371,7 @@ def _wide_parities(lines: DataFrame) -> DataFrame:
             wide = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, WIDE)
             yield pd.DataFrame({"key": batch["key"].to_numpy(), **{f"wide_{n}": wide[:, n] for n in range(WIDE)}})
 
-    return lines.select("key", "words").mapInPandas(sketch, ", ".join(["key long", *(f"wide_{n} long" for n in range(WIDE))])).dropDuplicates(["key"])
+    return lines.select("key", "words").mapInPandas(sketch, ", ".join(["key long", *(f"wide_{n} long" for n in range(WIDE))]))
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -300,6 +401,8 @@ def similar_lines(lines: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     does not compare all its pairs.
     """
     spark = lines.sparkSession
+    # Copies of a line share all its runs until they are one, so the second time fewer lines are left.
+    lines = _sifted(_sifted(lines.withColumn("copies", F.lit(1).cast("long")), least_similarity), least_similarity)
     path = work_dir(spark, "met")
     _met(lines, least_similarity).write.parquet(path)
     met = spark.read.parquet(path)
@@ -358,7 +461,7 @@ def drop_repeated_lines(
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     path = work_dir(spark, "lines")
-    _sketched(documents, least_words).write.parquet(path)
+    _sketched(documents, least_words).write.option("compression", "zstd").parquet(path)
     lines = spark.read.parquet(path)
 
     groups = connected_components(similar_lines(lines, least_similarity))

@@ -131,6 +131,29 @@ def test_all_similar_lines_are_linked(spark):
     assert len(links) > 40 and found == {i for i, first in enumerate(least) if i != first}
 
 
+def test_only_lines_that_can_have_a_similar_one_are_compared(spark, monkeypatch):
+    """Unlike lines share words and a common pair of words; each tenth has a variant with as many edits as are allowed."""
+    monkeypatch.setattr(line_dedup, "CHUNK_WORDS", 500)
+    monkeypatch.setattr(line_dedup, "BUCKET_RUNS", 2000)
+    rng, lines, alike = random.Random(5), [], set()
+    for i in range(600):
+        size = rng.choice([6, 8, 10, 13, 15, 20, 24, 40, 60])
+        line = [rng.choice(["of the", *(f"w{rng.randrange(3000)}" for _ in range(5))]) for _ in range(size)]
+        line = " ".join(line).split()
+        lines.append(line)
+        if i % 10 == 0:
+            other = list(line)
+            for place in rng.sample(range(len(line)), len(line) // 5):
+                other[place] = f"new{i}"
+            alike |= {len(lines) - 1, len(lines)}
+            lines.append(other)
+    documents = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string").repartition(4)
+    sketched = line_dedup._sketched(documents, 5).withColumn("copies", F.lit(1).cast("long"))
+    ids = {r["key"]: r["doc_id"] for r in sketched.collect()}
+    left = {ids[r["key"]] for r in line_dedup._sifted(sketched, 0.8).collect()}
+    assert alike <= left and len(left - alike) < 100
+
+
 def test_very_many_variants_of_a_line_are_one_group(spark):
     """More variants than are compared pair by pair, each made from the one before, and as many unlike lines with their words."""
     rng = random.Random(6)
